@@ -1,4 +1,4 @@
-"""Train models on earlier years and judge them on later ones. No model sees the year that it predicts."""
+"""Train models on earlier years and test them on later ones. No model sees the year that it predicts."""
 
 from collections.abc import Sequence
 from functools import reduce

@@ -1,4 +1,4 @@
-"""Judge predictions. Every function takes rows with ``actual``, ``prediction`` and ``residual``, from any model."""
+"""Rate predictions. Every function takes rows with ``actual``, ``prediction`` and ``residual``, from any model."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

@@ -15,7 +15,7 @@ _RELATIVE_GAIN = 1e-15
 
 
 def with_trend(yields: DataFrame) -> DataFrame:
-    """Add the state's least-squares ``slope`` and ``level_2000``, and the row's ``residual``; null for a single year."""
+    """Add the state's least-squares ``slope`` and ``level_2000``, and the row's ``residual``; null for one year."""
     state = Window.partitionBy("state")
     elapsed = F.col("year").cast("double") - BASE_YEAR
     slope = F.try_divide(F.covar_pop(elapsed, YIELD).over(state), F.var_pop(elapsed).over(state))

@@ -10,5 +10,6 @@ WITH predictions AS (
     GROUP BY scenario_id
 )
 SELECT scenario_id, state, year, avg_temp_growing, total_rain_growing, in_range,
-       CASE WHEN year BETWEEN 2020 AND 2025 THEN 'TEST' WHEN year IS NOT NULL THEN 'TRAIN' END AS split_label, prediction
+       CASE WHEN year BETWEEN 2020 AND 2025 THEN 'TEST' WHEN year IS NOT NULL THEN 'TRAIN' END AS split_label,
+       prediction
 FROM scenario_defaults LEFT JOIN predictions USING (scenario_id)

@@ -61,7 +61,8 @@ def maintain_downloaded_seasons(
 
 def maintain_fetch_health(payloads: DataFrame, path: str, every: str | None = None) -> LiveTable:
     """Keep the number of responses and failures of each hour."""
-    return upsert_into(StoredTable(payloads.sparkSession, path, ["hour_start"]), responses.hourly_health(payloads), every)
+    table = StoredTable(payloads.sparkSession, path, ["hour_start"])
+    return upsert_into(table, responses.hourly_health(payloads), every)
 
 
 def maintain_answers(

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from furrow.session import build_session
+from tests import awkward_data
 
 
 @pytest.fixture(scope="session")
@@ -41,3 +42,11 @@ def spread_out(spark):
     yield
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    """A data folder with the small, awkward data set."""
+    data_dir = tmp_path_factory.mktemp("awkward")
+    awkward_data.write(spark, data_dir)
+    return str(data_dir)

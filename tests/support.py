@@ -1,12 +1,15 @@
 """Build small tables and compare results."""
 
+import json
 import math
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from furrow.plans import sql
+from furrow.sources.tables import small_table
 
 TABLES = {
     "yield_raw": "line_no long, year string, state string, value string, loaded_at timestamp_ntz",
@@ -26,9 +29,39 @@ TABLES = {
     ),
 }
 
+EXPORT = "line_no long, year string, state string, value string"
+ARCHIVE = "state string, year string, month string, t2m string, prectotcorr string"
+YIELDS = "year int, state string, corn_yield_bu_acre double"
+MONTHS = "state string, year int, month int, t2m double, prectotcorr double"
+PANEL = f"{YIELDS}, avg_temp_growing double, total_rain_growing double"
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
+def write_table(spark, data_dir, name, rows, part=0):
+    """Add one Parquet file to an input table of a data folder, and return the table's path."""
+    folder = Path(data_dir) / f"{name}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(small_table(spark, rows, TABLES[name]).toArrow(), folder / f"part-{part}.parquet")
+    return str(folder)
+
+
+def response_body(temperatures, rain_rates):
+    """A response of the weather service with these entries by period."""
+    return json.dumps({"properties": {"parameter": {"T2M": temperatures, "PRECTOTCORR": rain_rates}}})
+
+
+def csv_lines(folder):
+    """The header of a folder of CSV parts, followed by the records of all parts in name order."""
+    parts = [part.read_text(encoding="utf-8").splitlines() for part in sorted(Path(folder).glob("part-*.csv"))]
+    return parts[0][:1] + [line for lines in parts for line in lines[1:]]
+
+
+def physical_plan(table):
+    """The text of a DataFrame's physical plan."""
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_of(table):
     """A DataFrame's rows, or any other rows, as tuples."""
     if isinstance(table, DataFrame):
@@ -45,7 +78,7 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
 
     def same(one, other):
         if isinstance(one, float) and isinstance(other, float):
-            return math.isclose(one, other, rel_tol=tolerance, abs_tol=tolerance)
+            return repr(one) == repr(other) or math.isclose(one, other, rel_tol=tolerance, abs_tol=tolerance)
         return one == other
 
     actual, expected = sorted(rows_of(actual), key=order), sorted(rows_of(expected), key=order)
