@@ -44,18 +44,20 @@ def to_number(cell: Column) -> Column:
     text = cell.cast("string")
     is_short_and_unpadded = (text >= "+") & (F.octet_length(text) < _SAFE_DIGITS)
     plain = F.when(is_short_and_unpadded, F.concat(text, F.lit("e0")).try_cast("double"))
-    matched = F.regexp_extract(text, _PADDED_DECIMAL, 1).try_cast("double")
-    return F.coalesce(plain, F.when(is_finite(matched), matched))
+    # The remainder by infinity leaves a finite number as it is, and is NaN for one that overflowed.
+    return F.coalesce(plain, nan_to_null(_matched_decimal(text) % math.inf))
 
 
 def to_int(cell: Column, strict: bool = False) -> Column:
     """Read a number and cut off its fraction; null beyond INT. With ``strict``, a fraction fails the job."""
-    number = to_number(cell)
-    whole = number.try_cast("int")
-    if not strict:
-        return whole
-    complaint = F.concat(F.lit("Expected a whole number but found "), cell.cast("string"))
-    return F.when(number % 1 != 0, F.raise_error(complaint)).otherwise(whole)
+    text = cell.cast("string")
+    # A cast skips control characters at the end of the text, but not before an appended digit.
+    tenfold = F.when(text.between("0", ":") & ~text.contains("."), F.concat(text, F.lit("0")).try_cast("int"))
+    number = _matched_decimal(text)
+    if strict:
+        complaint = F.concat(F.lit("Expected a whole number but found "), text)
+        number = F.when(nan_to_null(number % 1) != 0, F.raise_error(complaint)).otherwise(number)
+    return F.coalesce(tenfold / 10, number).try_cast("int")
 
 
 def is_finite(number: Column) -> Column:
@@ -65,4 +67,8 @@ def is_finite(number: Column) -> Column:
 
 def nan_to_null(number: Column) -> Column:
     """Use null, and not NaN, to say that a number is missing."""
-    return F.when(~F.isnan(number), number)
+    return F.nanvl(number, F.lit(None))
+
+
+def _matched_decimal(text: Column) -> Column:
+    return F.regexp_extract(text, _PADDED_DECIMAL, 1).try_cast("double")

@@ -1,4 +1,4 @@
-"""Merge new data into stored tables. Each merge writes only the rows that it changes, and can safely be run again."""
+"""Merge new data into stored tables. A stopped merge leaves the previous table readable, and can be run again."""
 
 from collections.abc import Sequence
 
@@ -50,8 +50,11 @@ def store_archive(table: StoredTable, archive: DataFrame) -> None:
 
 
 def apply_download(table: StoredTable, download: DataFrame) -> None:
-    """Replace or insert the months that a download, with one row per month, has really measured."""
-    table.upsert(weather.download_changes(table.read(), download.dropna(subset=MONTH_KEY)))
+    """Replace or insert the months that a download, with one row per month, has really measured.
+
+    A download covers nearly every stored month, so the merged table is written whole, and readers need no merge.
+    """
+    table.replace(weather.merge_download(table.read(), download.dropna(subset=MONTH_KEY)))
 
 
 def refresh_panel(

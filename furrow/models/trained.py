@@ -10,9 +10,8 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.ml import PipelineModel, Predictor
+from pyspark.ml import PredictionModel, Predictor, regression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,7 +36,7 @@ _MAX_ROWS_PER_TASK = 1_000_000
 
 def random_forest(trees: int = FOREST_TREES, max_depth: int = FOREST_DEPTH, seed: int = SEED) -> Predictor:
     """A forest whose splits choose among three quarters of the inputs."""
-    return RandomForestRegressor(
+    return regression.RandomForestRegressor(
         **_COLUMNS,
         numTrees=trees,
         maxDepth=max_depth,
@@ -50,14 +49,14 @@ def random_forest(trees: int = FOREST_TREES, max_depth: int = FOREST_DEPTH, seed
 
 def boosted_trees(trees: int = 10, max_depth: int = 4, seed: int = SEED) -> Predictor:
     """Gradient-boosted trees. Each needs its own passes over the data, so there are few, and they take large steps."""
-    return GBTRegressor(
+    return regression.GBTRegressor(
         **_COLUMNS, maxIter=trees, maxDepth=max_depth, stepSize=0.4, maxBins=64, minInstancesPerNode=20, seed=seed
     )
 
 
 def linear_model() -> Predictor:
     """Least squares in one pass, with just enough ridge penalty to cope with collinear inputs."""
-    return LinearRegression(**_COLUMNS, solver="normal", regParam=1e-6)
+    return regression.LinearRegression(**_COLUMNS, solver="normal", regParam=1e-6)
 
 
 @dataclass(frozen=True)
@@ -100,11 +99,9 @@ class TrainingSet:
         """Fit a regressor on the state and the numeric inputs, or on the state and some of them."""
         if not self.target.rows:
             raise ValueError("There are no rows to train on.")
-        assembler = VectorAssembler(
-            inputCols=[_LEVEL, *(inputs or self.inputs)], outputCol=_COLUMNS["featuresCol"], handleInvalid="keep"
-        )
-        pipeline = PipelineModel([assembler, regressor.fit(assembler.transform(self.encoded))])
-        return TrainedModel(self.encoded.select("state", _LEVEL).distinct(), pipeline, self.target)
+        inputs = inputs or self.inputs
+        fitted = regressor.fit(_with_features(self.encoded, inputs))
+        return TrainedModel(self.encoded.select("state", _LEVEL).distinct(), inputs, fitted, self.target)
 
 
 @dataclass(frozen=True)
@@ -112,7 +109,8 @@ class TrainedModel(YieldModel):
     """The state levels and the regressor that was fitted on them. An unseen state gets the mean training yield."""
 
     levels: DataFrame
-    pipeline: PipelineModel
+    inputs: Sequence[str]
+    regressor: PredictionModel
     target: TargetSummary
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -125,11 +123,10 @@ class TrainedModel(YieldModel):
 
     def importances(self) -> DataFrame:
         """Each input's share of the squared error that the splits remove. Trees without splits favor no input."""
-        assembler, regressor = self.pipeline.stages
-        if not hasattr(regressor, "featureImportances"):
-            raise NoImportancesError(f"A {type(regressor).__name__} has no importances.")
-        names = ["state", *assembler.getInputCols()[1:]]
-        shares = regressor.featureImportances.toArray().tolist()
+        if not hasattr(self.regressor, "featureImportances"):
+            raise NoImportancesError(f"A {type(self.regressor).__name__} has no importances.")
+        names = ["state", *self.inputs]
+        shares = self.regressor.featureImportances.toArray().tolist()
         if not any(shares):
             shares = [1 / len(names)] * len(names)
         return small_table(self.levels.sparkSession, list(zip(names, shares)), "feature string, importance double")
@@ -140,8 +137,9 @@ class TrainedModel(YieldModel):
         name = f"{len(versions.names()):06d}"
         folder = f"{name}-{uuid.uuid4().hex}"
         self.levels.write.parquet(f"{path}/{folder}/levels")
-        self.pipeline.save(f"{path}/{folder}/pipeline")
-        versions.add_note(f"{name}.json", {"folder": folder, "target": asdict(self.target)})
+        self.regressor.save(f"{path}/{folder}/regressor")
+        note = {"kind": type(self.regressor).__name__, "inputs": list(self.inputs), "target": asdict(self.target)}
+        versions.add_note(f"{name}.json", {"folder": folder, **note})
 
     @staticmethod
     def is_saved_at(spark: SparkSession, path: str) -> bool:
@@ -157,13 +155,19 @@ class TrainedModel(YieldModel):
         note = versions.read_note(versions.names()[-1])
         folder = f"{path}/{note['folder']}"
         levels = spark.read.schema(f"state string, {_LEVEL} double").parquet(f"{folder}/levels")
-        return cls(levels, PipelineModel.load(f"{folder}/pipeline"), TargetSummary(**note["target"]))
+        regressor = getattr(regression, note["kind"]).load(f"{folder}/regressor")
+        return cls(levels, note["inputs"], regressor, TargetSummary(**note["target"]))
 
     def _predict(self, encoded: DataFrame) -> DataFrame:
         """Predictions stay within the training yields, which also keeps a linear model sane on absurd weather."""
         is_complete = F.col("state").isNotNull()
-        for name in self.pipeline.stages[0].getInputCols():
+        for name in self.inputs:
             is_complete &= F.col(name).isNotNull()
         bounded = F.least(F.greatest("prediction", F.lit(self.target.lowest)), F.lit(self.target.highest))
-        predicted = self.pipeline.transform(encoded.fillna({_LEVEL: self.target.mean}))
+        predicted = self.regressor.transform(_with_features(encoded.fillna({_LEVEL: self.target.mean}), self.inputs))
         return predicted.withColumn("prediction", F.when(is_complete, bounded))
+
+
+def _with_features(encoded: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    assembler = VectorAssembler(inputCols=[_LEVEL, *inputs], outputCol=_COLUMNS["featuresCol"], handleInvalid="keep")
+    return assembler.transform(encoded)

@@ -31,12 +31,11 @@ def drought_regions(anomalies: DataFrame, neighbors: DataFrame, dry_below: float
 
     A region is named after its first state. A dry state without a dry neighbor is a region by itself.
     """
-    dry = checkpoint(
-        anomalies.filter(F.col("rain_z") < dry_below).select(*KEY, F.monotonically_increasing_id().alias("node"))
-    )
+    by_year = anomalies.filter(F.col("rain_z") < dry_below).orderBy("year", "state")
+    dry = checkpoint(by_year.select(*KEY, F.monotonically_increasing_id().alias("node")))
     reached = checkpoint(dry.join(neighbors, "state").select("neighbor", "year", F.col("node").alias("source")))
     links = salted_join(reached, dry.toDF("neighbor", "year", "target"), ["neighbor", "year"], "source", how="inner")
-    components = connected_components(links.orderBy("year", "source"))
+    components = connected_components(links)
 
     members = dry.join(components, "node", "left").select(*KEY, F.coalesce("component", "node").alias("region"))
     regions = checkpoint(

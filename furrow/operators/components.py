@@ -1,5 +1,7 @@
 """Connected components of a graph that is held as a table of links."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,7 +18,7 @@ def connected_components(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUN
     Each pass cuts the links into chunks of bounded size and shrinks every chunk's components to one root each. A node
     that several chunks saw links their roots, and these links are the next, smaller graph. Roots are drawn anew in
     each pass, so a chain of any length takes a logarithmic number of passes, and no hub has to fit into one task.
-    Links that lie close to their neighbors in the input finish sooner.
+    It finishes sooner if connected nodes have close numbers.
     """
     passes = []
     while True:
@@ -33,7 +35,6 @@ def connected_components(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUN
             shared.select(F.col("root").alias("source"), F.explode("all_roots").alias("target"))
             .filter(F.col("source") != F.col("target"))
             .distinct()
-            .orderBy("source", "target")
         )
 
     components = passes.pop().toDF("node", "component")
@@ -53,7 +54,7 @@ def _chunk_roots(links: DataFrame, links_per_chunk: int, seed: int) -> DataFrame
         lowest = _lowest_connected(len(nodes), *np.argsort(by_draw)[ends].reshape(2, -1))
         return pa.record_batch({"node": nodes[by_draw], "root": nodes[by_draw][lowest]})
 
-    def shrink_all(batches):
+    def shrink_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, size = [], 0
         for batch in batches:
             for start in range(0, batch.num_rows, links_per_chunk):
@@ -66,8 +67,9 @@ def _chunk_roots(links: DataFrame, links_per_chunk: int, seed: int) -> DataFrame
             yield shrink(chunk)
 
     ends = ["source", "target"]
-    drawn = links.select(*ends, *(F.xxhash64(end, F.lit(seed)).alias(f"{end}_draw") for end in ends))
-    return drawn.mapInArrow(shrink_all, "node long, root long")
+    draws = [F.xxhash64(end, F.lit(seed)).alias(f"{end}_draw") for end in ends]
+    # Sorting brings related links together, and makes a task that is run again cut the same chunks.
+    return links.orderBy(ends).select(*ends, *draws).mapInArrow(shrink_all, "node long, root long")
 
 
 def _lowest_connected(count: int, source: np.ndarray, target: np.ndarray) -> np.ndarray:

@@ -52,9 +52,10 @@ def suggest_locations(locations: DataFrame, yields: DataFrame) -> DataFrame:
     """
     unknown = checkpoint(unlocated_states(locations, yields))
     listed = location_table(locations).select(F.col("state").alias("suggestion"))
+    # Spark's size estimates miss that a name has a hundred signatures, so the hint keeps it from broadcasting them.
     matches = (
         _signatures(unknown, "state", slack=MAX_EDITS)
-        .join(_signatures(listed, "suggestion", slack=0).hint("shuffle_hash"), "signature")
+        .join(_signatures(listed, "suggestion", slack=0).hint("merge"), "signature")
         .select("state", "suggestion", F.levenshtein("state", "suggestion", MAX_EDITS).alias("distance"))
         .filter(F.col("distance") >= 0)
         .distinct()

@@ -99,8 +99,9 @@ def _nearest_to_sites(candidates: DataFrame, count: int) -> DataFrame:
 
     distance = great_circle_km(F.col("lat"), F.col("lon"), F.col("other.lat"), F.col("other.lon"))
     ranking = ["distance_km", "neighbor"]
+    # Spark's size estimates miss how often both sides were exploded, so the hint keeps it from broadcasting one.
     return (
-        salted_join(filed, searches.hint("shuffle_hash"), cell, spread_by="other.state", how="inner")
+        salted_join(filed, searches.hint("merge"), cell, spread_by="other.state", how="inner")
         .filter(chord(F.col("vector"), F.col("other.vector")) <= F.col("reach"))
         .select(*_SITE, F.round(distance, _KM_DECIMALS).alias("distance_km"), F.col("other.state").alias("neighbor"))
         .withColumn("place", F.row_number().over(Window.partitionBy(_SITE).orderBy(ranking)))

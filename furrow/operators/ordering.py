@@ -4,7 +4,9 @@ A window puts a whole group into one task. Here the order is cut into ranges, ca
 Every block is worked on alone and then corrected by a one-row summary of each other block.
 """
 
+import json
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +15,9 @@ from furrow.session import checkpoint
 
 BLOCK = "_block"
 
+# monotonically_increasing_id counts a partition's rows in its lower 33 bits.
+_IDS_PER_PARTITION = 2**33
+
 
 def split_into_blocks(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     """Add ``BLOCK``, a number that never falls along ``order`` and is shared by about one partition of rows.
@@ -26,35 +31,42 @@ def with_position(rows: DataFrame, order: Sequence[str | Column], name: str) ->
     """Number all rows from 0 along ``order``, which must not tie. Also returns how many rows there are."""
     marks = {BLOCK: F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
     ranked = checkpoint(rows.orderBy(*order).withColumns(marks))
-    blocks = sorted(ranked.groupBy(BLOCK).agg(F.min("_id"), F.count("*")).collect())
-
-    shifts = [0] * (blocks[-1][BLOCK] + 1 if blocks else 1)
-    total = 0
-    for block, first_id, size in blocks:
-        shifts[block] = total - first_id
-        total += size
-    shift = F.get(F.from_json(F.lit(str(shifts)), "array<bigint>"), F.col(BLOCK))
-    return ranked.withColumn(name, F.col("_id") + shift).drop(*marks), total
+    rows_before, total = _block_offsets(ranked, F.lit(1))
+    return ranked.withColumn(name, rows_before + F.col("_id") % _IDS_PER_PARTITION).drop(*marks), total
 
 
-def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[str], amounts: Sequence[str]) -> DataFrame:
-    """For each amount, add its sum up to and including the row (``NAME_so_far``) and over its group (``NAME_total``).
+def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """For each count, add its sum up to and including the row (``NAME_so_far``) and over its group (``NAME_total``).
 
     The columns in ``by`` must not be null, and ``order`` must not tie within a group.
     """
     blocks = split_into_blocks(rows, [*by, *order])
-    group = Window.partitionBy(*by)
-    earlier_blocks = group.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    sums = blocks.groupBy(*by, BLOCK).agg(*(F.sum(name).alias(name) for name in amounts))
-    offsets = sums.select(
-        *by,
-        BLOCK,
-        *(F.coalesce(F.sum(name).over(earlier_blocks), F.lit(0)).alias(f"{name}_so_far") for name in amounts),
-        *(F.sum(name).over(group).alias(f"{name}_total") for name in amounts),
-    )
+    if by:
+        group = Window.partitionBy(*by)
+        sums = blocks.groupBy(*by, BLOCK).agg(*(F.sum(name).alias(name) for name in counts))
+        offsets = sums.select(
+            *by,
+            BLOCK,
+            *((F.sum(name).over(group.orderBy(BLOCK)) - F.col(name)).alias(f"{name}_so_far") for name in counts),
+            *(F.sum(name).over(group).alias(f"{name}_total") for name in counts),
+        )
+        blocks = blocks.join(offsets, [*by, BLOCK])
+    else:
+        for name in counts:
+            offset, total = _block_offsets(blocks, F.col(name))
+            blocks = blocks.withColumns({f"{name}_so_far": offset, f"{name}_total": F.lit(total).cast("long")})
+
     in_block = Window.partitionBy(*by, BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    so_far = {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(in_block) for name in amounts}
-    return blocks.join(offsets, [*by, BLOCK]).withColumns(so_far).drop(BLOCK)
+    so_far = {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(in_block) for name in counts}
+    return blocks.withColumns(so_far).drop(BLOCK)
+
+
+def _block_offsets(blocks: DataFrame, count: Column) -> tuple[Column, int]:
+    """The sum of ``count`` over the blocks before a row's own, and over all. One number per block is collected."""
+    sums = dict(blocks.groupBy(BLOCK).agg(F.sum(count)).collect())
+    offsets = list(accumulate((sums.get(block, 0) for block in range(max(sums, default=0) + 1)), initial=0))
+    # As JSON, the list reaches Spark in one call and not in one call per number.
+    return F.get(F.from_json(F.lit(json.dumps(offsets)), "array<bigint>"), F.col(BLOCK)), offsets[-1]
 
 
 def with_sequence(blocks: DataFrame, by: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:

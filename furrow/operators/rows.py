@@ -30,15 +30,23 @@ def require_columns(rows: DataFrame, required: Sequence[str], table: str) -> Dat
 
 
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Like ``withColumns``, for costly expressions that are filtered on afterwards.
+    """Add or replace columns one after the other, with costly expressions that are filtered on afterwards.
 
     Spark pushes a filter below a projection by copying the projected expressions into it, so a parsed cell would be
-    parsed again for each condition. Filters stop at a generator, so the columns come from one that emits a single
-    row. Filters on the other columns still pass, and spare the rows that they drop this work.
+    parsed again for each condition. Filters stop at a generator, so each column comes from one that emits a single
+    row. A filter thus runs right after its own column, and the rows that it drops are spared the later ones.
     """
-    temporary = {f"_new_{name}": name for name in columns}
-    generated = F.stack(F.lit(1), *columns.values()).alias(*temporary)
-    return rows.select("*", generated).drop(*columns).withColumnsRenamed(temporary)
+    names = rows.columns
+    for name, column in columns.items():
+        names = names if name in names else [*names, name]
+        generated = F.stack(F.lit(1), column).alias(name)
+        rows = rows.select(*(generated if other == name else quoted(other) for other in names))
+    return rows
+
+
+def quoted(name: str) -> str:
+    """A column name that Spark takes literally, even if it comes from a CSV header with dots in it."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

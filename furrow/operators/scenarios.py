@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from furrow.columns import KEY, MODEL_INPUTS, NUMERIC_INPUTS, RAIN, TEMP, YIELD
 from furrow.functions.text import is_finite, nan_to_null, normalize_key
 from furrow.operators.rows import require_columns, with_columns_once
+from furrow.operators.seasons import plain_and_complete_seasons
 from furrow.operators.skew import salted_join
 from furrow.session import checkpoint
 from furrow.settings import PREFERRED_SCENARIO_YEAR
@@ -39,18 +40,22 @@ class ScenarioDefaults:
     ranges: dict[str, tuple[float, float]]
 
     @classmethod
-    def from_panel(cls, panel: DataFrame) -> "ScenarioDefaults":
-        """Summarize a panel in one pass. An empty one has no ranges."""
+    def from_panel(cls, panel: DataFrame, **extras: Column) -> "ScenarioDefaults":
+        """Summarize a panel in one pass. An empty one has no ranges.
+
+        ``extras`` are further aggregates over a state's rows, which ``fill`` then puts on its requests.
+        """
         states = checkpoint(
             panel.groupBy("state").agg(
                 *(F.avg(name).alias(mean) for name, mean in _MEAN_WEATHER.items()),
                 *(F.min(name).alias(f"min_{name}") for name in NUMERIC_INPUTS),
                 *(F.max(name).alias(f"max_{name}") for name in NUMERIC_INPUTS),
+                *(extra.alias(name) for name, extra in extras.items()),
             )
         )
         extremes = states.agg(*(F.array(F.min(f"min_{name}"), F.max(f"max_{name}")) for name in NUMERIC_INPUTS)).first()
         ranges = {name: (low, high) for name, (low, high) in zip(NUMERIC_INPUTS, extremes) if low is not None}
-        return cls(states.select("state", *_MEAN_WEATHER.values()), ranges)
+        return cls(states.select("state", *_MEAN_WEATHER.values(), *extras), ranges)
 
     def year(self) -> Column:
         """The year of a request that names none."""
@@ -69,6 +74,7 @@ class ScenarioDefaults:
             sum(F.col(name).isNull().cast("int") for name in NUMERIC_INPUTS).alias("defaults_used"),
             F.col("mean_temp").isNotNull().alias("known_state"),
             in_range.alias("in_range"),
+            *self.states.drop("state", *_MEAN_WEATHER.values()).columns,
         )
 
     def usual_seasons(self) -> DataFrame:
@@ -94,24 +100,32 @@ def attach_observations(requests: DataFrame, panel: DataFrame) -> DataFrame:
     )
 
 
-def closest_seasons(requests: DataFrame, panel: DataFrame, mm_per_degree: float = 100.0) -> DataFrame:
-    """The season of each request's own state whose weather is most like the requested; the latest among equals.
+def closest_seasons(
+    requests: DataFrame, yields: DataFrame, weather: DataFrame, mm_per_degree: float = 100.0
+) -> DataFrame:
+    """Fill each request, and find its state's complete season with the most similar weather; the latest among equals.
 
-    A state's seasons travel as one array, so a request stays one row and nothing is regrouped after the join.
+    A state's seasons join its requests as one array, together with its defaults. So a request stays one row, and is
+    shuffled once.
     """
-    histories = panel.groupBy("state").agg(F.collect_list(F.struct("year", YIELD, TEMP, RAIN)).alias("seasons"))
-    answerable = requests.filter(is_finite(F.col(TEMP)) & is_finite(F.col(RAIN)))
-
-    def compare(season: Column) -> Column:
-        distance = F.hypot(season[TEMP] - F.col(TEMP), (season[RAIN] - F.col(RAIN)) / mm_per_degree)
-        return F.struct(
-            season["year"].alias("analog_year"), season[YIELD].alias("analog_yield"), distance.alias("distance")
-        )
-
-    closest = F.filter("compared", lambda season: season["distance"] <= F.col("smallest") + _ROUNDING_SLACK)
-    return (
-        salted_join(answerable, histories, ["state"], spread_by="scenario_id", how="inner")
-        .withColumn("compared", F.transform("seasons", compare))
-        .transform(with_columns_once, {"smallest": F.array_min("compared.distance")})
-        .select("scenario_id", "state", F.inline(F.array(F.array_max(closest))))
+    panel = yields.join(plain_and_complete_seasons(weather), KEY)
+    past_season = F.when(F.col("complete")[TEMP].isNotNull(), F.struct("year", YIELD, "complete.*"))
+    defaults = ScenarioDefaults.from_panel(panel, newest_first=F.sort_array(F.collect_list(past_season), asc=False))
+
+    def distance(season: Column) -> Column:
+        return F.sqrt((season[TEMP] - F.col(TEMP)) ** 2 + ((season[RAIN] - F.col(RAIN)) / mm_per_degree) ** 2)
+
+    search = {
+        "distances": F.transform("newest_first", distance),
+        "close_enough": F.array_min("distances") + _ROUNDING_SLACK,
+        "index": F.array_position(F.transform("distances", lambda found: found <= F.col("close_enough")), True) - 1,
+    }
+    is_answerable = is_finite(F.col(TEMP)) & is_finite(F.col(RAIN)) & (F.size("newest_first") > 0)
+    index = F.col("index")
+    return with_columns_once(defaults.fill(requests).filter(is_answerable), search).select(
+        "scenario_id",
+        "state",
+        F.col("newest_first")[index]["year"].alias("analog_year"),
+        F.col("newest_first")[index][YIELD].alias("analog_yield"),
+        F.col("distances")[index].alias("distance"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.columns import KEY, RAIN, TEMP
-from furrow.operators.weather import distinct_months, monthly_rain_mm
+from furrow.operators.weather import distinct_months, is_measured, means_by_month, monthly_rain_mm
 from furrow.settings import GROWING_MONTHS, TRAIN_YEARS, YearRange
 
 _MIN_DEVIATION = 1e-6
@@ -25,7 +25,7 @@ def in_season(weather: DataFrame, months: Sequence[int] = GROWING_MONTHS) -> Dat
 
 def season_totals(weather: DataFrame, months: Sequence[int] = GROWING_MONTHS) -> DataFrame:
     """Each season's mean temperature, not weighted by days, and its rain in millimeters."""
-    return in_season(weather, months).groupBy(KEY).agg(F.avg("t2m").alias(TEMP), F.sum(monthly_rain_mm()).alias(RAIN))
+    return in_season(weather, months).groupBy(KEY).agg(*_plain_season())
 
 
 def season_rate_sums(
@@ -45,8 +45,7 @@ def seasons_to_date(weather: DataFrame, months: Sequence[int] = GROWING_MONTHS)
         in_season(weather, months)
         .groupBy(KEY)
         .agg(
-            F.avg("t2m").alias(TEMP),
-            F.sum(monthly_rain_mm()).alias(RAIN),
+            *_plain_season(),
             F.count("*").alias("month_rows"),
             distinct_months(F.col("month")).alias("months_seen"),
             F.max("loaded_at").alias("last_loaded_at"),
@@ -87,26 +86,28 @@ def months_as_columns(measured: DataFrame, months: Sequence[int], year: Column |
 
     Repeats of a month are averaged in the same aggregation. ``year`` can assign months to another year than their own.
     """
-
-    def means(measure: str, names: Sequence[str]) -> list[Column]:
-        return [F.avg(F.when(F.col("month") == m, F.col(measure))).alias(name) for m, name in zip(months, names)]
-
+    means = [*means_by_month(F.col("t2m"), months), *means_by_month(F.col("rain_mm"), months)]
     return (
         in_season(measured, months)
         .withColumn("rain_mm", monthly_rain_mm())
-        .groupBy("state", "year" if year is None else year.alias("year"))
-        .agg(*means("t2m", temp_columns(months)), *means("rain_mm", rain_columns(months)))
+        .groupBy("state", "year" if year is None else year)
+        .agg(*means)
+        .toDF(*KEY, *temp_columns(months), *rain_columns(months))
     )
 
 
 def complete_seasons(measured: DataFrame, months: Sequence[int] = GROWING_MONTHS) -> DataFrame:
     """The seasons in which every month was measured. Each month counts once, however often it was sent."""
-    seasons = months_as_columns(measured, months).select(
-        *KEY,
-        (sum(map(F.col, temp_columns(months))) / len(months)).alias(TEMP),
-        sum(map(F.col, rain_columns(months))).alias(RAIN),
-    )
-    return seasons.dropna(subset=TEMP)
+    rows = in_season(measured, months).withColumn("rain_mm", monthly_rain_mm())
+    return rows.groupBy(KEY).agg(*_complete_season(months, F.col("month"))).dropna(subset=TEMP)
+
+
+def plain_and_complete_seasons(weather: DataFrame, months: Sequence[int] = GROWING_MONTHS) -> DataFrame:
+    """``season_totals`` with the weather of ``complete_seasons``, or nulls, in the struct ``complete``; in one pass."""
+    measured_month = F.when(is_measured(), F.col("month"))
+    rows = in_season(weather, months).withColumns({"rain_mm": monthly_rain_mm(), "measured_month": measured_month})
+    complete = F.struct(*_complete_season(months, F.col("measured_month")))
+    return rows.groupBy(KEY).agg(*_plain_season(), complete.alias("complete"))
 
 
 def season_anomalies(seasons: DataFrame, baseline: YearRange = TRAIN_YEARS, min_years: int = 5) -> DataFrame:
@@ -121,3 +122,13 @@ def season_anomalies(seasons: DataFrame, baseline: YearRange = TRAIN_YEARS, min_
         return F.when(is_defined, (F.col(name) - F.avg(normal).over(state)) / deviation)
 
     return seasons.withColumns({"baseline_years": baseline_years, "temp_z": z_score(TEMP), "rain_z": z_score(RAIN)})
+
+
+def _plain_season() -> list[Column]:
+    return [F.avg("t2m").alias(TEMP), F.sum(monthly_rain_mm()).alias(RAIN)]
+
+
+def _complete_season(months: Sequence[int], month: Column) -> list[Column]:
+    """A missing month makes both sums null."""
+    temp_sum, rain_sum = (sum(means_by_month(F.col(name), months, month)) for name in ("t2m", "rain_mm"))
+    return [(temp_sum / len(months)).alias(TEMP), rain_sum.alias(RAIN)]

@@ -1,13 +1,15 @@
 """Clean the monthly weather archive, audit it and repair its gaps."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.columns import MONTH_KEY, WEATHER_COLUMNS, WEATHER_MEASURES
+from furrow.columns import KEY, MONTH_KEY, WEATHER_COLUMNS, WEATHER_MEASURES
 from furrow.functions.periods import days_in_month, period_key, rate_to_total
 from furrow.functions.text import normalize_key, to_int, to_number
 from furrow.operators.rows import require_columns, with_columns_once
-from furrow.settings import FILL_VALUE, TRAIN_YEARS, WEATHER_YEARS, YearRange
+from furrow.settings import ALL_MONTHS, FILL_VALUE, TRAIN_YEARS, WEATHER_YEARS, YearRange
 
 
 def monthly_rain_mm() -> Column:
@@ -25,13 +27,24 @@ def is_measured() -> Column:
     return (F.col("t2m") != FILL_VALUE) & (F.col("prectotcorr") != FILL_VALUE)
 
 
+def distinct_months(month: Column) -> Column:
+    """Count the distinct calendar months of a group, as bits of one number, without the shuffle of a distinct count."""
+    return F.bit_count(F.coalesce(F.bit_or(F.call_function("shiftleft", F.lit(1), month)), F.lit(0)))
+
+
+def means_by_month(value: Column, months: Sequence[int], month: Column | None = None) -> list[Column]:
+    """One aggregate for each of ``months``, so that a year's months can be shuffled as a single row."""
+    month = F.col("month") if month is None else month
+    return [F.avg(F.when(month == wanted, value)) for wanted in months]
+
+
 def type_weather(archive: DataFrame) -> DataFrame:
     """Normalize the state and type the other four cells. Unreadable cells become null; other columns pass through."""
     archive = require_columns(archive, WEATHER_COLUMNS, "The monthly weather")
     # The period comes first, so that a later filter on it spares the parsing of the other cells.
-    dated = with_columns_once(archive, {name: to_int(F.col(name)) for name in ("year", "month")})
+    period = {name: to_int(F.col(name)) for name in ("month", "year")}
     measures = {name: to_number(F.col(name)) for name in WEATHER_MEASURES}
-    return with_columns_once(dated, {"state": normalize_key(F.col("state")), **measures})
+    return with_columns_once(archive, {**period, **measures, "state": normalize_key(F.col("state"))})
 
 
 def complete_rows(archive: DataFrame) -> DataFrame:
@@ -86,16 +99,6 @@ def quality_audit(archive: DataFrame) -> DataFrame:
     return states.withColumn("surplus_rows", F.col("raw_rows") - sum(map(F.col, explained)))
 
 
-def month_mask(month: Column) -> Column:
-    """Aggregate calendar months into one number, in which bit m is set if month m occurs."""
-    return F.coalesce(F.bit_or(F.call_function("shiftleft", F.lit(1), month)), F.lit(0))
-
-
-def distinct_months(month: Column) -> Column:
-    """Count the distinct calendar months of a group, without the extra shuffle of a distinct count."""
-    return F.bit_count(month_mask(month))
-
-
 def missing_stretches(measured: DataFrame, years: YearRange = WEATHER_YEARS) -> DataFrame:
     """Each state's longest runs of consecutive months, within ``years``, that have no measured row."""
     before_first, after_last = years.first * 12 - 1, (years.last + 1) * 12
@@ -120,43 +123,53 @@ def missing_stretches(measured: DataFrame, years: YearRange = WEATHER_YEARS) ->
     )
 
 
-def fill_gaps(series: DataFrame, years: YearRange = WEATHER_YEARS, baseline: YearRange = TRAIN_YEARS) -> DataFrame:
-    """Every month of ``years`` for each state of a monthly series, with the state's normal where one is missing."""
-    observation = F.when(years.holds(), F.struct("year", F.struct(*WEATHER_MEASURES)))
-    normal = F.struct(*(F.avg(F.when(baseline.holds(), F.col(name))).alias(name) for name in WEATHER_MEASURES))
-    history = F.struct(F.map_from_entries(F.collect_list(observation)).alias("by_year"), normal.alias("normal"))
+def fill_gaps(measured: DataFrame, years: YearRange = WEATHER_YEARS, baseline: YearRange = TRAIN_YEARS) -> DataFrame:
+    """The monthly series over all of ``years``, with the state's normal for the calendar month where one is missing."""
+    by_year = measured.groupBy(KEY).agg(
+        *(F.array(*means_by_month(F.col(name), ALL_MONTHS)).alias(name) for name in WEATHER_MEASURES)
+    )
+
+    def normals(name: str) -> Column:
+        return F.array(*(F.avg(F.col(f"usual.{name}")[index]) for index in range(12))).alias(name)
+
+    calendar = F.struct(*WEATHER_MEASURES)
     states = (
-        series.repartition("state")
-        .groupBy("state", "month")
-        .agg(history.alias("history"))
+        by_year.repartition("state")
+        .withColumn("usual", F.when(baseline.holds(), calendar))
         .groupBy("state")
-        .agg(F.map_from_entries(F.collect_list(F.struct("month", "history"))).alias("by_month"))
-    )
-    months = states.withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12)))).select(
-        "state", "month", F.try_element_at("by_month", "month").alias("history")
+        .agg(
+            F.map_from_entries(F.collect_list(F.when(years.holds(), F.struct("year", calendar)))).alias("by_year"),
+            F.struct(*map(normals, WEATHER_MEASURES)).alias("normal"),
+        )
     )
-    spine = months.withColumn("year", F.explode(F.sequence(F.lit(years.first), F.lit(years.last)))).select(
-        *MONTH_KEY, F.try_element_at("history.by_year", "year").alias("observed"), "history.normal"
+    spine = (
+        states.withColumn("year", F.explode(F.sequence(F.lit(years.first), F.lit(years.last))))
+        .withColumn("observed", F.try_element_at("by_year", "year"))
+        .withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
     )
-    origin = F.when(F.col("observed").isNotNull(), "observed").when(F.col("normal.t2m").isNotNull(), "normal")
+
+    def value(origin: str, name: str) -> Column:
+        return F.try_element_at(f"{origin}.{name}", "month")
+
+    origins = ["observed", "normal"]
+    found_in = [F.when(value(origin, "t2m").isNotNull(), origin) for origin in origins]
     return spine.select(
         *MONTH_KEY,
-        *(F.coalesce(f"observed.{name}", f"normal.{name}").alias(name) for name in WEATHER_MEASURES),
-        origin.otherwise("missing").alias("origin"),
+        *(F.coalesce(*(value(origin, name) for origin in origins)).alias(name) for name in WEATHER_MEASURES),
+        F.coalesce(*found_in, F.lit("missing")).alias("origin"),
     )
 
 
 def reconcile(download: DataFrame, series: DataFrame, years: YearRange = WEATHER_YEARS) -> DataFrame:
     """Compare a download with a monthly series by state: the measured months that they share, and how they differ."""
-    new = measured_rows(download).select(WEATHER_COLUMNS).toDF(*MONTH_KEY, "new_temp", "new_rate")
-    temp_gap, rate_gap = F.abs(F.col("new_temp") - F.col("t2m")), F.abs(F.col("new_rate") - F.col("prectotcorr"))
+    temp_gap, rate_gap = (F.abs(F.col(f"new_{name}") - F.col(name)) for name in WEATHER_MEASURES)
     return (
-        new.join(series.filter(years.holds()), MONTH_KEY, "full")
+        _beside_download(series.filter(years.holds()), download)
         .groupBy("state")
         .agg(
             F.count(temp_gap).alias("shared_months"),
             F.count_if(F.col("t2m").isNull()).alias("download_only"),
-            F.count_if(F.col("new_temp").isNull()).alias("archive_only"),
+            F.count_if(F.col("new_t2m").isNull()).alias("archive_only"),
             F.avg(temp_gap).alias("mean_temp_gap"),
             F.max(temp_gap).alias("max_temp_gap"),
             F.avg(rate_gap).alias("mean_rate_gap"),
@@ -165,18 +178,22 @@ def reconcile(download: DataFrame, series: DataFrame, years: YearRange = WEATHER
     )
 
 
-def download_changes(current: DataFrame, download: DataFrame) -> DataFrame:
-    """The rows of a stored series that a download changes. Its gaps and fill values change nothing.
+def merge_download(current: DataFrame, download: DataFrame) -> DataFrame:
+    """A stored series with a download's measured months in place of its own. Gaps and fill values erase nothing.
 
     ``origin`` tells how a row relates to the first archive, so a month that a download inserted stays ``inserted``.
     """
-    content = [*WEATHER_MEASURES, "origin"]
-    stored = current.select(*MONTH_KEY, F.struct(*content).alias("stored"))
-    origin = F.when(F.col("stored.origin") != "inserted", "replaced").otherwise("inserted")
-    return (
-        measured_rows(download)
-        .join(stored, MONTH_KEY, "left")
-        .withColumn("origin", origin)
-        .filter(~F.struct(*content).eqNullSafe(F.col("stored")))
-        .select(current.columns)
+    origin = (
+        F.when(F.col("new_t2m").isNull(), F.col("origin"))
+        .when(F.col("origin") != "inserted", "replaced")
+        .otherwise("inserted")
+    )
+    return _beside_download(current, download).select(
+        *MONTH_KEY, *(F.coalesce(f"new_{name}", name).alias(name) for name in WEATHER_MEASURES), origin.alias("origin")
     )
+
+
+def _beside_download(series: DataFrame, download: DataFrame) -> DataFrame:
+    """All months of a series and all measured months of a download, whose measures get the prefix ``new_``."""
+    new = measured_rows(download).select(*MONTH_KEY, *(F.col(name).alias(f"new_{name}") for name in WEATHER_MEASURES))
+    return series.join(new, MONTH_KEY, "full")

@@ -21,11 +21,12 @@ def type_export(export: DataFrame, strict: bool = False) -> DataFrame:
     With ``strict``, a year with a fraction fails the job, and is not cut to a whole year.
     """
     export = require_columns(export, EXPORT_COLUMNS, "The yield export")
-    # The year comes first, so that a later filter on it spares the parsing of the other cells.
-    dated = with_columns_once(export, {"year": to_int(F.col("year"), strict)})
-    return with_columns_once(
-        dated, {"state": normalize_key(F.col("state")), YIELD: to_number(strip_thousands(F.col("value")))}
-    )
+    typed = {
+        "year": to_int(F.col("year"), strict),
+        YIELD: to_number(strip_thousands(F.col("value"))),
+        "state": normalize_key(F.col("state")),
+    }
+    return with_columns_once(export, typed)
 
 
 def valid_yields(export: DataFrame, strict: bool = False) -> DataFrame:

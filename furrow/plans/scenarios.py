@@ -27,7 +27,8 @@ def lookup_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analog_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state's past season that is most like each request, with the yield that it really gave."""
-    return closest_seasons(scenario_defaults(spark, data_dir), Dataset(spark, data_dir).screened_panel())
+    data = Dataset(spark, data_dir)
+    return closest_seasons(data.requests(), data.yields(), data.complete_weather())
 
 
 def what_if_grid(spark: SparkSession, data_dir: str) -> DataFrame:

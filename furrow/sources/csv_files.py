@@ -36,7 +36,7 @@ def with_line_numbers(scan: DataFrame) -> DataFrame:
         )
     )
     sizes = rows.groupBy(split).agg(F.count("*").alias("records"), F.max("_id").alias("last_id"))
-    shifts = running_totals(sizes, by=[], order=split, amounts=["records"]).select(
+    shifts = running_totals(sizes, by=[], order=split, counts=["records"]).select(
         *split, (F.col("records_so_far") - F.col("last_id")).alias("_shift")
     )
     return rows.join(shifts, split).select(*scan.columns, (F.col("_id") + F.col("_shift")).alias("line_no"))
