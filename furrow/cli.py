@@ -73,7 +73,6 @@ _OPTIONS = {
     "replay_path": {"help": "answer from these landed responses, without any network"},
     "requests_path": {"help": "what-if requests"},
     "requests_per_second": {"help": "pace of the whole job; 0 for no limit", "type": float},
-    "splittable": {"help": "CSV fields hold no line breaks, so large files may be split", "action": "store_true"},
     "state": {"help": "state name, in any case"},
     "stream": {"help": "the table to keep current", "choices": live.STREAMS},
     "strict": {"help": "fail on a year with a fraction", "action": "store_true"},

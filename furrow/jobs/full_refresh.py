@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ class Run:
     an earlier run or half-written, and is overwritten without being read.
     """
 
-    def __init__(self, spark: SparkSession, output: str, settings: Mapping[str, str], fresh: bool) -> None:
+    def __init__(self, spark: SparkSession, output: str, settings: Mapping[str, Any], fresh: bool) -> None:
         self._spark = spark
         self._output = output
         self._tables: dict[str, DataFrame] = {}
@@ -76,15 +77,16 @@ def refresh_all(
     test_years: YearRange = TEST_YEARS,
     fresh: bool = False,
 ) -> Report:
-    """Clean, ingest, join and score, writing every stage. Run again with the same settings, it resumes where it was."""
+    """Clean, ingest, join and score, writing every stage. Run again on unchanged inputs, it resumes where it was."""
     export = read_export(spark, export_path)
     listed = locations.location_table(read_path(spark, locations_path))
     payloads = require_columns(spark.read.parquet(payloads_path), responses.RESPONSE_COLUMNS, "The response table")
     model = read_model(spark, model_path)
 
-    paths = {"export": export_path, "locations": locations_path, "payloads": payloads_path, "model": model_path}
-    periods = {"years": str(years), "months": str(list(months)), "test_years": str(test_years)}
-    run = Run(spark, output, {**paths, **periods}, fresh)
+    paths = export_path, locations_path, payloads_path, model_path
+    inputs = {path: Folder(spark, path).fingerprint() for path in paths}
+    settings = {"inputs": inputs, "years": str(years), "months": list(months), "test_years": str(test_years)}
+    run = Run(spark, output, settings, fresh)
 
     run.finish(clean_yield=lambda: yields.clean_yields(export))
     cleaned = run["clean_yield"]

@@ -17,23 +17,23 @@ from furrow.sources.csv_files import read_delivery_folder, with_line_numbers
 from furrow.sources.tables import is_csv, read_path
 
 
-def read_export(spark: SparkSession, path: str, splittable: bool = False) -> DataFrame:
+def read_export(spark: SparkSession, path: str) -> DataFrame:
     """The raw yield export. Without a ``line_no`` column, file order takes its place."""
-    return _in_file_order(read_path(spark, path, splittable), EXPORT_COLUMNS, "The yield export")
+    return _in_file_order(read_path(spark, path), EXPORT_COLUMNS, "The yield export")
 
 
-def read_yields(spark: SparkSession, path: str, splittable: bool = False) -> DataFrame:
+def read_yields(spark: SparkSession, path: str) -> DataFrame:
     """Clean yields, from a raw export or from yields that were cleaned before."""
-    rows = read_path(spark, path, splittable)
+    rows = read_path(spark, path)
     if "value" in map(str.lower, rows.columns):
         return clean_yields(_in_file_order(rows, EXPORT_COLUMNS, "The yield export"))
     cleaned = _in_file_order(rows, YIELD_COLUMNS, "The yield table")
     return clean_yields(cleaned.withColumn("value", to_number(F.col(YIELD))))
 
 
-def read_panel(spark: SparkSession, path: str, splittable: bool = False) -> DataFrame:
+def read_panel(spark: SparkSession, path: str) -> DataFrame:
     """A saved panel with its types restored. Rows with missing values stay."""
-    panel = require_columns(read_path(spark, path, splittable), PANEL_COLUMNS, "The panel")
+    panel = require_columns(read_path(spark, path), PANEL_COLUMNS, "The panel")
     numbers = {name: to_number(F.col(name)) for name in PANEL_MEASURES}
     return _type_text(panel, {"year": to_int(F.col("year")), **numbers})
 

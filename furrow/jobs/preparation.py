@@ -16,15 +16,10 @@ from furrow.sources.tables import read_path, write_parquet
 
 
 def clean_export(
-    spark: SparkSession,
-    export_path: str,
-    output: str,
-    quarantine: str | None = None,
-    strict: bool = False,
-    splittable: bool = False,
+    spark: SparkSession, export_path: str, output: str, quarantine: str | None = None, strict: bool = False
 ) -> Report:
     """Clean the yield export into a sorted CSV, and optionally keep the discarded rows with their reasons."""
-    export = read_export(spark, export_path, splittable)
+    export = read_export(spark, export_path)
     cleaned = checkpoint(yields.clean_yields(export, strict))
     write_csv(cleaned, output, sort_by=KEY)
     report = _describe("yields", cleaned, KEY, preview_rows=10)
@@ -34,9 +29,9 @@ def clean_export(
     return report
 
 
-def clean_archive(spark: SparkSession, weather_path: str, output: str, splittable: bool = False) -> Report:
+def clean_archive(spark: SparkSession, weather_path: str, output: str) -> Report:
     """Type the monthly weather, keep its complete rows, add the rain in millimeters and save them as Parquet."""
-    cleaned = weather.with_monthly_rain(weather.complete_rows(read_path(spark, weather_path, splittable)))
+    cleaned = weather.with_monthly_rain(weather.complete_rows(read_path(spark, weather_path)))
     return _describe("months", write_parquet(cleaned, output), MONTH_KEY)
 
 
@@ -51,33 +46,21 @@ def scan_deliveries(spark: SparkSession, files_path: str, output: str) -> Report
 
 
 def save_panel(
-    spark: SparkSession,
-    yields_path: str,
-    weather_path: str,
-    output: str,
-    months: Sequence[int] = GROWING_MONTHS,
-    splittable: bool = False,
+    spark: SparkSession, yields_path: str, weather_path: str, output: str, months: Sequence[int] = GROWING_MONTHS
 ) -> Report:
     """Build the modeling panel, with rain in millimeters, and save it as a sorted CSV."""
-    monthly = weather.complete_rows(read_path(spark, weather_path, splittable))
-    joined = checkpoint(
-        panel.join_panel(read_yields(spark, yields_path, splittable), seasons.season_totals(monthly, months))
-    )
+    monthly = weather.complete_rows(read_path(spark, weather_path))
+    joined = checkpoint(panel.join_panel(read_yields(spark, yields_path), seasons.season_totals(monthly, months)))
     write_csv(joined, output, sort_by=KEY)
     return {"panel": profiling.table_shape(joined, F.min(RAIN).alias("min_rain"), F.max(RAIN).alias("max_rain"))}
 
 
 def save_rate_sum_panel(
-    spark: SparkSession,
-    yields_path: str,
-    weather_path: str,
-    output: str,
-    months: Sequence[int] = GROWING_MONTHS,
-    splittable: bool = False,
+    spark: SparkSession, yields_path: str, weather_path: str, output: str, months: Sequence[int] = GROWING_MONTHS
 ) -> Report:
     """Save ``output/seasons.csv`` and ``output/panel.csv`` with rain as a sum of daily rates, and report each step."""
-    monthly = weather.complete_rows(read_path(spark, weather_path, splittable))
-    cleaned = checkpoint(read_yields(spark, yields_path, splittable))
+    monthly = weather.complete_rows(read_path(spark, weather_path))
+    cleaned = checkpoint(read_yields(spark, yields_path))
     rate_sums = checkpoint(seasons.season_rate_sums(monthly, months))
     joined = checkpoint(panel.join_panel(cleaned, rate_sums))
     write_csv(rate_sums, f"{output}/seasons.csv", sort_by=KEY)
@@ -90,9 +73,9 @@ def save_rate_sum_panel(
     }
 
 
-def profile_panel(spark: SparkSession, panel_path: str, splittable: bool = False) -> Report:
+def profile_panel(spark: SparkSession, panel_path: str) -> Report:
     """Profile a saved panel: shape, states, years, summary statistics and missing values."""
-    return {"profile": profiling.profile(read_panel(spark, panel_path, splittable))}
+    return {"profile": profiling.profile(read_panel(spark, panel_path))}
 
 
 def describe_state(spark: SparkSession, panel_path: str, state: str, test_years: YearRange = TEST_YEARS) -> Report:

@@ -86,7 +86,7 @@ class TrainingSet:
         """
         target = TargetSummary(*rows.agg(F.count("*"), F.avg(YIELD), F.min(YIELD), F.max(YIELD)).first())
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(1, min(cores, target.rows // _MIN_ROWS_PER_TASK), math.ceil(target.rows / _MAX_ROWS_PER_TASK))
+        tasks = max(2, min(cores, target.rows // _MIN_ROWS_PER_TASK), math.ceil(target.rows / _MAX_ROWS_PER_TASK))
         encoded = (
             rows.select(*dict.fromkeys([*KEY, *inputs, YIELD]))
             .repartition(tasks, "state")

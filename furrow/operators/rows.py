@@ -1,7 +1,9 @@
 """Building blocks for cleaning any table."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,6 +71,19 @@ def _keep_one(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick:
     return rows.groupBy(*keys).agg(*picked).select(rows.columns)
 
 
+def thin_out_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row per key within each batch that a task reads, without a shuffle.
+
+    Deduplicating a stream does not combine rows before its shuffle, so all copies of a hot key would meet in one task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def with_group_labels(rows: DataFrame, groupings: Mapping[str, Column]) -> DataFrame:
     """Repeat each row for every way of grouping it, and once for the total, as ``group_kind`` and ``group_name``."""
     labels = [

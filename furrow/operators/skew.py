@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SALT = 20_000
+ROWS_PER_SALT = 5_000
 MAX_SALTS = 10_000
 MAX_HOT_KEYS = 10_000
 

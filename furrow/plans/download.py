@@ -1,4 +1,7 @@
-"""Queries on the responses of the weather download."""
+"""Queries on the responses of the weather download.
+
+``jobs.download`` fetches over HTTP and saves the ingested tables, for any years and season.
+"""
 
 from datetime import datetime
 

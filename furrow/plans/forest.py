@@ -1,4 +1,7 @@
-"""Queries that evaluate and explain the saved forest on the test years."""
+"""Queries that evaluate and explain the saved forest on the test years.
+
+``jobs.modeling`` delivers the whole evaluation at once, for any saved panel and model.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -13,6 +13,17 @@ def location_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return locations.coverage(data.table("locations"), data.yields())
 
 
+def keys_covered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yield states that a download asks for, with their coordinates."""
+    return Dataset(spark, data_dir).wanted_locations()
+
+
+def keys_uncovered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yield states that a download skips for want of coordinates."""
+    data = Dataset(spark, data_dir)
+    return locations.unlocated_states(data.table("locations"), data.yield_states())
+
+
 def match_unknown_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """A listed location for each yield state without coordinates whose name looks misspelled."""
     data = Dataset(spark, data_dir)

@@ -1,4 +1,7 @@
-"""Queries that build and summarize the panel of yields and season weather."""
+"""Queries that build and summarize the panel of yields and season weather.
+
+``jobs.preparation`` saves, profiles and splits panels between paths, for any season.
+"""
 
 from datetime import datetime
 
@@ -7,11 +10,12 @@ from pyspark.sql import functions as F
 
 from furrow.columns import KEY
 from furrow.functions.periods import local_time
-from furrow.jobs import updates
+from furrow.jobs import inputs, preparation, updates
 from furrow.operators import panel, profiling, seasons
 from furrow.plans.dataset import Dataset
 from furrow.session import scratch_path
 from furrow.sources.stored_table import StoredTable
+from furrow.sources.tables import table_path
 
 
 def build_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +23,13 @@ def build_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).panel()
 
 
+def saved_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The modeling panel as other tools receive it: saved as a sorted, headed CSV and read back."""
+    output = scratch_path(spark, "panel")
+    preparation.save_panel(spark, table_path(data_dir, "yield_raw"), table_path(data_dir, "weather_monthly"), output)
+    return inputs.read_panel(spark, output)
+
+
 def panel_rate_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel with rain as the sum of the monthly rates, not weighted by days."""
     data = Dataset(spark, data_dir)

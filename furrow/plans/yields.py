@@ -1,4 +1,7 @@
-"""Queries on the yield export and on the delivered revision files."""
+"""Queries on the yield export and on the delivered revision files.
+
+``jobs.preparation`` does the cleaning, quarantining and scanning between paths, with CSV inputs and saved outputs.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -7,18 +7,26 @@ from pyspark.sql import functions as F
 
 from furrow.operators.ordering import running_totals
 from furrow.session import checkpoint
-from furrow.sources.folders import require_replaceable
+from furrow.sources.folders import output_writer
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def read_csv(spark: SparkSession, path: str, splittable: bool = False) -> DataFrame:
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV file, or a folder of them with one layout, as text columns named by the header.
 
-    Since a quoted field may hold line breaks, each file is read by one task. ``splittable`` promises that none does,
-    which lets Spark spread a large file over many tasks.
+    Large files are spread over many tasks. If a quoted field holds a line break, Spark needs one task per file.
     """
-    return spark.read.options(**_DIALECT, multiLine=not splittable, enforceSchema=False).csv(path)
+    reader = spark.read.options(**_DIALECT, enforceSchema=False)
+    return reader.csv(path, multiLine=not _is_worth_splitting(spark.read.text(path)))
+
+
+def _is_worth_splitting(lines: DataFrame) -> bool:
+    """Whether cutting the files at line ends gives more tasks, and cuts no record. Only then are the lines read."""
+    if lines.rdd.getNumPartitions() <= len(lines.inputFiles()):
+        return False
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))
+    return lines.filter(quotes % 2 == 1).isEmpty()
 
 
 def with_line_numbers(scan: DataFrame) -> DataFrame:
@@ -44,9 +52,7 @@ def with_line_numbers(scan: DataFrame) -> DataFrame:
 
 def write_csv(rows: DataFrame, path: str, sort_by: Sequence[str] = ()) -> None:
     """Overwrite a folder of headed CSV parts. With ``sort_by``, the parts in name order form one sorted table."""
-    require_replaceable(rows.sparkSession, path)
-    ordered = rows.orderBy(*sort_by) if sort_by else rows
-    ordered.write.mode("overwrite").options(**_DIALECT).csv(path)
+    output_writer(rows.orderBy(*sort_by) if sort_by else rows, path).options(**_DIALECT).csv(path)
 
 
 def read_delivery_folder(spark: SparkSession, path: str) -> DataFrame:

@@ -4,7 +4,10 @@ import json
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+# How the files of an output start, which tells them from those of any other Spark job.
+PART_PREFIX = "part-furrow"
 
 
 class Folder:
@@ -22,6 +25,14 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def fingerprint(self) -> list[int]:
+        """The number of files, their bytes and the time of the last change, by which to notice new contents."""
+        if not self._files.exists(self._path):
+            return []
+        contents = self._files.getContentSummary(self._path)
+        changed_at = self._files.getFileStatus(self._path).getModificationTime()
+        return [contents.getFileCount(), contents.getLength(), changed_at]
+
     def read_note(self, name: str) -> Any:
         """Read a JSON note."""
         stream = self._files.open(self._new_path(self._path, name))
@@ -43,8 +54,9 @@ class Folder:
             raise FileExistsError(f"{target.toString()} exists already. Is another job writing to this folder?")
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse an output path that holds anything but the part files of an earlier output."""
-    foreign = [name for name in Folder(spark, path).names() if not name.startswith("part-")]
+def output_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that overwrites an earlier output of this library. A path that holds anything else is refused."""
+    foreign = [name for name in Folder(rows.sparkSession, path).names() if not name.startswith(PART_PREFIX)]
     if foreign:
         raise FileExistsError(f"Will not overwrite {path}: {foreign[0]!r} is not part of an earlier output.")
+    return rows.write.mode("overwrite").option("mapreduce.output.basename", PART_PREFIX)

@@ -8,7 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from furrow.sources.csv_files import read_csv
-from furrow.sources.folders import Folder, require_replaceable
+from furrow.sources.folders import Folder, output_writer
 
 _CSV_ENDINGS = (".csv", ".csv.gz", ".csv.bz2")
 
@@ -30,17 +30,15 @@ def is_csv(spark: SparkSession, path: str) -> bool:
     return any(name.lower().endswith(_CSV_ENDINGS) for name in Folder(spark, path).names())
 
 
-def read_path(spark: SparkSession, path: str, splittable: bool = False) -> DataFrame:
-    """Read headed CSV or Parquet, whichever the path holds. See ``read_csv`` for ``splittable``."""
-    return read_csv(spark, path, splittable) if is_csv(spark, path) else spark.read.parquet(path)
+def read_path(spark: SparkSession, path: str) -> DataFrame:
+    """Read headed CSV or Parquet, whichever the path holds."""
+    return read_csv(spark, path) if is_csv(spark, path) else spark.read.parquet(path)
 
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite a Parquet folder and return its rows, which no longer depend on how they were computed."""
-    spark = rows.sparkSession
-    require_replaceable(spark, path)
-    rows.write.mode("overwrite").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    output_writer(rows, path).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:

@@ -8,7 +8,7 @@ from furrow.columns import KEY
 from furrow.models.base import YieldModel
 from furrow.models.scoring import answer_requests
 from furrow.operators import panel, responses, seasons, weather, yields
-from furrow.operators.rows import keep_last
+from furrow.operators.rows import keep_last, thin_out_copies
 from furrow.operators.scenarios import ScenarioDefaults, normalize_requests
 from furrow.settings import GROWING_MONTHS, WEATHER_YEARS, YearRange
 from furrow.sources.stored_table import StoredTable
@@ -84,5 +84,5 @@ def maintain_answers(
         finally:
             requests.unpersist()
 
-    writer = scenarios.dropDuplicates(["scenario_id"]).writeStream.foreachBatch(answer)
-    return LiveTable(table, [start(writer, f"{path}/stream", every)])
+    unseen = thin_out_copies(scenarios, "scenario_id").dropDuplicates(["scenario_id"])
+    return LiveTable(table, [start(unseen.writeStream.foreachBatch(answer), f"{path}/stream", every)])

@@ -31,18 +31,27 @@ def test_csv_parts_form_one_sorted_table_and_replace_earlier_ones(spark, tmp_pat
 
 
 @pytest.mark.usefixtures("spread_out")
-def test_line_numbers_follow_file_order_across_splits(spark, tmp_path):
-    for name, numbers in {"b.csv": range(2001, 2101), "a.csv": range(1, 2001)}.items():
-        (tmp_path / name).write_text("number\n" + "".join(f"{number}\n" for number in numbers))
+@pytest.mark.parametrize(("note", "is_split"), [('"one, ""line"""', True), ('"two\nlines"', False)])
+def test_line_numbers_follow_file_order_and_files_are_split_where_safe(spark, tmp_path, note, is_split):
+    for name, numbers in {"b.csv": range(501, 551), "a.csv": range(1, 501)}.items():
+        (tmp_path / name).write_text("number,note\n" + "".join(f"{number},{note}\n" for number in numbers))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
     try:
-        scan = read_csv(spark, str(tmp_path), splittable=True)
-        assert scan.rdd.getNumPartitions() > 5
-        assert_same_rows(with_line_numbers(scan), [(str(number), number) for number in range(1, 2101)])
+        scan = read_csv(spark, str(tmp_path)).select("number")
+        assert (scan.rdd.getNumPartitions() > 5) == is_split
+        assert_same_rows(with_line_numbers(scan), [(str(number), number) for number in range(1, 551)])
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+@pytest.mark.parametrize("header", ["Year,State", '"Year","State"'])
+def test_a_spreadsheet_export_with_a_byte_order_mark_is_read(spark, tmp_path, header):
+    (tmp_path / "export.csv").write_bytes(f"{header}\r\n2020,A\r\n\r\n2021\r\n".encode("utf-8-sig"))
+    table = read_path(spark, str(tmp_path / "export.csv"))
+    assert table.columns == ["Year", "State"]
+    assert_same_rows(table, [("2020", "A"), ("2021", None)])
+
+
 @pytest.mark.parametrize("write", [write_csv, write_parquet])
 def test_an_output_never_replaces_other_files(spark, tmp_path, write):
     (tmp_path / "notes.txt").write_text("keep me")
@@ -51,6 +60,10 @@ def test_an_output_never_replaces_other_files(spark, tmp_path, write):
             write(spark.range(1), str(path))
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
+    spark.range(1).write.parquet(str(tmp_path / "table"))
+    with pytest.raises(FileExistsError, match="part-0"):
+        write(spark.range(1), str(tmp_path / "table"))
+
 
 def test_a_note_is_never_replaced(spark, tmp_path):
     folder = Folder(spark, str(tmp_path / "notes"))

@@ -13,9 +13,10 @@ from furrow.operators import deliveries, seasons
 from furrow.operators.rows import MissingColumnsError
 from furrow.plans.dataset import Dataset
 from furrow.settings import YearRange
+from furrow.sources.folders import PART_PREFIX, Folder
 from furrow.sources.stored_table import StoredTable
 from furrow.sources.tables import table_path
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, sql_result
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, sql_result, write_table
 
 
 @pytest.fixture
@@ -89,7 +90,7 @@ def test_a_full_refresh_resumes_after_a_stop_and_starts_over_when_told(spark, da
     finished = files_of("ingest_weather")
     # A made-up remnant of the stage that was being written.
     (tmp_path / "build_panel").mkdir()
-    (tmp_path / "build_panel" / "part-00000.parquet").write_text("half a file")
+    (tmp_path / "build_panel" / f"{PART_PREFIX}-00000.parquet").write_text("half a file")
 
     assert_matches_sql(refresh(), "refresh_all", data.data_dir)
     assert files_of("ingest_weather") == finished
@@ -101,6 +102,18 @@ def test_a_full_refresh_resumes_after_a_stop_and_starts_over_when_told(spark, da
     assert not files_of("ingest_weather") & finished
 
 
+def test_a_run_starts_over_when_an_input_has_changed(spark, tmp_path):
+    def rows_after_a_run():
+        path = table_path(str(tmp_path), "locations")
+        run = full_refresh.Run(spark, str(tmp_path / "out"), {path: Folder(spark, path).fingerprint()}, fresh=False)
+        run.finish(copy=lambda: spark.read.parquet(path))
+        return run["copy"].count()
+
+    for part in (1, 2):
+        write_table(spark, tmp_path, "locations", [(f"S{part}", 0.0, 0.0)], part)
+        assert rows_after_a_run() == part
+
+
 def test_a_full_refresh_checks_all_inputs_before_writing(spark, data, tmp_path):
     inputs = [table_path(data.data_dir, name) for name in ("yield_raw", "locations", "weather_payloads", "scenarios")]
     with pytest.raises(MissingColumnsError, match="The saved forest"):
