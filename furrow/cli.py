@@ -66,6 +66,7 @@ _OPTIONS = {
     "model_path": {"help": "model folder, or a forest's node table"},
     "months": {"help": "months of the growing season", "type": int, "nargs": "+"},
     "name": {"help": "one of: %(choices)s", "choices": sorted(plans.named_queries()), "metavar": "NAME"},
+    "only_failed": {"help": "skip the states whose last landed response is usable", "action": "store_true"},
     "output": {"help": "folder to write to"},
     "panel_path": {"help": "saved panel"},
     "payloads_path": {"help": "Parquet table of landed responses"},

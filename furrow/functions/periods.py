@@ -24,6 +24,11 @@ def rate_to_total(daily_rate: Column, year: Column, month: Column) -> Column:
     return daily_rate * days_in_month(year, month)
 
 
+def each_month() -> Column:
+    """Repeat a row for every month from 1 to 12."""
+    return F.explode(F.sequence(F.lit(1), F.lit(12)))
+
+
 def period_key(year: Column, month: Column) -> Column:
     """Label a month as ``YYYYMM``."""
     return F.format_string("%d%02d", year, month)

@@ -13,6 +13,7 @@ from furrow.session import checkpoint
 from furrow.settings import GROWING_MONTHS, WEATHER_YEARS, YearRange
 from furrow.sources import weather_service
 from furrow.sources.csv_files import write_csv
+from furrow.sources.folders import Folder
 from furrow.sources.stored_table import StoredTable
 from furrow.sources.tables import read_path
 from furrow.sources.weather_service import FetchSettings
@@ -28,9 +29,12 @@ def fetch_weather(
     variables: Sequence[str] = FetchSettings.variables,
     requests_per_second: float = FetchSettings.requests_per_second,
     replay_path: str | None = None,
+    only_failed: bool = False,
 ) -> Report:
     """Request each wanted location's monthly weather, and add the responses to a Parquet table."""
     wanted = locations.wanted_locations(read_path(spark, locations_path), _yield_states(spark, yields_path))
+    if only_failed and Folder(spark, output).names():
+        wanted = wanted.join(responses.failed_states(wanted, spark.read.parquet(output)), "state", "left_semi")
     transport = weather_service.http_transport
     if replay_path:
         wanted = weather_service.with_recordings(wanted, spark.read.parquet(replay_path))

@@ -1,10 +1,13 @@
 """Run the streaming jobs on the tables of a data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from furrow.jobs import Report
 from furrow.models.saved_forest import load_forest
 from furrow.operators import panel, seasons, weather, yields
+from furrow.settings import GROWING_MONTHS
 from furrow.sources.tables import read_table, table_path
 from furrow.streaming import jobs
 from furrow.streaming.feeds import LiveTable, read_feed
@@ -19,8 +22,9 @@ def start_stream(
     path: str,
     every: str | None = None,
     files_per_batch: int | None = None,
+    months: Sequence[int] = GROWING_MONTHS,
 ) -> LiveTable:
-    """Start one of ``STREAMS``, or resume it if ``path`` has been used for it before."""
+    """Start one of ``STREAMS``, or resume it if ``path`` has been used for it before, with the same season."""
 
     def feed(table: str) -> DataFrame:
         return read_feed(spark, table_path(data_dir, table), table, files_per_batch)
@@ -29,18 +33,18 @@ def start_stream(
         case "yields":
             return jobs.maintain_yields(feed("yield_raw"), path, every=every)
         case "seasons":
-            return jobs.maintain_seasons(feed("weather_monthly"), path, every=every)
+            return jobs.maintain_seasons(feed("weather_monthly"), path, months=months, every=every)
         case "panel":
-            return jobs.maintain_panel(feed("yield_raw"), feed("weather_monthly"), path, every=every)
+            return jobs.maintain_panel(feed("yield_raw"), feed("weather_monthly"), path, months=months, every=every)
         case "downloaded-seasons":
-            return jobs.maintain_downloaded_seasons(feed("weather_payloads"), path, every=every)
+            return jobs.maintain_downloaded_seasons(feed("weather_payloads"), path, months=months, every=every)
         case "fetch-health":
             return jobs.maintain_fetch_health(feed("weather_payloads"), path, every=every)
         case "answers":
             forest = load_forest(read_table(spark, data_dir, "forest_nodes"))
             fixed_panel = panel.join_panel(
                 yields.clean_yields(read_table(spark, data_dir, "yield_raw")),
-                seasons.season_totals(weather.complete_rows(read_table(spark, data_dir, "weather_monthly"))),
+                seasons.season_totals(weather.complete_rows(read_table(spark, data_dir, "weather_monthly")), months),
             )
             return jobs.maintain_answers(feed("scenarios"), forest, fixed_panel, path, every=every)
     raise ValueError(f"There is no stream {stream!r}; choose from {STREAMS}.")
@@ -53,8 +57,9 @@ def follow_stream(
     output: str,
     every: str | None = None,
     files_per_batch: int | None = None,
+    months: Sequence[int] = GROWING_MONTHS,
 ) -> Report:
     """Keep a stored table current from the files that arrive in a data folder."""
-    live = start_stream(spark, stream, data_dir, output, every, files_per_batch)
+    live = start_stream(spark, stream, data_dir, output, every, files_per_batch, months)
     live.wait()
     return {stream: live.table.read().groupBy().count() if live.table.exists() else "No rows have arrived yet."}

@@ -19,7 +19,7 @@ from furrow.sources.tables import small_table
 REGRESSORS = {"random_forest": random_forest, "boosted_trees": boosted_trees, "linear": linear_model}
 DEPTHS = (3, 6, 9, 12)
 
-# The last training years are held back to choose settings and to measure errors, as the test years are later.
+# How many of the last training years are held back to choose settings on.
 VALIDATION_YEARS = 4
 
 
@@ -69,7 +69,7 @@ def tune_depth(
         "max_depth int, fit_rows long, validation_rows long, validation_mae double, chosen boolean, test_mae double"
     )
     train_rows, test_rows = stored_split(panel, train, test)
-    fit_rows, validation_rows = _hold_back_last_years(train_rows, train)
+    fit_rows, validation_rows = _split_after(train_rows, train.last - VALIDATION_YEARS)
     fitting, training = run_side_by_side(spark, TrainingSet.of, [fit_rows, train_rows])
     if not 0 < fitting.target.rows < training.target.rows or test_rows.isEmpty():
         return small_table(spark, [], schema)
@@ -143,12 +143,13 @@ def prediction_intervals(
 ) -> DataFrame:
     """Predict the test years with a range that should hold the actual yield in a share ``coverage`` of the rows.
 
-    The range spans the middle residuals of a second forest on the validation years, which it was not fitted on. So it
-    includes the error of looking ahead. If the training years cannot be split, the training residuals stand in.
+    The range spans the middle residuals of a second forest on the last training years, which it was not fitted on. It
+    has to look as far ahead as the real one, so the range allows for as much drift. If the training years cannot be
+    split that way, the training residuals stand in.
     """
     spark = panel.sparkSession
     train_rows, test_rows = stored_split(panel, train, test)
-    fit_rows, validation_rows = _hold_back_last_years(train_rows, train)
+    fit_rows, validation_rows = _split_after(train_rows, train.last - (test.last - train.last))
 
     def fit(rows: DataFrame) -> TrainedModel | None:
         training = TrainingSet.of(rows)
@@ -167,6 +168,5 @@ def prediction_intervals(
     )
 
 
-def _hold_back_last_years(train_rows: DataFrame, train: YearRange) -> tuple[DataFrame, DataFrame]:
-    is_held_back = F.col("year") > train.last - VALIDATION_YEARS
-    return train_rows.filter(~is_held_back), train_rows.filter(is_held_back)
+def _split_after(rows: DataFrame, year: int) -> tuple[DataFrame, DataFrame]:
+    return rows.filter(F.col("year") <= year), rows.filter(F.col("year") > year)

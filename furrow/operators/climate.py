@@ -1,6 +1,6 @@
 """Normal weather, and the regions that depart from it together."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.columns import KEY
@@ -12,8 +12,13 @@ from furrow.settings import TRAIN_YEARS, YearRange
 
 def normals(series: DataFrame, baseline: YearRange = TRAIN_YEARS) -> DataFrame:
     """Each state's usual temperature and rain in every calendar month, and how much they vary over the years."""
+    # Marking the middle rows keeps the aggregation compiled; ``median`` would build an object for every group.
+    by_rain = Window.partitionBy("state", "month").orderBy("monthly_rain_mm")
+    years = F.count("*").over(by_rain.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    is_middle = F.abs(F.row_number().over(by_rain) - (years + 1) / 2) < 1
     return (
         series.filter(baseline.holds())
+        .withColumn("middle_rain_mm", F.when(is_middle, F.col("monthly_rain_mm")))
         .groupBy("state", "month")
         .agg(
             F.count("*").alias("year_count"),
@@ -21,7 +26,7 @@ def normals(series: DataFrame, baseline: YearRange = TRAIN_YEARS) -> DataFrame:
             F.stddev_samp("t2m").alias("std_temp"),
             F.avg("monthly_rain_mm").alias("mean_rain_mm"),
             F.stddev_samp("monthly_rain_mm").alias("std_rain_mm"),
-            F.median("monthly_rain_mm").alias("median_rain_mm"),
+            F.avg("middle_rain_mm").alias("median_rain_mm"),
         )
     )
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.columns import KEY, RAIN, TEMP, YIELD
+from furrow.functions.periods import each_month
 from furrow.functions.statistics import correlation
 from furrow.operators.seasons import months_as_columns, rain_columns, temp_columns
 from furrow.operators.trends import with_trend
@@ -49,7 +50,7 @@ def season_windows(yields: DataFrame, measured: DataFrame, years: YearRange = TR
         return F.array(*sums)
 
     def with_windows(table: DataFrame) -> DataFrame:
-        starts = table.withColumn("first_month", F.explode(F.sequence(F.lit(1), F.lit(12))))
+        starts = table.withColumn("first_month", each_month())
         return starts.withColumn("last_month", F.explode(F.sequence("first_month", F.lit(12))))
 
     def window_sum(name: str) -> Column:

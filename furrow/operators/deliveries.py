@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from furrow.columns import KEY, YIELD
 from furrow.functions.csv_text import data_records, header_line, split_fields, unquote
-from furrow.operators.ordering import split_into_blocks, with_sequence
+from furrow.operators.ordering import MAX_GROUP_ROWS, split_long_groups, with_sequence
 from furrow.operators.rows import keep_first, keep_last, require_columns, with_columns_once
 from furrow.operators.yields import valid_yields
-from furrow.session import checkpoint
 
 # The header names that a delivery must have, spelled exactly so, by the column that each becomes.
 REQUIRED_HEADERS = {"year": "Year", "state": "State", "value": "Value"}
@@ -66,14 +65,14 @@ def delivered_yields(files: DataFrame) -> DataFrame:
     return keep_first(records, [*KEY, *_ARRIVAL], ["record_no"]).drop("record_no")
 
 
-def revision_history(deliveries: DataFrame) -> DataFrame:
+def revision_history(deliveries: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """One row per version of a yield, with the span in which it was current. An unchanged yield is no new version.
 
-    Any number of files may revise the same state and year, so its deliveries are never gathered in one task.
+    Any number of files may revise the same state and year. Beyond ``max_group_rows`` they are spread over tasks.
     """
-    blocks = split_into_blocks(deliveries, [*KEY, *_ARRIVAL])
-    ordered = with_sequence(blocks, KEY, _ARRIVAL, F.col(YIELD), "delivery")
-    starts = checkpoint(ordered.filter(~F.col(YIELD).eqNullSafe(F.col("delivery.previous"))))
+    deliveries = split_long_groups(deliveries, KEY, _ARRIVAL, max_group_rows)
+    ordered = with_sequence(deliveries, KEY, _ARRIVAL, F.col(YIELD), "delivery")
+    starts = ordered.filter(~F.col(YIELD).eqNullSafe(F.col("delivery.previous")))
     versions = with_sequence(starts, KEY, _ARRIVAL, F.struct("received_at", "delivery.position"), "version")
     next_start = F.coalesce("version.next.position", F.col("delivery.length") + 1)
     return versions.select(

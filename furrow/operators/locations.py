@@ -17,7 +17,7 @@ _LONG_NAME = 40
 def location_table(locations: DataFrame) -> DataFrame:
     """A caller's locations with numeric coordinates. Names are left as stored."""
     locations = require_columns(locations, LOCATION_COLUMNS, "The location table")
-    return locations.select("state", *(F.col(name).try_cast("double").alias(name) for name in ("lat", "lon")))
+    return locations.select("state", *(F.col(name).cast("double").alias(name) for name in ("lat", "lon")))
 
 
 def wanted_locations(locations: DataFrame, yields: DataFrame | None) -> DataFrame:

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from furrow.session import checkpoint
 
 BLOCK = "_block"
+MAX_GROUP_ROWS = 10_000
+
+_WHOLE_FRAME = Window.unboundedPreceding, Window.unboundedFollowing
 
 # monotonically_increasing_id counts a partition's rows in its lower 33 bits.
 _IDS_PER_PARTITION = 2**33
@@ -69,12 +72,42 @@ def _block_offsets(blocks: DataFrame, count: Column) -> tuple[Column, int]:
     return F.get(F.from_json(F.lit(json.dumps(offsets)), "array<bigint>"), F.col(BLOCK)), offsets[-1]
 
 
-def with_sequence(blocks: DataFrame, by: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
-    """Add a struct that places each row in its group, for rows from ``split_into_blocks`` on ``by`` and ``order``.
+def split_long_groups(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], max_group_rows: int = MAX_GROUP_ROWS
+) -> DataFrame:
+    """Prepare rows for ``with_sequence``: split them into blocks, unless all groups are short enough for a window."""
+    rows = checkpoint(rows)
+    all_are_short = rows.groupBy(*by).count().filter(F.col("count") > max_group_rows).isEmpty()
+    return rows if all_are_short else split_into_blocks(rows, [*by, *order])
+
+
+def with_sequence(rows: DataFrame, by: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
+    """Add a struct that places each row in its group, for all or some of the rows from ``split_long_groups``.
 
     Its fields are ``position`` from 1, the group's ``length``, and the ``previous`` and ``next`` row's ``value``,
     which must never be null itself.
     """
+    is_split = BLOCK in rows.columns
+    within = Window.partitionBy([*by, BLOCK] if is_split else list(by)).orderBy(*order)
+    place = {
+        "position": F.row_number().over(within).cast("long"),
+        "length": F.count("*").over(within.rowsBetween(*_WHOLE_FRAME)),
+        "previous": F.lag(value).over(within),
+        "next": F.lead(value).over(within),
+    }
+    if is_split:
+        rows = rows.join(_surroundings(rows, by, order, value), [*by, BLOCK])
+        place = {
+            "position": F.col("_outside.rows_before") + place["position"],
+            "length": F.col("_outside.length"),
+            "previous": F.coalesce(place["previous"], "_outside.previous"),
+            "next": F.coalesce(place["next"], "_outside.next"),
+        }
+    return rows.withColumn(name, F.struct(*(field.alias(label) for label, field in place.items()))).drop("_outside")
+
+
+def _surroundings(blocks: DataFrame, by: Sequence[str], order: Sequence[str], value: Column) -> DataFrame:
+    """For each group's rows in each block, the struct ``_outside`` with what they need to know of the other blocks."""
     rank = F.struct(*order)
     edges = blocks.groupBy(*by, BLOCK).agg(
         F.count("*").alias("size"), F.min_by(value, rank).alias("head"), F.max_by(value, rank).alias("tail")
@@ -82,19 +115,12 @@ def with_sequence(blocks: DataFrame, by: Sequence[str], order: Sequence[str], va
     across = Window.partitionBy(*by).orderBy(BLOCK)
     outside = F.struct(
         (F.sum("size").over(across) - F.col("size")).alias("rows_before"),
-        F.sum("size").over(across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("length"),
+        F.sum("size").over(across.rowsBetween(*_WHOLE_FRAME)).alias("length"),
         F.lag("tail").over(across).alias("previous"),
         F.lead("head").over(across).alias("next"),
     )
-    within = Window.partitionBy(*by, BLOCK).orderBy(*order)
-    place = F.struct(
-        (F.col("_outside.rows_before") + F.row_number().over(within)).alias("position"),
-        F.col("_outside.length").alias("length"),
-        F.coalesce(F.lag(value).over(within), "_outside.previous").alias("previous"),
-        F.coalesce(F.lead(value).over(within), "_outside.next").alias("next"),
-    )
-    joined = blocks.join(edges.select(*by, BLOCK, outside.alias("_outside")), [*by, BLOCK])
-    return joined.withColumn(name, place).drop("_outside")
+    # There may be nearly as many groups as rows, so neither side of the join is to be broadcast.
+    return edges.select(*by, BLOCK, outside.alias("_outside")).hint("merge")
 
 
 def exact_quantiles(rows: DataFrame, by: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:

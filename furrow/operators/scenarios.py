@@ -105,8 +105,8 @@ def closest_seasons(
 ) -> DataFrame:
     """Fill each request, and find its state's complete season with the most similar weather; the latest among equals.
 
-    A state's seasons join its requests as one array, together with its defaults. So a request stays one row, and is
-    shuffled once.
+    A state's seasons join its requests as one array, together with its defaults. So there is a single join, after
+    which a request is still one row.
     """
     panel = yields.join(plain_and_complete_seasons(weather), KEY)
     past_season = F.when(F.col("complete")[TEMP].isNotNull(), F.struct("year", YIELD, "complete.*"))

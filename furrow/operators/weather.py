@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.columns import KEY, MONTH_KEY, WEATHER_COLUMNS, WEATHER_MEASURES
-from furrow.functions.periods import days_in_month, period_key, rate_to_total
+from furrow.functions.periods import days_in_month, each_month, period_key, rate_to_total
 from furrow.functions.text import normalize_key, to_int, to_number
 from furrow.operators.rows import require_columns, with_columns_once
 from furrow.settings import ALL_MONTHS, FILL_VALUE, TRAIN_YEARS, WEATHER_YEARS, YearRange
@@ -27,9 +27,14 @@ def is_measured() -> Column:
     return (F.col("t2m") != FILL_VALUE) & (F.col("prectotcorr") != FILL_VALUE)
 
 
+def month_mask(month: Column) -> Column:
+    """Aggregate calendar months into one number, in which bit m is set if month m occurs."""
+    return F.coalesce(F.bit_or(F.call_function("shiftleft", F.lit(1), month)), F.lit(0))
+
+
 def distinct_months(month: Column) -> Column:
-    """Count the distinct calendar months of a group, as bits of one number, without the shuffle of a distinct count."""
-    return F.bit_count(F.coalesce(F.bit_or(F.call_function("shiftleft", F.lit(1), month)), F.lit(0)))
+    """Count the distinct calendar months of a group, without the extra shuffle of a distinct count."""
+    return F.bit_count(month_mask(month))
 
 
 def means_by_month(value: Column, months: Sequence[int], month: Column | None = None) -> list[Column]:
@@ -101,25 +106,33 @@ def quality_audit(archive: DataFrame) -> DataFrame:
 
 def missing_stretches(measured: DataFrame, years: YearRange = WEATHER_YEARS) -> DataFrame:
     """Each state's longest runs of consecutive months, within ``years``, that have no measured row."""
-    before_first, after_last = years.first * 12 - 1, (years.last + 1) * 12
-    serial = F.when(years.holds(), F.col("year") * 12 + F.col("month") - 1)
-    states = measured.groupBy("state").agg(F.sort_array(F.collect_set(serial)).alias("present"))
-    neighbors = F.arrays_zip(
-        F.array_prepend("present", before_first).alias("earlier"), F.array_append("present", after_last).alias("later")
+    masks = measured.groupBy(KEY).agg(month_mask(F.col("month")).alias("mask"))
+    missing = (
+        masks.repartition("state")
+        .groupBy("state")
+        .agg(F.map_from_entries(F.collect_list(F.when(years.holds(), F.struct("year", "mask")))).alias("masks"))
+        .withColumn("year", years.each())
+        .withColumn("mask", F.coalesce(F.try_element_at("masks", "year"), F.lit(0)))
+        .filter(F.bit_count("mask") < 12)
+        .select(*KEY, "mask", each_month().alias("month"))
+        .filter(F.bit_get("mask", "month") == 0)
+        .select("state", (F.col("year") * 12 + F.col("month") - 1).alias("serial"))
     )
 
-    def label(month: Column) -> Column:
-        return period_key(F.floor(month / 12), month % 12 + 1)
+    def label(serial: Column) -> Column:
+        return period_key(F.floor(serial / 12), serial % 12 + 1)
 
+    # Along a run, the count of all months and the count of missing months rise in step.
+    run = F.col("serial") - F.row_number().over(Window.partitionBy("state").orderBy("serial"))
     return (
-        states.select("state", F.inline(neighbors))
-        .filter(F.col("later") - F.col("earlier") > 1)
-        .select(
-            "state",
-            label(F.col("earlier") + 1).alias("first_period"),
-            label(F.col("later") - 1).alias("last_period"),
-            (F.col("later") - F.col("earlier") - 1).alias("gap_months"),
+        missing.withColumn("run", run)
+        .groupBy("state", "run")
+        .agg(
+            label(F.min("serial")).alias("first_period"),
+            label(F.max("serial")).alias("last_period"),
+            F.count("*").cast("int").alias("gap_months"),
         )
+        .drop("run")
     )
 
 
@@ -143,9 +156,9 @@ def fill_gaps(measured: DataFrame, years: YearRange = WEATHER_YEARS, baseline: Y
         )
     )
     spine = (
-        states.withColumn("year", F.explode(F.sequence(F.lit(years.first), F.lit(years.last))))
+        states.withColumn("year", years.each())
         .withColumn("observed", F.try_element_at("by_year", "year"))
-        .withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
+        .withColumn("month", each_month())
     )
 
     def value(origin: str, name: str) -> Column:

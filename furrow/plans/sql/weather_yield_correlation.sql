@@ -1,7 +1,7 @@
 -- uses: screened_panel
 WITH detrended AS (
     SELECT *, CASE WHEN count(*) OVER own >= 5
-                   THEN corn_yield_bu_acre - regr_slope(corn_yield_bu_acre, year) OVER own * (year - 2000) END AS rest
+                   THEN corn_yield_bu_acre - regr_slope(corn_yield_bu_acre, year) OVER own * (year - 2000.0) END AS rest
     FROM screened_panel
     WINDOW own AS (PARTITION BY state)
 )

@@ -34,6 +34,10 @@ class YearRange:
         """True for the rows whose year lies in the range."""
         return F.col(column).between(self.first, self.last)
 
+    def each(self) -> Column:
+        """Repeat a row for every year of the range."""
+        return F.explode(F.sequence(F.lit(self.first), F.lit(self.last)))
+
     def overlaps(self, other: "YearRange") -> bool:
         """Whether the two ranges have a year in common."""
         return self.first <= other.last and other.first <= self.last

@@ -96,7 +96,9 @@ def test_the_rate_sum_panel_is_saved_with_its_seasons_and_profiled(spark, furrow
 
 def test_a_replayed_download_is_ingested_and_merged(spark, furrow, paths, awkward_dir, tmp_path):
     sources = {"locations": paths["locations"], "yields": paths["yield_raw"]}
-    furrow("fetch-weather", **sources, replay=paths["weather_payloads"], output=tmp_path / "landed")
+    replay = {"replay": paths["weather_payloads"], "output": tmp_path / "landed"}
+    assert "|9|2|" in furrow("fetch-weather", "--only-failed", **sources, **replay)
+    assert "|14|4|" in furrow("fetch-weather", "--only-failed", **sources, **replay)
     report = furrow("ingest-weather", **sources, payloads=tmp_path / "landed", output=tmp_path / "ingested")
     assert "|GORSE|missing_variable|" in report and "|STRASSE|" in report
     monthly = str(tmp_path / "ingested" / "monthly.csv")

@@ -76,7 +76,8 @@ def test_a_folder_reads_like_the_table(spark, tmp_path):
 
 
 @pytest.mark.usefixtures("spread_out")
-def test_the_history_of_a_hot_key_crosses_partitions(spark):
+@pytest.mark.parametrize("max_group_rows", [100, 1000], ids=["across tasks", "in one window"])
+def test_the_history_of_a_much_revised_yield(spark, max_group_rows):
     noise = random.Random(5)
     values = [float(noise.randrange(3)) for _ in range(60)] + [7.0] * 150 + [1.0, 1.0, 2.0]
     rows = [("HOT", 2020, START + timedelta(days=n // 3), n, value) for n, value in enumerate(values)]
@@ -88,4 +89,4 @@ def test_the_history_of_a_hot_key_crosses_partitions(spark):
     ]
     schema = "state string, year int, received_at timestamp_ntz, file_id long, corn_yield_bu_acre double"
     table = small_table(spark, noise.sample(rows, len(rows)), schema)
-    assert_same_rows(deliveries.revision_history(table), expected)
+    assert_same_rows(deliveries.revision_history(table, max_group_rows), expected)
