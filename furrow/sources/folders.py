@@ -25,13 +25,15 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def size(self) -> int:
+        """The bytes in the folder and all folders below it."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def fingerprint(self) -> list[int]:
-        """The number of files, their bytes and the time of the last change, by which to notice new contents."""
+        """The size and the time of the last change, by which to notice new contents."""
         if not self._files.exists(self._path):
             return []
-        contents = self._files.getContentSummary(self._path)
-        changed_at = self._files.getFileStatus(self._path).getModificationTime()
-        return [contents.getFileCount(), contents.getLength(), changed_at]
+        return [self.size(), self._files.getFileStatus(self._path).getModificationTime()]
 
     def read_note(self, name: str) -> Any:
         """Read a JSON note."""

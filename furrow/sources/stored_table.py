@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
 from functools import reduce
 from typing import Any
 
@@ -9,99 +10,125 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from furrow.operators.rows import keep_last
+from furrow.operators.rows import keep_first
 from furrow.sources.folders import Folder
 
+# Changes are folded into the snapshot once they have grown to this share of its size.
+_REWRITE_SHARE = 0.25
+
+
+@dataclass
+class _Version:
+    """A state of the table. ``base`` is the snapshot and what was appended; later ``upserts`` win over earlier ones."""
+
+    schema: dict[str, Any]
+    base: list[str]
+    upserts: list[str]
+    progress: dict[str, Any]
+
+    def folders(self) -> list[str]:
+        return [*self.base, *self.upserts]
+
 
 class StoredTable:
     """A snapshot and the changes made since, each in a Parquet folder of its own.
 
-    A folder counts only once a numbered note names it. So a job that stops while writing leaves the previous table
-    readable, and can be run again. A change costs as much as its own rows: it is merged when the table is read, and
-    after ``compact_after`` changes into a new snapshot. There must be one writer at a time.
+    The newest of the numbered notes in ``commits`` names the folders that count, and is written after them. So a job
+    that stops while writing leaves the previous table readable, and can be run again. A change costs as much as its
+    own rows, since it is merged when the table is read. More than ``max_changes`` folders of changes are merged into
+    one. There must be one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 16) -> None:
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 16) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
-        self.compact_after = compact_after
-        self._log = Folder(spark, f"{path}/commits")
+        self.max_changes = max_changes
+        self._commits = Folder(spark, f"{path}/commits")
 
     def exists(self) -> bool:
         """Whether anything has been stored."""
-        return bool(self._log.names())
+        return bool(self._commits.names())
 
     def progress(self) -> dict[str, Any]:
         """What the last write recorded about how far its job had got."""
-        names = self._log.names()
-        return self._log.read_note(names[-1])["progress"] if names else {}
+        return self._current().progress if self.exists() else {}
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not affect the returned table."""
-        commits = self._live_commits()
-        if not commits:
-            raise FileNotFoundError(f"No table is stored at {self.path}.")
-        reader = self.spark.read.schema(StructType.fromJson(commits[0]["schema"]))
-        base = reader.parquet(*(self._folder(commit) for commit in commits if commit["kind"] != "upsert"))
-        upserts = [reader.parquet(self._folder(commit)) for commit in commits if commit["kind"] == "upsert"]
-        if not upserts:
-            return base
-        newest = upserts[0]
-        if len(upserts) > 1:
-            numbered = (rows.withColumn("_commit", F.lit(number)) for number, rows in enumerate(upserts))
-            newest = keep_last(reduce(DataFrame.union, numbered), self.keys, ["_commit"]).drop("_commit")
-        return base.join(newest, self.keys, "left_anti").unionByName(newest).select(base.columns)
+        return self._read(self._current())
 
     def replace(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._commit("snapshot", rows, progress)
+        self._commit(_Version(rows.schema.jsonValue(), [self._write(rows)], [], dict(progress or {})))
 
     def append(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> None:
         """Add rows whose keys are known to be new, which spares readers the merge."""
-        self._change("append", rows, progress)
+        self._change(rows, progress, keys_are_new=True)
 
     def upsert(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> None:
         """Insert rows, or replace those with the same key. ``rows`` must hold each key once."""
-        self._change("upsert", rows, progress)
+        self._change(rows, progress, keys_are_new=False)
 
     def compact(self) -> str:
         """Merge all changes into one snapshot, and return its folder, which any Parquet reader can use."""
-        if len(self._live_commits()) != 1:
-            self.replace(self.read(), self.progress())
-        return self._folder(self._live_commits()[0])
+        version = self._current()
+        if len(version.folders()) > 1:
+            self.replace(self._read(version), version.progress)
+        return self._data_path(self._current().base[0])
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned folders. Nothing is deleted here, since a reader may still be using them."""
-        live = {commit["folder"] for commit in self._live_commits()}
-        names = Folder(self.spark, f"{self.path}/data").names()
-        return [f"{self.path}/data/{name}" for name in names if name not in live]
-
-    def _change(self, kind: str, rows: DataFrame, progress: Mapping[str, Any] | None) -> None:
-        earlier = len(self._live_commits())
-        self._commit(kind if earlier else "snapshot", rows, progress)
-        if earlier >= self.compact_after:
+        live = self._current().folders()
+        return [self._data_path(name) for name in Folder(self.spark, f"{self.path}/data").names() if name not in live]
+
+    def _change(self, rows: DataFrame, progress: Mapping[str, Any] | None, keys_are_new: bool) -> None:
+        if not self.exists():
+            self.replace(rows, progress)
+            return
+        version = self._current()
+        (version.base if keys_are_new else version.upserts).append(self._write(rows))
+        version.progress = dict(progress or {})
+        self._commit(version)
+        if len(version.folders()) - 1 > self.max_changes:
+            self._merge_changes(version)
+
+    def _merge_changes(self, version: _Version) -> None:
+        snapshot_size, *change_sizes = (Folder(self.spark, self._data_path(name)).size() for name in version.folders())
+        if sum(change_sizes) >= _REWRITE_SHARE * snapshot_size:
             self.compact()
+            return
+        snapshot, oldest, *newer = version.folders()
+        merged = self._read(_Version(version.schema, [oldest], newer, {}))
+        self._commit(_Version(version.schema, [snapshot], [self._write(merged)], version.progress))
+
+    def _read(self, version: _Version) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(version.schema))
+        base = reader.parquet(*map(self._data_path, version.base))
+        upserts = [reader.parquet(self._data_path(name)) for name in version.upserts]
+        if not upserts:
+            return base
+        newest = upserts[0]
+        if len(upserts) > 1:
+            numbered = (rows.withColumn("_age", F.lit(-number)) for number, rows in enumerate(upserts))
+            newest = keep_first(reduce(DataFrame.union, numbered), self.keys, ["_age"]).drop("_age")
+        return base.join(newest, self.keys, "left_anti").unionByName(newest).select(base.columns)
+
+    def _write(self, rows: DataFrame) -> str:
+        name = f"{len(self._commits.names()):010d}-{uuid.uuid4().hex}"
+        rows.write.parquet(self._data_path(name))
+        return name
+
+    def _commit(self, version: _Version) -> None:
+        """The note takes the number of its newest folder, so it fails if another writer got there first."""
+        number, _, _ = max(version.folders()).partition("-")
+        self._commits.add_note(f"{number}.json", asdict(version))
+
+    def _current(self) -> _Version:
+        names = self._commits.names()
+        if not names:
+            raise FileNotFoundError(f"No table is stored at {self.path}.")
+        return _Version(**self._commits.read_note(names[-1]))
 
-    def _commit(self, kind: str, rows: DataFrame, progress: Mapping[str, Any] | None) -> None:
-        number = len(self._log.names())
-        commit = {
-            "kind": kind,
-            "folder": f"{number:010d}-{uuid.uuid4().hex}",
-            "schema": rows.schema.jsonValue(),
-            "progress": dict(progress or {}),
-        }
-        rows.write.parquet(self._folder(commit))
-        self._log.add_note(f"{number:010d}.json", commit)
-
-    def _live_commits(self) -> list[dict[str, Any]]:
-        """The newest snapshot and the commits after it, oldest first."""
-        commits = []
-        for name in reversed(self._log.names()):
-            commits.append(self._log.read_note(name))
-            if commits[-1]["kind"] == "snapshot":
-                break
-        return commits[::-1]
-
-    def _folder(self, commit: Mapping[str, Any]) -> str:
-        return f"{self.path}/data/{commit['folder']}"
+    def _data_path(self, name: str) -> str:
+        return f"{self.path}/data/{name}"

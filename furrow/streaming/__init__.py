@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables current.
 
-Rows may come years late and must still count, so no job sets a watermark, and state grows with the number of keys. On
-a cluster, set ``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB provider to keep it off the heap.
+Rows may come years late and must still count, so no job sets a watermark, and state grows with the number of keys.
+It is kept off the heap, in RocksDB, unless the session chooses another state store.
 """

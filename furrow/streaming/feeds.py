@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from furrow.session import default_settings, is_local
 from furrow.sources.stored_table import StoredTable
 
 # The columns that the streaming jobs read. They are declared so that a job can start before its first file arrives.
@@ -22,6 +23,13 @@ FEED_SCHEMAS = {
     ),
 }
 
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_feed(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of one of ``FEED_SCHEMAS``, from a folder that keeps growing or from a single file."""
@@ -56,10 +64,15 @@ class LiveTable:
         return self.table.read()
 
 
-def start(writer: DataStreamWriter, progress_path: str, every: str | None) -> StreamingQuery:
+def start(spark: SparkSession, writer: DataStreamWriter, progress_path: str, every: str | None) -> StreamingQuery:
     """Resume from ``progress_path``. Run a batch ``every`` interval, or without one work off the backlog and end."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", progress_path).trigger(**trigger).start()
+    defaults = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Spark never merges the partitions of a stream's state, and its default of 200 swamps a single machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with default_settings(spark, defaults):
+        return writer.option("checkpointLocation", progress_path).trigger(**trigger).start()
 
 
 def upsert_into(
@@ -73,4 +86,4 @@ def upsert_into(
     A batch carries each group's full value and not an increment, so one that is replayed after a stop does no harm.
     """
     writer = aggregated.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(finish(rows)))
-    return LiveTable(table, [start(writer, f"{table.path}/stream", every)])
+    return LiveTable(table, [start(table.spark, writer, f"{table.path}/stream", every)])

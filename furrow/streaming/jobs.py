@@ -10,6 +10,7 @@ from furrow.models.scoring import answer_requests
 from furrow.operators import panel, responses, seasons, weather, yields
 from furrow.operators.rows import keep_last, thin_out_copies
 from furrow.operators.scenarios import ScenarioDefaults, normalize_requests
+from furrow.session import checkpoint
 from furrow.settings import GROWING_MONTHS, WEATHER_YEARS, YearRange
 from furrow.sources.stored_table import StoredTable
 from furrow.streaming.feeds import LiveTable, start, upsert_into
@@ -56,7 +57,8 @@ def maintain_downloaded_seasons(
     live = upsert_into(StoredTable(payloads.sparkSession, path, KEY), newest, every, to_seasons)
     failures = responses.with_failure_reason(payloads).dropna(subset="reason").drop("body")
     failure_writer = failures.writeStream.format("parquet").option("path", f"{path}/failures")
-    return LiveTable(live.table, [*live.queries, start(failure_writer, f"{path}/failure_stream", every)])
+    failure_query = start(payloads.sparkSession, failure_writer, f"{path}/failure_stream", every)
+    return LiveTable(live.table, [*live.queries, failure_query])
 
 
 def maintain_fetch_health(payloads: DataFrame, path: str, every: str | None = None) -> LiveTable:
@@ -73,16 +75,12 @@ def maintain_answers(
     table = StoredTable(scenarios.sparkSession, path, ["scenario_id"])
 
     def answer(requests: DataFrame, batch_no: int) -> None:
-        requests.persist()
-        try:
-            # Even a batch that was stored before a stop must be read, since reading it records its ids as seen.
-            requests.count()
-            if batch_no > table.progress().get("batch_no", -1):
-                answers = answer_requests(model, normalize_requests(requests), defaults)
-                columns = ["scenario_id", "requested_at", *KEY, "in_range", "prediction"]
-                table.append(answers.select(columns), {"batch_no": batch_no})
-        finally:
-            requests.unpersist()
+        # Even a batch that was stored before a stop must be read, since reading it records its ids as seen.
+        requests = checkpoint(requests)
+        if batch_no > table.progress().get("batch_no", -1):
+            answers = answer_requests(model, normalize_requests(requests), defaults)
+            columns = ["scenario_id", "requested_at", *KEY, "in_range", "prediction"]
+            table.append(answers.select(columns), {"batch_no": batch_no})
 
     unseen = thin_out_copies(scenarios, "scenario_id").dropDuplicates(["scenario_id"])
-    return LiveTable(table, [start(unseen.writeStream.foreachBatch(answer), f"{path}/stream", every)])
+    return LiveTable(table, [start(table.spark, unseen.writeStream.foreachBatch(answer), f"{path}/stream", every)])

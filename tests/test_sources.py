@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from furrow.session import shared_folder
+from furrow.session import default_settings, shared_folder
 from furrow.sources.csv_files import read_csv, with_line_numbers, write_csv
 from furrow.sources.folders import Folder
 from furrow.sources.stored_table import StoredTable
@@ -74,7 +74,7 @@ def test_a_note_is_never_replaced(spark, tmp_path):
 
 
 def test_a_stored_table_merges_its_changes_in_order(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), ["key"], compact_after=4)
+    table = StoredTable(spark, str(tmp_path), ["key"], max_changes=3)
     with pytest.raises(FileNotFoundError):
         table.read()
     table.replace(pairs(spark, a=1, b=1))
@@ -92,6 +92,18 @@ def test_a_stored_table_merges_its_changes_in_order(spark, tmp_path):
     assert_same_rows(at_first, pairs(spark, a=1, b=1))
 
 
+def test_small_changes_are_merged_without_rewriting_the_snapshot(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), ["key"], max_changes=2)
+    table.replace(spark.range(20_000).select(F.col("id").cast("string").alias("key"), F.lit(0).alias("value")))
+    (snapshot,) = (tmp_path / "data").iterdir()
+    table.upsert(pairs(spark, a=1, **{"7": 1}))
+    table.append(pairs(spark, b=2, c=2))
+    table.upsert(pairs(spark, a=3, c=3), {"step": 3})
+    assert len(table.unused_folders()) == 3 and str(snapshot) not in table.unused_folders()
+    assert_same_rows(table.read().filter("value > 0"), [("7", 1), ("a", 3), ("b", 2), ("c", 3)])
+    assert (table.read().count(), table.progress()) == (20_003, {"step": 3})
+
+
 def test_a_stopped_write_leaves_the_stored_table_as_it_was(spark, tmp_path, monkeypatch):
     table = StoredTable(spark, str(tmp_path), ["key"])
     table.replace(pairs(spark, a=1), {"step": 1})
@@ -111,6 +123,14 @@ def test_scratch_data_goes_to_the_folder_that_the_session_names(spark):
     assert Path(spark.conf.get("spark.checkpoint.dir")).as_posix() in shared_folder(spark)
 
 
+def test_defaults_yield_to_the_session_and_are_taken_back(spark):
+    chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.streaming.minBatchesToRetain"
+    before = spark.conf.get(chosen)
+    with default_settings(spark, {chosen: "77", unset: "7"}):
+        assert (spark.conf.get(chosen), spark.conf.get(unset)) == (before, "7")
+    assert spark.conf.get(unset, None) is None
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
