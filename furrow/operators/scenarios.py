@@ -1,4 +1,4 @@
-"""Prepare what-if requests in bulk. One state may draw a large share of them, so their joins are salted."""
+"""Prepare what-if requests in bulk. One state may draw many of them, so no join shuffles by state alone."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -16,6 +16,10 @@ from furrow.settings import PREFERRED_SCENARIO_YEAR
 
 REQUEST_COLUMNS = ["scenario_id", *MODEL_INPUTS]
 
+# Defaults up to this size are sent to the requests, which then need no shuffle.
+MAX_BROADCAST_BYTES = 32 * 2**20
+
+_BYTES_PER_ENTRY = 64
 _ROUNDING_SLACK = 1e-6
 _MEAN_WEATHER = {TEMP: "mean_temp", RAIN: "mean_rain"}
 
@@ -38,24 +42,28 @@ class ScenarioDefaults:
 
     states: DataFrame
     ranges: dict[str, tuple[float, float]]
+    size_in_bytes: int
 
     @classmethod
-    def from_panel(cls, panel: DataFrame, **extras: Column) -> "ScenarioDefaults":
+    def from_panel(cls, panel: DataFrame, **lists: Column) -> "ScenarioDefaults":
         """Summarize a panel in one pass. An empty one has no ranges.
 
-        ``extras`` are further aggregates over a state's rows, which ``fill`` then puts on its requests.
+        ``lists`` aggregate a state's rows into arrays of a few numbers each, which ``fill`` then puts on its requests.
         """
         states = checkpoint(
             panel.groupBy("state").agg(
                 *(F.avg(name).alias(mean) for name, mean in _MEAN_WEATHER.items()),
                 *(F.min(name).alias(f"min_{name}") for name in NUMERIC_INPUTS),
                 *(F.max(name).alias(f"max_{name}") for name in NUMERIC_INPUTS),
-                *(extra.alias(name) for name, extra in extras.items()),
+                *(aggregate.alias(name) for name, aggregate in lists.items()),
             )
         )
-        extremes = states.agg(*(F.array(F.min(f"min_{name}"), F.max(f"max_{name}")) for name in NUMERIC_INPUTS)).first()
+        size, *extremes = states.agg(
+            F.sum(F.octet_length("state") + _BYTES_PER_ENTRY * (1 + sum(map(F.size, lists)))),
+            *(F.array(F.min(f"min_{name}"), F.max(f"max_{name}")) for name in NUMERIC_INPUTS),
+        ).first()
         ranges = {name: (low, high) for name, (low, high) in zip(NUMERIC_INPUTS, extremes) if low is not None}
-        return cls(states.select("state", *_MEAN_WEATHER.values(), *extras), ranges)
+        return cls(states.select("state", *_MEAN_WEATHER.values(), *lists), ranges, size or 0)
 
     def year(self) -> Column:
         """The year of a request that names none."""
@@ -69,7 +77,11 @@ class ScenarioDefaults:
             in_range &= F.col(name).isNull() | F.col(name).between(low - _ROUNDING_SLACK, high + _ROUNDING_SLACK)
         fallbacks = {"year": self.year(), **_MEAN_WEATHER}
         filled = {name: F.coalesce(name, fallback).alias(name) for name, fallback in fallbacks.items()}
-        return salted_join(requests, self.states, ["state"], spread_by="scenario_id").select(
+        if self.size_in_bytes <= MAX_BROADCAST_BYTES:
+            joined = requests.join(F.broadcast(self.states), "state", "left")
+        else:
+            joined = salted_join(requests, self.states, ["state"], spread_by="scenario_id")
+        return joined.select(
             *(filled.get(name, name) for name in requests.columns),
             sum(F.col(name).isNull().cast("int") for name in NUMERIC_INPUTS).alias("defaults_used"),
             F.col("mean_temp").isNotNull().alias("known_state"),

@@ -136,6 +136,23 @@ def missing_stretches(measured: DataFrame, years: YearRange = WEATHER_YEARS) ->
     )
 
 
+def years_to_refetch(wanted: DataFrame, measured: DataFrame, years: YearRange = WEATHER_YEARS) -> DataFrame:
+    """For each wanted state that lacks months, how many, and the shortest range of years that covers them all."""
+    by_year = measured.filter(years.holds()).groupBy(KEY).agg(distinct_months(F.col("month")).alias("months"))
+    return (
+        wanted.select("state", years.each().alias("year"))
+        .join(by_year.hint("merge"), KEY, "left")
+        .withColumn("missing", 12 - F.coalesce("months", F.lit(0)))
+        .filter(F.col("missing") > 0)
+        .groupBy("state")
+        .agg(
+            F.min("year").alias("first_year"),
+            F.max("year").alias("last_year"),
+            F.sum("missing").alias("missing_months"),
+        )
+    )
+
+
 def fill_gaps(measured: DataFrame, years: YearRange = WEATHER_YEARS, baseline: YearRange = TRAIN_YEARS) -> DataFrame:
     """The monthly series over all of ``years``, with the state's normal for the calendar month where one is missing."""
     by_year = measured.groupBy(KEY).agg(

@@ -53,6 +53,15 @@ def reconcile_download(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.reconcile(data.downloaded_months(), data.monthly_series())
 
 
+def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The years to request again for each wanted state, to get the months that neither archive nor download has."""
+    data = Dataset(spark, data_dir)
+    wanted = checkpoint(data.wanted_locations())
+    downloaded = weather.measured_rows(responses.ingest_months(wanted, data.table("weather_payloads")))
+    held = data.measured_weather().select(MONTH_KEY).union(downloaded.select(MONTH_KEY))
+    return weather.years_to_refetch(wanted, held)
+
+
 def upsert_weather_download(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the monthly series, merge the download into it without letting gaps erase data, and return the table."""
     data = Dataset(spark, data_dir)

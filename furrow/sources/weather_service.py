@@ -47,7 +47,7 @@ class FetchSettings:
     variables: tuple[str, ...] = tuple(VARIABLES.values())
     timeout_seconds: float = 40.0
     requests_per_second: float | None = 4.0
-    connections: int = 8
+    connections: int = 4
 
 
 @dataclass(frozen=True)
