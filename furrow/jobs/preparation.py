@@ -36,12 +36,15 @@ def clean_archive(spark: SparkSession, weather_path: str, output: str) -> Report
 
 
 def scan_deliveries(spark: SparkSession, files_path: str, output: str) -> Report:
-    """Read delivered CSV files into ``output/records``, and list those that lack columns in ``output/rejected``."""
+    """Read delivered CSV files into ``output/records``, and list the accepted and the rejected files beside them."""
     files = read_deliveries(spark, files_path)
+    checked = checkpoint(deliveries.check_headers(files))
     records = write_parquet(deliveries.scan_records(files), f"{output}/records")
+    write_parquet(checked.filter("accepted"), f"{output}/accepted")
+    rejected = write_parquet(checked.filter(~F.col("accepted")).drop("accepted"), f"{output}/rejected")
     return {
         "records": records.agg(F.count("*").alias("row_count"), F.count_distinct("file_id").alias("file_count")),
-        "rejected files": write_parquet(deliveries.rejected_files(files), f"{output}/rejected").orderBy("file_name"),
+        "rejected files": rejected.orderBy("file_name"),
     }
 
 
