@@ -1,7 +1,9 @@
 """Headed CSV, the format at the edges of the jobs."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,14 +61,18 @@ def read_delivery_folder(spark: SparkSession, path: str) -> DataFrame:
     """One row per CSV file in a folder, shaped like the table of delivered files.
 
     ``received_at`` is the file's modification time in UTC. ``file_id`` is a hash of its name, so it stays the same
-    when more files arrive. Spark does not list files of zero bytes.
+    when more files arrive. A file of zero bytes has a row with neither content nor time.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.[cC][sS][vV]").load(path)
-    name = F.substring_index("path", "/", -1)
+    scan = spark.read.format("binaryFile").option("pathGlobFilter", "*.[cC][sS][vV]").load(path)
+    # Spark lists empty files but does not scan them, and they too must be reported as rejected.
+    names = pa.array([unquote(file.rpartition("/")[2]) for file in scan.inputFiles()], pa.string())
+    scanned = scan.withColumn("file_name", F.substring_index("path", "/", -1))
+    empty = spark.createDataFrame(pa.table({"file_name": names})).join(scanned, "file_name", "left_anti")
+    files = scanned.unionByName(empty, allowMissingColumns=True)
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     return files.select(
-        F.xxhash64(name).alias("file_id"),
-        name.alias("file_name"),
+        F.xxhash64("file_name").alias("file_id"),
+        "file_name",
         F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), epoch).alias("received_at"),
         F.col("content").cast("string").alias("content"),
     )

@@ -75,6 +75,13 @@ def test_a_folder_reads_like_the_table(spark, tmp_path):
     assert rows_of(from_folder.select("received_at").distinct()) == [(datetime(1970, 1, 2),)]
 
 
+def test_an_empty_file_in_a_folder_is_rejected(spark, tmp_path):
+    (tmp_path / "late 100%.csv").write_text("Year,State,Value")
+    (tmp_path / "cut off.csv").touch()
+    checked = deliveries.check_headers(read_delivery_folder(spark, str(tmp_path)))
+    assert_same_rows(checked.select("file_name", "accepted"), [("late 100%.csv", True), ("cut off.csv", False)])
+
+
 @pytest.mark.usefixtures("spread_out")
 @pytest.mark.parametrize("max_group_rows", [100, 1000], ids=["across tasks", "in one window"])
 def test_the_history_of_a_much_revised_yield(spark, max_group_rows):
