@@ -23,7 +23,7 @@ def connected_components(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUN
     passes = []
     while True:
         roots = checkpoint(
-            _chunk_roots(links, links_per_chunk, seed=len(passes))
+            _chunk_roots(checkpoint(links), links_per_chunk, seed=len(passes))
             .groupBy("node")
             .agg(F.min_by("root", F.xxhash64("root")).alias("root"), F.collect_set("root").alias("all_roots"))
         )
@@ -51,7 +51,7 @@ def _chunk_roots(links: DataFrame, links_per_chunk: int, seed: int) -> DataFrame
         source, target, source_draw, target_draw = (column.to_numpy() for column in pa.Table.from_batches(chunk))
         nodes, first_seen, ends = np.unique(np.r_[source, target], return_index=True, return_inverse=True)
         by_draw = np.argsort(np.r_[source_draw, target_draw][first_seen])
-        lowest = _lowest_connected(len(nodes), *np.argsort(by_draw)[ends].reshape(2, -1))
+        lowest = lowest_connected(len(nodes), *np.argsort(by_draw)[ends].reshape(2, -1))
         return pa.record_batch({"node": nodes[by_draw], "root": nodes[by_draw][lowest]})
 
     def shrink_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,10 +69,12 @@ def _chunk_roots(links: DataFrame, links_per_chunk: int, seed: int) -> DataFrame
     ends = ["source", "target"]
     draws = [F.xxhash64(end, F.lit(seed)).alias(f"{end}_draw") for end in ends]
     # Sorting brings related links together, and makes a task that is run again cut the same chunks.
-    return links.orderBy(ends).select(*ends, *draws).mapInArrow(shrink_all, "node long, root long")
+    # More partitions than chunks would only cut more components apart, and so cost more passes.
+    in_order = links.orderBy(ends).coalesce(links.count() // links_per_chunk + 1)
+    return in_order.select(*ends, *draws).mapInArrow(shrink_all, "node long, root long")
 
 
-def _lowest_connected(count: int, source: np.ndarray, target: np.ndarray) -> np.ndarray:
+def lowest_connected(count: int, source: np.ndarray, target: np.ndarray) -> np.ndarray:
     """For nodes numbered from 0, the lowest number that each is connected to."""
     lowest = np.arange(count)
     while (apart := lowest[source] != lowest[target]).any():
