@@ -83,12 +83,6 @@ def flag_documents(documents: DataFrame, overlaps: DataFrame) -> DataFrame:
     )
 
 
-def drop_contaminated(documents: DataFrame, overlaps: DataFrame) -> DataFrame:
-    """The rows that ``flag_documents`` calls clean, with all their columns."""
-    leaked = stored(overlaps.select("doc_id").distinct(), "leaked")
-    return documents.join(leaked, documents["doc_id"].eqNullSafe(leaked["doc_id"]), "left_anti")
-
-
 class _SeedIndex:
     """The items of one block by their seeds, which are the hashes of all runs of ``width`` words."""
 

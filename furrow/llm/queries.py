@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.llm import decontamination, packing, quality, urls
+from furrow.llm import decontamination, jaccard_join, language, packing, quality, urls
 from furrow.sources.tables import read_table
 
 MIN_QUALITY = 0.3
@@ -43,6 +43,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of exact and near copies, by five-word shingles and a Jaccard similarity of 0.75."""
+    return jaccard_join.similarity_classes(read_table(spark, data_dir, "documents"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document gives away a benchmark item, with the item that it covers best."""
     documents = read_table(spark, data_dir, "documents")
@@ -55,8 +60,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return urls.judge_urls(read_table(spark, data_dir, "pages"), SITE_RULES)
 
 
-def sequence_manifest(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack the documents, and list the pieces with a checksum in place of their ids.
+def sequences_of(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack the documents, and give each piece a checksum of its ids.
 
     A piece fills its sequence, so its ``offset`` is 0. The tokenizer's folder defaults to ``$TOKENIZER_DIR``.
     """
@@ -70,9 +75,21 @@ def sequence_manifest(documents: DataFrame, tokenizer_dir: str | None = None) ->
         "sequence_id",
         F.lit(0).cast("long").alias("offset"),
         "batch_no",
+        "ids",
     )
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents as training sequences of up to 2,048 tokens, without padding."""
-    return sequence_manifest(read_table(spark, data_dir, "documents"))
+    """Where every document's tokens lie in training sequences of up to 2,048 tokens, none of which is padded."""
+    return sequences_of(read_table(spark, data_dir, "documents")).drop("ids")
+
+
+def languages_of(documents: DataFrame) -> DataFrame:
+    """The language of each of these documents, with ``lang`` as what it declares and ``source`` as its host."""
+    model = language.fit_text_model(documents)
+    return language.identify_languages(documents, model, "doc_id", text="text", declared="lang", host="source")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, from its text, its label and its source."""
+    return languages_of(read_table(spark, data_dir, "documents"))
