@@ -5,11 +5,27 @@ and ``benchmark`` (item_id, text).
 """
 
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.llm import decontamination, jaccard_join, language, packing, quality, urls
+from furrow.llm import (
+    decontamination,
+    extraction,
+    inverted_index,
+    jaccard_join,
+    language,
+    layouts,
+    licenses,
+    packing,
+    quality,
+    search,
+    urls,
+    warc_reader,
+    warc_writer,
+)
+from furrow.session import scratch_path
 from furrow.sources.tables import read_table
 
 MIN_QUALITY = 0.3
@@ -22,6 +38,9 @@ SITE_RULES = (
     urls.SiteRule("block", "net", "/es/"),
     urls.SiteRule("block", "net", "/fr/"),
 )
+# The phrases whose every occurrence is counted and labelled, whatever other signatures make of it.
+BASE_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+QUERY_EVERY = 50
 
 
 def is_held_out() -> Column:
@@ -48,6 +67,12 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join.similarity_classes(read_table(spark, data_dir, "documents"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's article, without menus, adverts, comments and other surroundings."""
+    extractor = extraction.fit_extractor(layouts.practice_pages(spark))
+    return extraction.extract_main_text(read_table(spark, data_dir, "pages"), extractor)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document gives away a benchmark item, with the item that it covers best."""
     documents = read_table(spark, data_dir, "documents")
@@ -60,6 +85,23 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return urls.judge_urls(read_table(spark, data_dir, "pages"), SITE_RULES)
 
 
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document states, with the number and the first and last place of the base phrases."""
+    base = [licenses.Signature(label, phrase, phrase, "name") for phrase, label in BASE_PHRASES.items()]
+    scanned = licenses.scan_licenses(read_table(spark, data_dir, "documents"), base + licenses.standard_signatures())
+    of_base = F.filter("detections", lambda found: found["rule"] < len(base))
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size(of_base).cast("long").alias("n_base"),
+        F.array_min(of_base["first_word"]).alias("first_word"),
+        F.array_max(of_base["first_word"]).alias("last_word"),
+        F.array_join(licenses.labels_of(of_base), ",").alias("base_labels"),
+        F.array_join(F.sort_array(F.array_union("labels", licenses.labels_of(of_base))), ",").alias("labels"),
+        "score",
+    )
+
+
 def sequences_of(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack the documents, and give each piece a checksum of its ids.
 
@@ -93,3 +135,38 @@ def languages_of(documents: DataFrame) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, from its text, its label and its source."""
     return languages_of(read_table(spark, data_dir, "documents"))
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's language, from its article, its markup and its address. The documents teach the text model."""
+    return language.identify_languages(
+        read_table(spark, data_dir, "pages"),
+        language.fit_text_model(read_table(spark, data_dir, "documents")),
+        "page_id",
+        text=extraction.fit_extractor(layouts.practice_pages(spark)).main_text("html"),
+        declared=language.declared_language("html"),
+        host=urls.url_host("url"),
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages into WARC archives, read these back, and describe each record that was found."""
+    folder = scratch_path(spark, "archives")
+    warc_writer.write_archives(read_table(spark, data_dir, "pages"), folder, datetime.now(timezone.utc))
+    fields, is_response = F.col("fields"), F.col("record_type") == "response"
+    stated_bytes = F.regexp_extract("http_header", r"Content-Length: (\d+)", 1).try_cast("long")
+    stated_digest = F.substring_index(fields["warc-payload-digest"], ":", -1)
+    return warc_reader.read_archives(spark, folder).select(
+        warc_writer.page_id_of(fields["warc-record-id"]).alias("page_id"),
+        F.when(is_response, F.length("payload")).otherwise(stated_bytes).alias("payload_bytes"),
+        F.when(is_response, F.sha2("payload", 256)).otherwise(stated_digest).alias("payload_digest"),
+        "record_type",
+        warc_writer.page_id_of(fields["warc-refers-to"]).alias("refers_to"),
+    )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best BM25 matches among all documents for the whole text of every fiftieth one, itself included."""
+    documents = read_table(spark, data_dir, "documents")
+    asked = documents.filter(F.col("doc_id") % QUERY_EVERY == 0).select(F.col("doc_id").alias("query_id"), "text")
+    return search.search(inverted_index.build_index(documents), asked)
