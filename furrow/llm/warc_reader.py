@@ -78,7 +78,8 @@ def read_archives(spark: SparkSession, path: str, range_bytes: int | None = None
         ranges.repartition(tasks).mapInArrow(scan, "file string, start long, offset long, successor long, exit long"),
         "candidates",
     )
-    entries = _range_entries(files, candidates, math.ceil(largest / range_bytes))
+    leaving = candidates.filter(F.col("exit") >= F.col("start") + range_bytes)
+    entries = _range_entries(files, leaving, math.ceil(largest / range_bytes))
     links = candidates.groupBy("file", "start").agg(F.collect_list(F.array("offset", "successor")).alias("links"))
     return (
         entries.withColumn("start", F.col("entry") - F.col("entry") % range_bytes)
