@@ -1,80 +1,101 @@
 """Token ids for whole columns of text."""
 
 import json
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from furrow.llm.arrays import offsets_of, slice_bounds
 from furrow.llm.words import binary_column, flat_bytes
 
 TOKEN_ID = np.dtype("<u4")
-MAX_REMEMBERED_WORDS = 600_000
-MAX_REMEMBERED_LENGTH = 64
+MAX_REMEMBERED_BYTES = 2**25
 
 # In UTF-8, all white space outside ASCII starts with one of these bytes.
 _WIDE_SPACE_STARTS = (0xC2, 0xE1, 0xE2, 0xE3)
 _STARTS_VISIBLE = np.array([byte > 0x20 and byte not in _WIDE_SPACE_STARTS for byte in range(256)])
 _ENDS_VISIBLE = np.array([0x20 < byte < 0x7F for byte in range(256)])
+_WORDS_PER_CALL = 256
 
 
 class Encoder:
     """Gives the ids that the ``tokenizers`` library gives for each whole text, adding no special tokens.
 
     The spelling of a special token inside a text is ordinary text. A byte-level BPE never merges across the start of a
-    word, so each distinct word is encoded once and then looked up. Other tokenizers are given the texts whole.
+    word, so each distinct word is encoded once and then looked up. The frequent words come early, so remembering stops
+    at ``MAX_REMEMBERED_BYTES``. Other tokenizers are given the texts whole.
     """
 
     def __init__(self, definition: str) -> None:
-        settings = json.loads(definition)
-        splitter = settings.get("pre_tokenizer") or {}
         self._definition = definition
-        self._remembered: dict[bytes, bytes] = {}
-        self._works_by_word = (
-            splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not splitter.get("add_prefix_space")
-            and not settings.get("normalizer")
-            and all(token["special"] for token in settings.get("added_tokens", []))
-        )
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = True
+        self._works_by_word = _is_plain_byte_level(json.loads(definition))
+        self._words = self._word_ids = pa.array([], pa.binary())
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def __reduce__(self) -> tuple:
         return Encoder, (self._definition,)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of the texts among them."""
+        if not self._works_by_word:
+            return self._tokenize(texts)
         data, text_offsets = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut = _word_borders(data)
         is_cut[text_offsets] = True
-        if self._works_by_word:
-            is_cut[_word_borders(data)] = True
         cuts = np.flatnonzero(is_cut)
-
         words = binary_column(data, cuts).dictionary_encode()
-        encoded = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        id_bytes, word_offsets = flat_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
+
+        remembered = pc.index_in(self._words, words.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(words.dictionary), -1)
+        places[remembered[remembered >= 0]] = np.flatnonzero(remembered >= 0)
+        new_words = words.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new_words))
+        word_ids = pa.concat_arrays([self._word_ids, self._encode_words(new_words)])
+        if self._words.nbytes + self._word_ids.nbytes < MAX_REMEMBERED_BYTES:
+            self._words, self._word_ids = pa.concat_arrays([self._words, new_words]), word_ids
+
+        id_bytes, word_offsets = flat_bytes(word_ids.take(places.take(words.indices.to_numpy())))
         return id_bytes.view(TOKEN_ID), word_offsets[np.searchsorted(cuts, text_offsets)] // TOKEN_ID.itemsize
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._remembered.get, words))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        if len(self._remembered) > MAX_REMEMBERED_WORDS:
-            self._remembered.clear()
-        for start in range(0, len(unknown), 1024):
-            places = unknown[start : start + 1024]
-            texts = [words[place].decode() for place in places]
-            for place, encoding in zip(places, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                encoded[place] = np.array(encoding.ids, TOKEN_ID).tobytes()
-                if len(words[place]) <= MAX_REMEMBERED_LENGTH:
-                    self._remembered[words[place]] = encoded[place]
-        return encoded
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word. A call per word is slow, so words are joined where the pattern cuts anyway."""
+        data, offsets = flat_bytes(words)
+        is_joined = _word_borders(data)[offsets]
+        is_joined[::_WORDS_PER_CALL] = False
+        ids, _ = self._tokenize(binary_column(data, offsets[~is_joined]).cast(pa.string()))
+        return binary_column(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+
+    def _tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        parts = (texts[rows].to_pylist() for rows in slice_bounds(texts, 2**16))
+        ids = [one.ids for part in parts for one in self._tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), TOKEN_ID), offsets_of(np.fromiter(map(len, ids), np.int64))
+
+
+def _is_plain_byte_level(settings: dict) -> bool:
+    """Whether nothing but the standard byte-level pattern splits or changes a text before the merges."""
+    splitter = settings.get("pre_tokenizer") or {}
+    return (
+        splitter.get("type") == "ByteLevel"
+        and splitter.get("use_regex", True)
+        and not splitter.get("add_prefix_space")
+        and not settings.get("normalizer")
+        and not any(settings["model"].get(mark) for mark in ("continuing_subword_prefix", "end_of_word_suffix"))
+        and all(token["special"] for token in settings.get("added_tokens", []))
+    )
 
 
 def _word_borders(data: np.ndarray) -> np.ndarray:
-    """Where the byte-level split pattern always cuts: at a gap after a visible character, or a space before one."""
+    """For each offset, whether the pattern surely cuts there: a gap after a visible character, or a space before one."""
     gaps = np.flatnonzero((data[1:-1] == 0x20) | (data[1:-1] == 0x0A)) + 1
-    return gaps[_ENDS_VISIBLE[data[gaps - 1]] | ((data[gaps] == 0x20) & _STARTS_VISIBLE[data[gaps + 1]])]
+    is_border = np.zeros(len(data) + 1, bool)
+    is_border[gaps] = _ENDS_VISIBLE[data[gaps - 1]] | ((data[gaps] == 0x20) & _STARTS_VISIBLE[data[gaps + 1]])
+    return is_border
