@@ -51,10 +51,8 @@ def _grow(bins: np.ndarray, cuts: np.ndarray, slopes: np.ndarray, curvatures: np
     features, thresholds = [], []
     for width in 2 ** np.arange(depth):
         cells = bins + nodes * _BINS
-        slope, curvature = (
-            np.array([np.bincount(row, values, width * _BINS) for row in cells]).reshape(-1, width, _BINS).cumsum(axis=2)
-            for values in (slopes, curvatures)
-        )
+        histograms = [[np.bincount(row, values, width * _BINS) for row in cells] for values in (slopes, curvatures)]
+        slope, curvature = np.reshape(histograms, (2, -1, width, _BINS)).cumsum(axis=3)
         gains = slope**2 / (curvature + 1) + (slope[..., -1:] - slope) ** 2 / (curvature[..., -1:] - curvature + 1)
         feature, last_left = np.divmod(gains.transpose(1, 0, 2).reshape(width, -1).argmax(axis=1), _BINS)
         features.append(feature)

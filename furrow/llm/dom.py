@@ -176,7 +176,7 @@ def _attribute_roles(attributes: list[tuple[str, str | None]]) -> int:
 
 
 def parse_pages(pages: Iterable[str]) -> Forest:
-    """Parse whole pages, however broken or deeply nested. Character references are decoded and white space is merged."""
+    """Parse whole pages, however broken or deeply nested. References are decoded and white space is merged."""
     nodes, texts, ends, offsets = [], [], [], [0]
     for html in pages:
         _PageReader(nodes, texts, ends).read(html)

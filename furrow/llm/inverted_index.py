@@ -101,5 +101,5 @@ def _invert(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     postings = np.empty(len(order), _POSTING)
     postings["document"], postings["count"] = numbers[order], counts[order]
     lists = (doc_ids[by_likeness], lengths[by_likeness], terms[order[borders[:-1]]], np.diff(borders))
-    columns = [*(pa.ListArray.from_arrays([0, len(values)], values) for values in lists), pa.array([postings.tobytes()])]
-    return pa.record_batch(columns, Shard._fields)
+    columns = [pa.ListArray.from_arrays([0, len(values)], values) for values in lists]
+    return pa.record_batch([*columns, pa.array([postings.tobytes()])], Shard._fields)

@@ -94,7 +94,7 @@ def _is_plain_byte_level(settings: dict) -> bool:
 
 
 def _word_borders(data: np.ndarray) -> np.ndarray:
-    """For each offset, whether the pattern surely cuts there: a gap after a visible character, or a space before one."""
+    """Whether the pattern surely cuts at each offset: at a gap after a visible character, or a space before one."""
     gaps = np.flatnonzero((data[1:-1] == 0x20) | (data[1:-1] == 0x0A)) + 1
     is_border = np.zeros(len(data) + 1, bool)
     is_border[gaps] = _ENDS_VISIBLE[data[gaps - 1]] | ((data[gaps] == 0x20) & _STARTS_VISIBLE[data[gaps + 1]])

@@ -58,8 +58,8 @@ def read_archives(spark: SparkSession, path: str, range_bytes: int | None = None
 
     By default, ``range_bytes`` gives every core a few ranges. It does not change the result.
     """
-    files = spark.read.format("binaryFile").load(path).select(F.col("path").alias("file"), F.col("length").alias("size"))
-    files = files.filter(F.col("size") > 0)
+    listing = spark.read.format("binaryFile").load(path)
+    files = listing.filter(F.col("length") > 0).select("path", "length").toDF("file", "size")
     total, largest = (size or 1 for size in files.agg(F.sum("size"), F.max("size")).first())
     share = total // (4 * spark.sparkContext.defaultParallelism)
     range_bytes = range_bytes or min(max(share, MIN_RANGE_BYTES), MAX_RANGE_BYTES)
@@ -123,8 +123,9 @@ def _candidates(file: str, size: int, start: int, range_bytes: int) -> pa.Record
         offsets = [start + place for place in places if place < range_bytes]
         frames = ((offset, _frame_at(stream, file, offset, size, with_block=False)) for offset in offsets)
         links = np.array([(offset, frame.successor) for offset, frame in frames if frame], np.int64).reshape(-1, 2)
+    exits, _ = _follow(links, start)
     origin = {"file": pa.repeat(file, len(links)), "start": pa.repeat(start, len(links))}
-    return pa.record_batch({**origin, "offset": links[:, 0], "successor": links[:, 1], "exit": _follow(links, start)[0]})
+    return pa.record_batch({**origin, "offset": links[:, 0], "successor": links[:, 1], "exit": exits})
 
 
 def _verified_records(

@@ -46,7 +46,8 @@ def test_reordered_and_scattered_items_are_caught_and_clean_texts_are_not(spark,
     items = [(20, ITEM), (10, ITEM), (10, ITEM), (None, "la " * 12), (30, None), (31, ""), (32, "too short")]
     corpus = table(spark, documents, TEXTS)
     overlaps = benchmark_overlaps(corpus, table(spark, items, ITEMS), block_bytes=block_bytes)
-    leaked = [(doc_id, True, 1.0, 2, 10) for doc_id in (1, 1, 2, None)] + [(3, True, 0.5, 2, 10), (5, True, 1.0, 1, None)]
+    leaked = [(doc_id, True, 1.0, 2, 10) for doc_id in (1, 1, 2, None)]
+    leaked += [(3, True, 0.5, 2, 10), (5, True, 1.0, 1, None)]
     assert_same_rows(flag_documents(corpus, overlaps), leaked + [(n, False, 0.0, 0, None) for n in (4, 6, 7, 8)])
     assert overlaps.filter("doc_id = 3").first().tiles == [(0, 15, 5), (60_005, 0, 5)]
 

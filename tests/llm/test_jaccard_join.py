@@ -59,7 +59,8 @@ def test_classes_and_link_counts_equal_those_of_all_pairs(spark, width, percent,
 
 def test_odd_rows_and_the_exact_threshold(spark):
     long = prose("long", 150_000)
-    texts = [None, None, "", " \n", "Two Words", "two\twords", "words two", "É", "é", "a\xa0b", "a b", "a " * 9, "a " * 5]
+    texts = [None, None, "", " \n", "Two Words", "two\twords", "words two", "É", "é", "a\xa0b", "a b"]
+    texts += ["a " * 9, "a " * 5]
     texts += ["1 2 3 4 5 6 7", "1 2 3 4 5 6 7 8", "k l m n o p", "k l m n o p q", long, f"{long} more"]
     rows = list(enumerate(texts))
     found = rows_of(similarity_classes(table(spark, [*rows, rows[4], (None, "É"), (13, "less")], TEXTS)))

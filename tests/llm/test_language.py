@@ -48,8 +48,8 @@ def test_each_kind_of_evidence_can_decide(spark, model):
 
 
 def test_the_posterior_follows_the_formula(spark, model):
-    rows = [(0, SHARED, "de", "a.b.at"), (1, prose(1, 9), "en", "a.b.at"), *[(2, prose(2, 9, "de"), "en", "c.b.at")] * 2]
-    rows.append((3, prose(3, 9), None, "d.at"))
+    rows = [(0, SHARED, "de", "a.b.at"), (1, prose(1, 9), "en", "a.b.at")]
+    rows += [(2, prose(2, 9, "de"), "en", "c.b.at")] * 2 + [(3, prose(3, 9), None, "d.at")]
     texts = np.array(rows_of(table(spark, rows, DOCUMENTS).select(model.likelihoods("text"))))[:, 0]
     prior = (texts.sum(axis=0) + 1) / 8
     for others in (texts[4], texts[2] + texts[3], texts[1]):
@@ -60,7 +60,8 @@ def test_the_posterior_follows_the_formula(spark, model):
 
 
 def test_markup_declares_a_language(spark):
-    pages = ["<HTML data-lang=x LANG='fr-CA'>", '<meta content="es" http-equiv="Content-Language">', "<p lang=de>", None]
+    pages = ["<HTML data-lang=x LANG='fr-CA'>", '<meta content="es" http-equiv="Content-Language">']
+    pages += ["<p lang=de>", None]
     declared = small_table(spark, [(page,) for page in pages], "html string").select(language.declared_language("html"))
     assert rows_of(declared) == [("fr",), ("es",), (None,), (None,)]
 
@@ -73,7 +74,8 @@ def test_empty_tables(spark):
 def test_held_out_documents_are_identified_without_their_label(spark, data_root):
     documents = read_table(spark, str(data_root / "sf0.01"), "documents")
     model = language.fit_text_model(documents.filter(~queries.is_held_out()))
-    found = language.identify_languages(documents.filter(queries.is_held_out()), model, "lang", "text", F.lit(None), "source")
+    held_out = documents.filter(queries.is_held_out())
+    found = language.identify_languages(held_out, model, "lang", "text", F.lit(None), "source")
     assert found.agg(F.avg((F.col("lang") == F.col("language")).cast("int"))).first()[0] >= 0.97
 
 

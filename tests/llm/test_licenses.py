@@ -60,7 +60,8 @@ def test_base_phrases_are_counted_in_odd_rows_even_where_suppressed(spark, tmp_p
     rows = [(1, None), (None, ""), *[(2, "Apache License, Version 2.0")] * 2, (3, long), (4, "cc by ncé")]
     table(spark, rows, TEXTS).write.parquet(str(tmp_path / "documents.parquet"))
     nothing = (0, None, None, "", "", 0.0)
-    expected = [(1, 0, *nothing), (None, 0, *nothing), (4, 3, *nothing), *[(2, 5, 1, 0, 0, "apache-2", "apache-2", 0.9)] * 2]
+    expected = [(1, 0, *nothing), (None, 0, *nothing), (4, 3, *nothing)]
+    expected += [(2, 5, 1, 0, 0, "apache-2", "apache-2", 0.9)] * 2
     expected.append((3, 300_012, 3, 300_000, 300_008, "cc-by-nc,mit", "cc-by-nc,cc-by-nc-sa,mit", 0.9))
     assert_same_rows(queries.license_findings(spark, str(tmp_path)), expected)
     assert rows_of(licenses.scan_licenses(table(spark, [], TEXTS), SIGNATURES)) == []

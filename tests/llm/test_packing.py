@@ -43,7 +43,8 @@ def test_looking_words_up_gives_the_ids_of_whole_texts(name):
 
 def test_lengths_follow_the_binary_digits():
     pieces = list(zip(*decompose(np.array([4648, 1, 2048]), 2048)))
-    assert pieces == [(0, 0, 2048), (0, 2048, 2048), (0, 4096, 512), (0, 4608, 32), (0, 4640, 8), (1, 0, 1), (2, 0, 2048)]
+    assert pieces[:5] == [(0, 0, 2048), (0, 2048, 2048), (0, 4096, 512), (0, 4608, 32), (0, 4640, 8)]
+    assert pieces[5:] == [(1, 0, 1), (2, 0, 2048)]
 
 
 @pytest.mark.usefixtures("spread_out")

@@ -32,7 +32,7 @@ def model(examples):
 
 def test_backpropagation_equals_finite_differences():
     noise = np.random.default_rng(1)
-    network = quality.Network(*(weights + noise.normal(0, 0.3, weights.shape) for weights in quality.new_network(noise)))
+    network = quality.Network(*(layer + noise.normal(0, 0.3, layer.shape) for layer in quality.new_network(noise)))
     bags, targets = quality.describe_passages(pa.array([document(1, 2), "", prose(2, 100)])), np.array([0, 1, 1.0])
 
     def loss():
