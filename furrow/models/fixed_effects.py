@@ -1,10 +1,10 @@
 """Least squares with a free level for every state.
 
-Subtracting each state's means removes its level from the problem, however many states there are. Spark sums up the
-normal equations of the few terms that remain, and only this small system is solved locally.
+Subtracting each state's means removes its level from the problem, however many states there are. What remains has
+one unknown for each weather term or each year, and Spark sums up its normal equations.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +16,11 @@ from furrow.session import checkpoint
 from furrow.settings import TRAIN_YEARS, YearRange
 from furrow.sources.tables import small_table
 
-# The year effects solve a system with one equation per year; at this many it takes 32 MB.
-MAX_YEARS = 2_000
+# Up to this many years in all distinct patterns, about 16 MB, fetching them once is cheaper than a job for each step.
+MAX_FETCHED_YEARS = 1_000_000
 
 _RANK_TOLERANCE = 1e-11
+_RESIDUAL_TOLERANCE = 1e-13
 
 
 def weather_response(panel: DataFrame, train: YearRange = TRAIN_YEARS) -> DataFrame:
@@ -58,53 +59,72 @@ def _has_full_rank(matrix: np.ndarray, magnitudes: np.ndarray) -> bool:
     return np.linalg.eigvalsh(correlations)[0] > _RANK_TOLERANCE
 
 
-def state_and_year_effects(yields: DataFrame) -> DataFrame:
+def state_and_year_effects(yields: DataFrame, max_fetched_years: int = MAX_FETCHED_YEARS) -> DataFrame:
     """Split each yield into its state's level and its year's effect, exactly, although states cover different years.
 
-    The year effects average zero over all rows.
+    The year effects average zero over all rows. They are found by conjugate gradients, which need a few numbers for
+    each distinct year and no matrix, so there can be any number of years.
     """
     state = Window.partitionBy("state")
     rows = checkpoint(yields.select(*KEY, YIELD, (F.col(YIELD) - F.avg(YIELD).over(state)).alias("centered")))
-    by_year = rows.groupBy("year").agg(F.count("*").alias("rows"), F.sum("centered").alias("excess"))
-    totals = by_year.orderBy("year").limit(MAX_YEARS + 1).toArrow()
-    if totals.num_rows > MAX_YEARS:
-        raise ValueError(f"The yields have more than {MAX_YEARS} distinct years. Is the year column right?")
-    years, counts, excess = (column.to_numpy() for column in totals)
+    totals = rows.groupBy("year").agg(F.count("*"), F.sum("centered"), F.max(F.abs(YIELD)))
+    years, counts, excess, largest = (column.to_numpy() for column in totals.toArrow().sort_by("year"))
 
     effects = np.zeros(0)
     if len(years):
-        system = np.diag(counts) - _shared_years(rows, years)
-        # The rows of the system sum to zero. Setting the diagonal from that keeps its null space free of noise.
-        np.fill_diagonal(system, 0.0)
-        np.fill_diagonal(system, -system.sum(axis=1))
-        effects = np.linalg.lstsq(system, excess, rcond=1e-13)[0]
+        multiply = _normal_equations(rows, years, max_fetched_years)
+        effects = _conjugate_gradients(multiply, excess, counts, _RESIDUAL_TOLERANCE * largest.max())
         effects -= np.average(effects, weights=counts)
     table = small_table(rows.sparkSession, list(zip(years.tolist(), effects.tolist())), "year int, year_effect double")
     return (
-        rows.join(F.broadcast(table), "year")
+        rows.join(F.broadcast(table) if len(years) <= max_fetched_years else table, "year")
         .withColumn("state_level", F.avg(F.col(YIELD) - F.col("year_effect")).over(state))
         .withColumn("fitted", F.col("state_level") + F.col("year_effect"))
         .select(*KEY, F.col(YIELD).alias("actual"), "state_level", "year_effect", "fitted")
     )
 
 
-def _shared_years(rows: DataFrame, years: np.ndarray) -> np.ndarray:
-    """For every two years, the sum of 1 / (the state's number of years) over the states that have both.
+def _normal_equations(rows: DataFrame, years: np.ndarray, max_fetched_years: int) -> Callable[[np.ndarray], np.ndarray]:
+    """The product of the system with a vector: by year, the sum over the rows of the effect less its state's mean.
 
-    Each task adds up one matrix from its states, so no pairs of rows are ever formed.
+    States that cover the same years add the same, so they are one *pattern* with a count.
     """
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(years), len(years)))
-        for batch in batches:
-            sizes = batch["years"].value_lengths().to_numpy()
-            weights = np.zeros((len(sizes), len(years)))
-            state = np.repeat(np.arange(len(sizes)), sizes)
-            weights[state, np.searchsorted(years, batch["years"].flatten().to_numpy())] = sizes[state] ** -0.5
-            total += weights.T @ weights
-        cells = np.flatnonzero(total)
-        yield pa.record_batch({"cell": cells, "amount": total.ravel()[cells]})
-
-    states = rows.groupBy("state").agg(F.collect_list("year").alias("years")).select("years")
-    sums = states.mapInArrow(add_up, "cell long, amount double").groupBy("cell").sum("amount").toArrow()
-    return np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), len(years) ** 2).reshape(len(years), len(years))
+    states = rows.groupBy("state").agg(F.sort_array(F.collect_list("year")).alias("years"))
+    patterns = checkpoint(states.groupBy("years").count())
+
+    def share_of(batch: pa.RecordBatch, effects: np.ndarray) -> np.ndarray:
+        sizes = batch["years"].value_lengths().to_numpy()
+        pattern = np.repeat(np.arange(len(sizes)), sizes)
+        places = np.searchsorted(years, batch["years"].flatten().to_numpy())
+        centered = effects[places] - (np.bincount(pattern, effects[places]) / sizes)[pattern]
+        return np.bincount(places, centered * batch["count"].to_numpy()[pattern], len(years))
+
+    def multiply_in_tasks(effects: np.ndarray) -> np.ndarray:
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = sum((share_of(batch, effects) for batch in batches), np.zeros(len(years)))
+            yield pa.record_batch({"place": np.flatnonzero(total), "amount": total[total != 0]})
+
+        sums = patterns.mapInArrow(add_up, "place long, amount double").groupBy("place").sum("amount").toArrow()
+        return np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), len(years))
+
+    if patterns.agg(F.sum(F.size("years"))).first()[0] > max_fetched_years:
+        return multiply_in_tasks
+    fetched = patterns.toArrow().to_batches()
+    return lambda effects: sum(share_of(batch, effects) for batch in fetched)
+
+
+def _conjugate_gradients(
+    multiply: Callable[[np.ndarray], np.ndarray], right_side: np.ndarray, counts: np.ndarray, tolerance: float
+) -> np.ndarray:
+    """Solve until no year's mean residual exceeds ``tolerance``, with the row counts as the preconditioner."""
+    solution, direction, residual, last_size = np.zeros(len(counts)), np.zeros(len(counts)), right_side, 1.0
+    for _ in range(100 + 10 * len(counts)):
+        means = residual / counts
+        if np.abs(means).max() <= tolerance:
+            return solution
+        size = residual @ means
+        direction, last_size = means + size / last_size * direction, size
+        image = multiply(direction)
+        step = size / (direction @ image)
+        solution, residual = solution + step * direction, residual - step * image
+    raise ArithmeticError("The year effects have not converged.")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.columns import MODEL_INPUTS, NUMERIC_INPUTS
+from furrow.functions.text import nan_to_null
 from furrow.models.base import NoImportancesError, YieldModel
 from furrow.operators.features import STATE_FEATURE_PREFIX
 from furrow.operators.rows import require_columns
@@ -35,10 +36,18 @@ MAX_SHIPPED_NODES = 1_000_000
 def load_forest(nodes: DataFrame, max_shipped_nodes: int = MAX_SHIPPED_NODES) -> "SavedForest":
     """Load a node table. A forest within the size limit is sent to the rows; a larger one is joined with them."""
     nodes = require_columns(nodes, NODE_COLUMNS, "The saved forest")
+    feature = F.col("feature")
+    if odd := nodes.filter(~feature.isin(LEAF, *NUMERIC_INPUTS) & ~feature.startswith(STATE_FEATURE_PREFIX)).first():
+        raise ValueError(f"The forest tests {odd.feature!r}, which is none of its inputs {MODEL_INPUTS}.")
     head = nodes.select(NODE_COLUMNS).limit(max_shipped_nodes + 1).toArrow()
     return ShippedForest(nodes, _Trees.of(head)) if head.num_rows <= max_shipped_nodes else JoinedForest(nodes)
 
 
+def _inputs() -> list[Column]:
+    """What every way of walking is given. NaN is as missing as null."""
+    return [F.col("state"), *(nan_to_null(F.col(name).cast("double")).alias(name) for name in NUMERIC_INPUTS)]
+
+
 class SavedForest(YieldModel):
     """What a node table offers, however it is walked."""
 
@@ -102,8 +111,6 @@ class _Trees:
                     above[node], up_to[node] = number - 1, number
                 else:
                     above[node] = -np.inf if threshold[node] < 0 else np.inf
-            elif name != LEAF:
-                raise ValueError(f"The forest tests {name!r}, which is none of its inputs {MODEL_INPUTS}.")
         children = np.searchsorted(node_id, np.column_stack([left, right])).ravel()
         names = pa.array(list(states), pa.string())
         return cls(names, np.flatnonzero(depth == 0), int(depth.max(initial=0)), tested, above, up_to, children, mean)
@@ -147,7 +154,7 @@ class ShippedForest(SavedForest):
             total = sum((trees.mean[path[-1]] for path in trees.paths(inputs)), np.zeros(len(inputs[0])))
             return trees.mean_over_trees(total, inputs)
 
-        return rows.withColumn("prediction", predict(*MODEL_INPUTS))
+        return rows.withColumn("prediction", predict(*_inputs()))
 
     def explain(self, rows: DataFrame) -> DataFrame:
         trees = self._trees
@@ -164,7 +171,7 @@ class ShippedForest(SavedForest):
                     shares[trees.tested[parent], row] += trees.mean[child] - trees.mean[parent]
             return pa.StructArray.from_arrays([trees.mean_over_trees(total, inputs) for total in totals], EXPLANATION)
 
-        return rows.withColumn("_explanation", attribute(*MODEL_INPUTS)).select(*rows.columns, "_explanation.*")
+        return rows.withColumn("_explanation", attribute(*_inputs())).select(*rows.columns, "_explanation.*")
 
     def input_class(self, name: str) -> Column:
         """The number of the forest's thresholds that lie below the value."""
@@ -188,7 +195,7 @@ class JoinedForest(SavedForest):
         root = F.when(F.col("node_depth") == 0, F.col("node_id"))
         roots, depth = self.nodes.agg(F.collect_list(root), F.max("node_depth")).first()
         rows = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
-        walkers = rows.dropna(subset=MODEL_INPUTS).select(
+        walkers = rows.select("_row", *_inputs()).dropna().select(
             "_row",
             *MODEL_INPUTS,
             F.explode(F.lit(roots).cast("array<long>")).alias("node_id"),

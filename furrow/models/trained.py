@@ -30,6 +30,7 @@ _LEVEL = "state_level"
 _COLUMNS = {"featuresCol": "_features", "labelCol": YIELD, "predictionCol": "prediction"}
 
 # MLlib runs several short jobs per tree level, so small sets get few partitions and large ones a bounded share each.
+_USUAL_TASKS = 8
 _MIN_ROWS_PER_TASK = 10_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
@@ -82,11 +83,11 @@ class TrainingSet:
         """Encode panel rows, which are read twice.
 
         MLlib draws its samples by partition and position. Fixing both makes a fit repeatable, whatever the order in
-        which the rows were stored and whichever executors are lost on the way.
+        which the rows were stored, however many cores there are, and whichever executors are lost on the way.
         """
         target = TargetSummary(*rows.agg(F.count("*"), F.avg(YIELD), F.min(YIELD), F.max(YIELD)).first())
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(2, min(cores, target.rows // _MIN_ROWS_PER_TASK), math.ceil(target.rows / _MAX_ROWS_PER_TASK))
+        for_speed = min(_USUAL_TASKS, target.rows // _MIN_ROWS_PER_TASK)
+        tasks = max(2, for_speed, math.ceil(target.rows / _MAX_ROWS_PER_TASK))
         encoded = (
             rows.select(*dict.fromkeys([*KEY, *inputs, YIELD]))
             .repartition(tasks, "state")

@@ -101,8 +101,8 @@ def _fit_huber_lines(sizes: np.ndarray, x: np.ndarray, y: np.ndarray, threshold:
             expected_gain = lift * total(pull) + tilt * total(pull * arm)
             is_open &= (helped | (damping < 1)) & (expected_gain > _RELATIVE_GAIN * loss)
             if not is_open.any():
-                break
+                return [slope, level - slope * center, loss]
             damping = np.clip(np.where(helped, damping / 4, damping * 8), 1e-12, 1)
             remaining = is_open[series]
             series, x, y = series[remaining], x[remaining], y[remaining]
-    return [slope, level - slope * center, loss]
+    raise ArithmeticError(f"{is_open.sum()} Huber fits have not converged after {_MAX_STEPS} steps.")

@@ -56,8 +56,11 @@ def test_robust_trends_reach_the_least_loss(spark):
         assert line.total_loss <= least_huber_loss(x, y) * (1 + 1e-8) + 1e-12
 
 
-@pytest.mark.parametrize("layout", ["ragged", "two eras", "chain", "single years"])
-def test_state_and_year_effects_equal_a_dense_fit(spark, layout):
+@pytest.mark.parametrize(
+    ("layout", "max_fetched_years"),
+    [("ragged", 1000), ("two eras", 1000), ("two eras", 0), ("chain", 1000), ("single years", 1000)],
+)
+def test_state_and_year_effects_equal_a_dense_fit(spark, layout, max_fetched_years):
     noise = np.random.default_rng(11)
     years = {
         "ragged": lambda n: noise.choice(12, noise.integers(1, 12), replace=False),
@@ -66,7 +69,7 @@ def test_state_and_year_effects_equal_a_dense_fit(spark, layout):
         "single years": lambda n: [n % 3],
     }[layout]
     rows = [(2000 + int(year), f"S{n}", noise.normal(150, 40)) for n in range(25) for year in years(n)]
-    found = fixed_effects.state_and_year_effects(small_table(spark, rows, YIELDS)).toPandas()
+    found = fixed_effects.state_and_year_effects(small_table(spark, rows, YIELDS), max_fetched_years).toPandas()
 
     design = np.hstack([indicators(found.state), indicators(found.year)])
     assert_same_rows(found[["year", "state", "actual"]].itertuples(index=False), rows)
@@ -76,6 +79,20 @@ def test_state_and_year_effects_equal_a_dense_fit(spark, layout):
     assert found.groupby("state").state_level.nunique().max() == found.groupby("year").year_effect.nunique().max() == 1
 
 
+def test_effects_are_found_for_a_chain_of_three_thousand_years(spark):
+    noise = np.random.default_rng(15)
+    rows = [(n + step, f"S{n}", noise.normal(150, 40)) for n in range(2999) for step in (0, 1)]
+    found = fixed_effects.state_and_year_effects(small_table(spark, rows, YIELDS)).toPandas()
+    # A chain has as many free effects as rows, so the fit is perfect.
+    assert found.year.nunique() == 3000 and (found.actual - found.fitted).abs().max() < 1e-7
+
+
+def test_a_huber_fit_that_has_not_converged_is_an_error(monkeypatch):
+    monkeypatch.setattr(trends, "_MAX_STEPS", 1)
+    with pytest.raises(ArithmeticError):
+        trends._fit_huber_lines(np.array([5]), np.arange(5.0), np.array([1.0, 2, 900, 4, 500]), 15.0)
+
+
 def test_residuals_of_the_effects_average_zero_in_every_state_and_year(spark, data_root):
     found = yields.state_year_effects(spark, str(data_root / "sf0.01")).toPandas()
     for group in (found.state, found.year):

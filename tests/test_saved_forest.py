@@ -124,3 +124,11 @@ def test_the_sample_is_repeatable_and_represents_each_year(spark):
         assert max(abs((drawn.actual <= level).mean() - (actuals <= level).mean()) for level in actuals) < 0.2
     again = evaluation.sample_by_year(scored.repartition(3).sortWithinPartitions("residual"))
     assert_same_rows(again, sample.itertuples(index=False))
+
+
+@pytest.mark.parametrize("limit", [MAX_SHIPPED_NODES, 3], ids=["shipped", "joined"])
+def test_both_ways_of_walking_take_nan_as_missing_and_refuse_unknown_features(spark, limit):
+    request = small_table(spark, [("ELM", 2020, math.nan, 1.0)], INPUTS)
+    assert forest(spark, limit=limit).score(request).first().prediction is None
+    with pytest.raises(ValueError, match="humidity"):
+        forest(spark, [*FOREST_NODES, (90, 9, 0, "humidity", 0.0, 90, 90, 1, 0.0, 1.0)], limit)

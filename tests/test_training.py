@@ -9,7 +9,7 @@ from furrow.columns import KEY, PANEL_COLUMNS, RAIN, TEMP, YIELD
 from furrow.jobs.modeling import train_and_verify
 from furrow.models import experiments
 from furrow.models.base import NoImportancesError
-from furrow.models.trained import TrainedModel, TrainingSet, linear_model
+from furrow.models.trained import TrainedModel, TrainingSet, _with_features, linear_model, random_forest
 from furrow.plans import training
 from furrow.settings import YearRange
 from furrow.sources.tables import small_table
@@ -63,6 +63,22 @@ def test_a_fit_depends_on_the_training_years_alone(small_panel, tmp_path):
     assert_same_rows(first.drop("actual"), second.drop("actual"))
 
 
+def test_a_forest_stays_within_the_training_yields_before_any_clipping(small_panel):
+    training_set = TrainingSet.of(small_panel)
+    model = training_set.fit(random_forest(trees=3, max_depth=4))
+    absurd = _with_features(training_set.encoded.withColumn(RAIN, (F.col(RAIN) - 500) * 1000), model.inputs)
+    lowest, highest = model.regressor.transform(absurd).agg(F.min("prediction"), F.max("prediction")).first()
+    assert model.target.lowest <= lowest < highest <= model.target.highest
+
+
+def test_the_number_of_cores_does_not_change_how_training_rows_are_dealt(spark, monkeypatch):
+    measures = (f"1d {name}" for name in (YIELD, TEMP, RAIN))
+    rows = spark.range(35_000).selectExpr("string(id) state", "2010 year", *measures)
+    for cores in (1, 64):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        assert TrainingSet.of(rows).encoded.rdd.getNumPartitions() == 3
+
+
 def test_constant_yields_and_a_single_row_can_be_learned(spark, tmp_path):
     panel = small_table(spark, [(2010, "A", 0.1, 20.0, 500.0), (2020, "B", 7.0, 25.0, 100.0)], PANEL)
     assert rows_of(train_and_verify(panel, str(tmp_path))) == [("B", 2020, 7.0, 0.1)]
