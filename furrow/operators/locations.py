@@ -1,18 +1,14 @@
 """Relate the states that report yields to the list of locations."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.operators.rows import require_columns
+from furrow.operators.spelling import CROWD, MAX_EDITS, candidate_pairs
 from furrow.session import checkpoint
 
 LOCATION_COLUMNS = ["state", "lat", "lon"]
 
-MAX_EDITS = 2
-
-# The number of ways to delete two letters grows with the square of a name's length, so longer names are cut instead.
-_LONG_NAME = 40
-
 
 def location_table(locations: DataFrame) -> DataFrame:
     """A caller's locations with numeric coordinates. Names are left as stored."""
@@ -45,17 +41,14 @@ def coverage(locations: DataFrame, yields: DataFrame) -> DataFrame:
     )
 
 
-def suggest_locations(locations: DataFrame, yields: DataFrame) -> DataFrame:
+def suggest_locations(locations: DataFrame, yields: DataFrame, crowd: int = CROWD) -> DataFrame:
     """For each yield state without coordinates, the closest listed name within two edits, and how many are as close.
 
     Names are only compared if they share a signature, which every pair within two edits does, so no match is missed.
     """
     unknown = checkpoint(unlocated_states(locations, yields))
-    listed = location_table(locations).select(F.col("state").alias("suggestion"))
-    # Spark's size estimates miss that a name has a hundred signatures, so the hint keeps it from broadcasting them.
     matches = (
-        _signatures(unknown, "state", slack=MAX_EDITS)
-        .join(_signatures(listed, "suggestion", slack=0).hint("merge"), "signature")
+        candidate_pairs(unknown, location_table(locations), crowd)
         .select("state", "suggestion", F.levenshtein("state", "suggestion", MAX_EDITS).alias("distance"))
         .filter(F.col("distance") >= 0)
         .distinct()
@@ -67,46 +60,3 @@ def suggest_locations(locations: DataFrame, yields: DataFrame) -> DataFrame:
     return unknown.join(closest, "state", "left").select(
         "state", "best.suggestion", "best.distance", F.coalesce("best.candidates", F.lit(0)).alias("candidates")
     )
-
-
-def _signatures(names: DataFrame, column: str, slack: int) -> DataFrame:
-    """Each name with its signatures. Names near the length limit get both kinds on the side that has ``slack``."""
-    length = F.length(column)
-    short = _remainders(names.filter(length <= _LONG_NAME + slack), column)
-    long = _thirds(names.filter(length > _LONG_NAME - slack), column, slack)
-    return short.union(long)
-
-
-def _remainders(names: DataFrame, column: str) -> DataFrame:
-    """What is left of a name after deleting up to two letters. Close names have such a remainder in common.
-
-    A remainder is nearly the whole name, so a frequent word such as ``UPPER`` does not make names meet.
-    """
-
-    def without(text: str, place: str) -> Column:
-        return F.when(F.col(place) == 0, F.col(text)).otherwise(F.overlay(text, F.lit(""), F.col(place), 1))
-
-    return (
-        names.withColumn("later", F.explode(F.sequence(F.lit(0), F.length(column))))
-        .withColumn("shortened", without(column, "later"))
-        .withColumn("earlier", F.explode(F.sequence(F.lit(0), F.greatest(F.col("later") - 1, F.lit(0)))))
-        .select(column, F.xxhash64(without("shortened", "earlier")).alias("signature"))
-    )
-
-
-def _thirds(names: DataFrame, column: str, slack: int) -> DataFrame:
-    """A name's thirds. Two edits leave one of them intact, moved by at most two places.
-
-    With ``slack``, the name is cut as for every length and every move within that many letters.
-    """
-    parts = MAX_EDITS + 1
-    length = F.length(column)
-    size = F.floor(F.col("listed_length") / parts).cast("int")
-    start = F.col("part") * size + F.col("move") + 1
-    return (
-        names.withColumn("listed_length", F.explode(F.sequence(length - slack, length + slack)))
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-        .withColumn("move", F.explode(F.sequence(F.lit(-slack), F.lit(slack))))
-        .filter(start >= 1)
-        .select(column, F.xxhash64("listed_length", "part", F.substr(column, start, size)).alias("signature"))
-    )

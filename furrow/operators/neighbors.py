@@ -4,8 +4,13 @@
 2. The points next to a site on a space-filling curve give its *reach*: a distance that surely holds enough neighbors.
 3. The site looks into a grid whose cells are just wider than its reach. So crowded belts search fine grids and lonely
    points coarse ones, and each point is met by a few sites per grid.
+4. Distances are rounded to the meter, so in a crowd they tie and names decide. Only the first few names of each *box*,
+   which is under a meter wide, are in the grids. A site looks at the smaller boxes inside one only while the rest of it
+   could still hold a better neighbor.
 """
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,9 +26,13 @@ NEIGHBORS = 3
 _KM_DECIMALS = 3
 _SITE = ["lat", "lon"]
 _WHOLE_SPHERE = 2.0
+_ROUNDING_NOISE = 1e-14
+
+# From 76 cm down to what coordinates can resolve. Two points in one box are less than twice its width apart.
+_BOX_WIDTHS = [2.0**-bits for bits in range(23, 46)]
 
-# Distances tie once rounded, so a point slightly beyond the reach may still win by its name.
-_TIE_MARGIN = 1.01 * 10**-_KM_DECIMALS / EARTH_RADIUS_KM
+# A point slightly beyond the reach may still win by its name, and the first names of its box may lie further out yet.
+_TIE_MARGIN = 1.01 * 10**-_KM_DECIMALS / EARTH_RADIUS_KM + 2 * _BOX_WIDTHS[0]
 
 
 def nearest_neighbors(locations: DataFrame, k: int = NEIGHBORS) -> DataFrame:
@@ -81,6 +90,76 @@ def _with_reach(points: DataFrame, count: int) -> DataFrame:
 
 def _nearest_to_sites(candidates: DataFrame, count: int) -> DataFrame:
     """One row per site, with the ``count`` candidates nearest to it as the sorted array ``nearest``."""
+    leaders = checkpoint(_box_leaders(candidates, _BOX_WIDTHS[0], count))
+    met = _meet_in_grids(candidates, leaders)
+    if leaders.filter("other.stands_for_rest").isEmpty():
+        return _nearest(met, count)
+
+    for width, inner_width in pairwise(_BOX_WIDTHS):
+        met = checkpoint(met)
+        nearest = checkpoint(_nearest(met, count))
+        least, most = _distances_to_box(width)
+        may_improve = F.struct(least.alias("distance_km"), "neighbor") < F.element_at("nearest", -1)
+        opened = met.filter(F.col("stands_for_rest") & (least < most)).join(nearest, _SITE).filter(may_improve)
+        opened = checkpoint(opened.select(*_SITE, F.struct(*_SITE).alias("site"), F.col("box").alias("outer_box")))
+        if opened.isEmpty():
+            return nearest
+        inner = _box_leaders(candidates, inner_width, count).select("other", _box(width).alias("outer_box"))
+        held = nearest.select(*_SITE, F.inline("nearest")).withColumnRenamed("distance_km", "km")
+        found = _measured(salted_join(opened, inner, ["outer_box"], "site", "inner"))
+        met = found.unionByName(held, allowMissingColumns=True)
+    return _nearest(met, count)
+
+
+def _box(width: float) -> Column:
+    return F.array(*(F.floor(F.col("vector")[axis] / width) for axis in AXES))
+
+
+def _distances_to_box(width: float) -> tuple[Column, Column]:
+    """The least and the greatest rounded distance that a point in ``box`` can have from the site."""
+    site = unit_vector(F.col("lat"), F.col("lon"))
+    from_center = [F.abs(site[axis] - (F.col("box")[number] + 0.5) * width) for number, axis in enumerate(AXES)]
+
+    def bound(side: int) -> Column:
+        straight = F.sqrt(sum(F.greatest(gap + side * width / 2, F.lit(0.0)) ** 2 for gap in from_center))
+        half = F.least(F.greatest((straight + side * _ROUNDING_NOISE) / 2, F.lit(0.0)), F.lit(1.0))
+        return F.round(2 * EARTH_RADIUS_KM * F.asin(half), _KM_DECIMALS)
+
+    return bound(-1), bound(1)
+
+
+def _box_leaders(candidates: DataFrame, width: float, count: int) -> DataFrame:
+    """The first ``count`` names of each box as ``other``, and a further one that stands for the rest, if there is any.
+
+    Of the smallest boxes, all names are given.
+    """
+    boxed = candidates.withColumn("box", _box(width))
+    ranked = boxed.withColumn("box_rank", F.row_number().over(Window.partitionBy("box").orderBy("state")))
+    if width > _BOX_WIDTHS[-1]:
+        ranked = ranked.filter(F.col("box_rank") <= count + 1)
+    stands_for_rest = (F.col("box_rank") > count).alias("stands_for_rest")
+    return ranked.select("vector", F.struct("state", *_SITE, "vector", "box", stands_for_rest).alias("other"))
+
+
+def _measured(pairs: DataFrame) -> DataFrame:
+    """The distance of each pair of a site and an ``other`` point. Every comparison goes through here."""
+    km = great_circle_km(F.col("lat"), F.col("lon"), F.col("other.lat"), F.col("other.lon")).alias("km")
+    return pairs.select(*_SITE, km, F.col("other.state").alias("neighbor"), "other.box", "other.stands_for_rest")
+
+
+def _nearest(met: DataFrame, count: int) -> DataFrame:
+    ranking = ["distance_km", "neighbor"]
+    return (
+        met.select(*_SITE, F.round("km", _KM_DECIMALS).alias("distance_km"), "neighbor")
+        .withColumn("place", F.dense_rank().over(Window.partitionBy(_SITE).orderBy(ranking)))
+        .filter(F.col("place") <= count)
+        .groupBy(_SITE)
+        .agg(F.sort_array(F.collect_set(F.struct(*ranking))).alias("nearest"))
+    )
+
+
+def _meet_in_grids(candidates: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Each site with the box leaders within its reach."""
 
     def step(axis: str, offset: Column | float = 0.0) -> Column:
         return F.floor((F.col("vector")[axis] + offset) / F.col("cell_width"))
@@ -93,19 +172,13 @@ def _nearest_to_sites(candidates: DataFrame, count: int) -> DataFrame:
     # Widths are powers of two between the tie margin and the whole sphere, so there are fewer than thirty.
     widths = candidates.agg(F.collect_set("cell_width")).first()[0]
     cell = ["cell_width", *AXES]
-    filed = candidates.withColumn("cell_width", F.explode(F.lit(widths).cast("array<double>"))).select(
-        F.struct("state", *_SITE, "vector").alias("other"), "cell_width", *(step(axis).alias(axis) for axis in AXES)
-    )
-
-    distance = great_circle_km(F.col("lat"), F.col("lon"), F.col("other.lat"), F.col("other.lon"))
-    ranking = ["distance_km", "neighbor"]
-    # Spark's size estimates miss how often both sides were exploded, so the hint keeps it from broadcasting one.
-    return (
-        salted_join(filed, searches.hint("merge"), cell, spread_by="other.state", how="inner")
-        .filter(chord(F.col("vector"), F.col("other.vector")) <= F.col("reach"))
-        .select(*_SITE, F.round(distance, _KM_DECIMALS).alias("distance_km"), F.col("other.state").alias("neighbor"))
-        .withColumn("place", F.row_number().over(Window.partitionBy(_SITE).orderBy(ranking)))
-        .filter(F.col("place") <= count)
-        .groupBy(_SITE)
-        .agg(F.sort_array(F.collect_list(F.struct(*ranking))).alias("nearest"))
+    filed = leaders.withColumn("cell_width", F.explode(F.lit(widths).cast("array<double>"))).select(
+        "other", "cell_width", *(step(axis).alias(axis) for axis in AXES)
     )
+    # A fine cell holds few boxes but may hold many sites, and a coarse one the reverse, so each has its side spread.
+    # Spark's size estimates miss how often both sides were exploded, so the hints keep it from broadcasting one.
+    is_fine = F.col("cell_width") <= 8 * _TIE_MARGIN
+    fine = salted_join(searches.filter(is_fine), filed.filter(is_fine).hint("merge"), cell, "state", "inner")
+    coarse = salted_join(filed.filter(~is_fine), searches.filter(~is_fine).hint("merge"), cell, "other.state", "inner")
+    pairs = fine.unionByName(coarse)
+    return _measured(pairs.filter(chord(F.col("vector"), F.col("other.vector")) <= F.col("reach")))

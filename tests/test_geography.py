@@ -3,10 +3,13 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from furrow.operators import neighbors, spelling
 from furrow.plans import geography
+from furrow.sources.tables import small_table
 from tests.awkward_data import OLD
-from tests.support import assert_matches_sql, write_table
+from tests.support import assert_matches_sql, assert_same_rows, write_table
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 
@@ -52,3 +55,27 @@ def test_suggestions_miss_no_name_within_two_edits(spark, tmp_path):
     write_table(spark, tmp_path, "locations", [(name, 0.0, 0.0) for name in listed])
     write_table(spark, tmp_path, "yield_raw", [(n, "2020", name, "1", OLD) for n, name in enumerate(reported)])
     assert_matches_sql(geography.match_unknown_states(spark, str(tmp_path)), "match_unknown_states", tmp_path)
+
+
+def test_a_crowd_within_meters_is_exact_and_not_compared_in_all_pairs(spark, tmp_path, monkeypatch):
+    measured, pairs = neighbors._measured, {}
+    for side in (20, 40):
+        seen = []
+        monkeypatch.setattr(neighbors, "_measured", lambda rows, seen=seen: seen.append(rows.count()) or measured(rows))
+        grid = [(f"P{n:04d}", 10 + n // side / side * 1e-5, 10 + n % side / side * 1e-5) for n in range(side**2)]
+        write_table(spark, tmp_path, "locations", grid)
+        assert_matches_sql(geography.nearest_locations(spark, str(tmp_path)), "nearest_locations", tmp_path)
+        pairs[side] = sum(seen)
+    assert pairs[40] < 7 * pairs[20] and pairs[40] < 1600**2 / 8
+
+
+def test_names_with_one_long_prefix_are_not_compared_in_all_pairs(spark):
+    noise, prefix, pairs = random.Random(9), "AGRICULTURAL REPORTING DISTRICT OF ", {}
+    for count in (500, 2000):
+        listed = [prefix + "".join(noise.choices("ABCDEFGHIJKLMNOPQRST", k=10)) for _ in range(count)]
+        misspelled = {f"{name[: n % 45]}{name[n % 45 + 1 : -1]}?": name for n, name in enumerate(listed[::10])}
+        sides = (small_table(spark, list(zip(names)), "state string") for names in (misspelled, listed))
+        found = spelling.candidate_pairs(*sides)
+        assert_same_rows(found.filter(F.levenshtein("state", "suggestion") <= 2).distinct(), misspelled.items())
+        pairs[count] = found.count()
+    assert pairs[2000] < 6 * pairs[500] and pairs[2000] < 200 * 2000 / 10
