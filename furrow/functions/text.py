@@ -44,8 +44,7 @@ def to_number(cell: Column) -> Column:
     text = cell.cast("string")
     is_short_and_unpadded = (text >= "+") & (F.octet_length(text) < _SAFE_DIGITS)
     plain = F.when(is_short_and_unpadded, F.concat(text, F.lit("e0")).try_cast("double"))
-    # The remainder by infinity leaves a finite number as it is, and is NaN for one that overflowed.
-    return F.coalesce(plain, nan_to_null(_matched_decimal(text) % math.inf))
+    return F.coalesce(plain, finite_or_null(_matched_decimal(text)))
 
 
 def to_int(cell: Column, strict: bool = False) -> Column:
@@ -65,6 +64,11 @@ def is_finite(number: Column) -> Column:
     return F.abs(number) < math.inf
 
 
+def finite_or_null(number: Column) -> Column:
+    """Null for NaN and both infinities. The remainder by infinity tells, and evaluates the number only once."""
+    return nan_to_null(number % math.inf)
+
+
 def nan_to_null(number: Column) -> Column:
     """Use null, and not NaN, to say that a number is missing."""
     return F.nanvl(number, F.lit(None))

@@ -65,7 +65,7 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
 
 
 def _keep_one(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]) -> DataFrame:
-    # A plain column keeps the aggregation hash-based; a struct makes Spark sort.
+    # Spark aggregates by hash only while the rank and all picked columns have a fixed width, so avoid a struct.
     rank = F.col(order[0]) if len(order) == 1 else F.struct(*order)
     picked = [pick(name, rank).alias(name) for name in rows.columns if name not in keys]
     return rows.groupBy(*keys).agg(*picked).select(rows.columns)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from furrow.columns import KEY, MONTH_KEY, WEATHER_COLUMNS, WEATHER_MEASURES
 from furrow.functions.periods import days_in_month, each_month, period_key, rate_to_total
-from furrow.functions.text import normalize_key, to_int, to_number
+from furrow.functions.text import finite_or_null, normalize_key, to_int, to_number
 from furrow.operators.rows import require_columns, with_columns_once
 from furrow.settings import ALL_MONTHS, FILL_VALUE, TRAIN_YEARS, WEATHER_YEARS, YearRange
 
@@ -47,8 +47,11 @@ def type_weather(archive: DataFrame) -> DataFrame:
     """Normalize the state and type the other four cells. Unreadable cells become null; other columns pass through."""
     archive = require_columns(archive, WEATHER_COLUMNS, "The monthly weather")
     # The period comes first, so that a later filter on it spares the parsing of the other cells.
-    period = {name: to_int(F.col(name)) for name in ("month", "year")}
-    measures = {name: to_number(F.col(name)) for name in WEATHER_MEASURES}
+    # One that is typed already is left alone, and its filters reach the scan.
+    types = dict(archive.dtypes)
+    period = {name: to_int(F.col(name)) for name in ("month", "year") if types[name] != "int"}
+    readers = {name: finite_or_null if types[name] == "double" else to_number for name in WEATHER_MEASURES}
+    measures = {name: read(F.col(name)) for name, read in readers.items()}
     return with_columns_once(archive, {**period, **measures, "state": normalize_key(F.col("state"))})
 
 

@@ -26,6 +26,8 @@ def type_export(export: DataFrame, strict: bool = False) -> DataFrame:
         YIELD: to_number(strip_thousands(F.col("value"))),
         "state": normalize_key(F.col("state")),
     }
+    if ("year", "int") in export.dtypes:
+        del typed["year"]
     return with_columns_once(export, typed)
 
 

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
-from furrow.plans import download, forest, panels
+from furrow.operators.seasons import season_totals
+from furrow.operators.weather import complete_rows
+from furrow.plans import download, forest, panels, weather
 from tests.support import physical_plan
 
 pytestmark = pytest.mark.usefixtures("spread_out")
@@ -36,3 +38,10 @@ def test_the_test_years_are_picked_before_the_other_cells_are_parsed(plan_of):
 def test_a_response_is_parsed_once_and_without_python(plan_of):
     plan = plan_of(download.ingest_weather)
     assert plan.count("from_json") == 1 and "Python" not in plan
+
+
+def test_filters_on_typed_weather_reach_the_scan(spark, data_root, tmp_path):
+    weather.clean_weather(spark, str(data_root / "sf0.001")).write.partitionBy("month").parquet(str(tmp_path / "typed"))
+    typed = spark.read.parquet(str(tmp_path / "typed"))
+    plan = physical_plan(season_totals(complete_rows(typed)).filter("year = 2020"))
+    assert re.search(r"PartitionFilters: \[[^\]]*month#\d+ IN", plan) and "EqualTo(year,2020)" in plan
