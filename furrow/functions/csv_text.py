@@ -7,13 +7,17 @@ layout. The patterns here never backtrack, so their cost is linear in the length
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
+QUOTED_TEXT = r'(?:[^"]++|"")*+'
+
+_PLAIN_TEXT = r"(?:[^,\r\n]++|\r(?!\n))*+"
+_FIELD = rf'(?:"{QUOTED_TEXT}")?+{_PLAIN_TEXT}'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-_HEADER = r"\A\uFEFF?+(?:\r?\n)*+((?:[^\r\n]++|\r(?!\n))*+)"
+_NAME = rf'(?:"{QUOTED_TEXT}"|(?!")){_PLAIN_TEXT}'
+_HEADER = rf"\A\uFEFF?+(?:\r?\n)*+({_NAME}(?:,{_NAME})*+)(?:\r?\n|\z)"
 
 
 def header_line(content: Column) -> Column:
-    """The first line that is not empty, without a byte order mark. Empty if there is none."""
+    """The first record, after any byte order mark and empty lines. Empty if there is none, or a quote never closes."""
     return F.coalesce(F.regexp_extract(content, _HEADER, 1), F.lit(""))
 
 
@@ -30,6 +34,5 @@ def split_fields(record: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """A field's text without its enclosing quotes, with doubled quotes made single."""
-    is_quoted = field.startswith('"') & field.endswith('"') & (F.octet_length(field) > 1)
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    inner, after = (F.regexp_extract(field, rf'(?s)\A"({QUOTED_TEXT})"?(.*)', group) for group in (1, 2))
+    return F.when(field.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), after)).otherwise(field)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.columns import PANEL_COLUMNS, PANEL_MEASURES, RAIN, TEMP, YIELD, YIELD_COLUMNS
-from furrow.functions.text import to_int, to_number
+from furrow.functions.text import normalize_key, to_int, to_number
 from furrow.models.base import YieldModel
 from furrow.models.saved_forest import load_forest
 from furrow.models.trained import TrainedModel
@@ -14,17 +14,19 @@ from furrow.operators.rows import require_columns
 from furrow.operators.scenarios import REQUEST_COLUMNS
 from furrow.operators.yields import EXPORT_COLUMNS, clean_yields
 from furrow.sources.csv_files import read_delivery_folder, with_line_numbers
-from furrow.sources.tables import is_csv, read_path
+from furrow.sources.csv_records import SPLIT
+from furrow.sources.folders import listed_files
+from furrow.sources.tables import read_path
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """The raw yield export. Without a ``line_no`` column, file order takes its place."""
-    return _in_file_order(read_path(spark, path), EXPORT_COLUMNS, "The yield export")
+    return _in_file_order(read_path(spark, path, keep_split=True), EXPORT_COLUMNS, "The yield export")
 
 
 def read_yields(spark: SparkSession, path: str) -> DataFrame:
     """Clean yields, from a raw export or from yields that were cleaned before."""
-    rows = read_path(spark, path)
+    rows = read_path(spark, path, keep_split=True)
     if "value" in map(str.lower, rows.columns):
         return clean_yields(_in_file_order(rows, EXPORT_COLUMNS, "The yield export"))
     cleaned = _in_file_order(rows, YIELD_COLUMNS, "The yield table")
@@ -51,9 +53,18 @@ def read_requests(spark: SparkSession, path: str) -> DataFrame:
     return _type_text(requests, {**whole_numbers, **numbers})
 
 
+def read_choices(spark: SparkSession, path: str) -> DataFrame:
+    """The normalized state and the year that each request chooses, once for a resent one. No weather is needed."""
+    requests = require_columns(read_path(spark, path), ["scenario_id", "state", "year"], "The request table")
+    state, year = normalize_key(F.col("state")).alias("state"), to_int(F.col("year")).alias("year")
+    return requests.select(F.col("scenario_id").cast("long"), state, year).distinct()
+
+
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """Delivered files, from a folder of CSV files or from a Parquet table with one file per row."""
-    return read_delivery_folder(spark, path) if is_csv(spark, path) else spark.read.parquet(path)
+    files = listed_files(spark.read.text(path, recursiveFileLookup=True))
+    is_table = files.agg(F.bool_and(F.col("file_path").endswith(".parquet"))).first()[0]
+    return spark.read.parquet(path) if is_table else read_delivery_folder(spark, path)
 
 
 def read_model(spark: SparkSession, path: str) -> YieldModel:
@@ -64,10 +75,10 @@ def read_model(spark: SparkSession, path: str) -> YieldModel:
 
 
 def _in_file_order(scan: DataFrame, columns: Sequence[str], table: str) -> DataFrame:
-    scan = require_columns(scan, columns, table)
+    require_columns(scan.drop(*SPLIT), columns, table)
     if "line_no" in scan.columns:
         return scan.select(*columns, F.col("line_no").cast("long"))
-    return with_line_numbers(scan.select(*columns))
+    return with_line_numbers(scan.select(*columns, *SPLIT))
 
 
 def _type_text(rows: DataFrame, parsed: Mapping[str, Column]) -> DataFrame:

@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.columns import KEY, MONTH_KEY, WEATHER_COLUMNS
-from furrow.functions.periods import local_time
 from furrow.jobs import Report
 from furrow.jobs.inputs import read_deliveries, read_yields
 from furrow.operators import deliveries, panel, profiling, weather
-from furrow.operators.rows import require_columns
+from furrow.session import checkpoint
 from furrow.settings import GROWING_MONTHS
+from furrow.sources.load_ledger import next_load
 from furrow.sources.stored_table import StoredTable
 from furrow.sources.tables import read_path
 
+# With more touched years than this, listing them gains nothing, and the whole table is read.
+_MAX_LISTED_YEARS = 1_000
+
 
 def merge_yield_files(spark: SparkSession, yields_path: str, files_path: str, table_path: str) -> Report:
     """Merge delivered revision files into the stored yields. The first run stores the yields to start from."""
@@ -69,25 +72,34 @@ def refresh_panel(
 def add_new_loads(
     table: StoredTable, export: DataFrame, archive: DataFrame, months: Sequence[int] = GROWING_MONTHS
 ) -> None:
-    """Add the rows whose ``loaded_at`` is later than any that the table has seen from the same input.
+    """Add the rows of two file scans that the table has not taken in yet, however early they are stamped.
 
-    The table holds sums and counts that new rows can be added to, so old raw rows are never read again. How far
-    loading has got is committed together with the rows, so a refresh that is stopped or repeated counts none twice.
+    The table holds sums and counts that new rows can be added to, so old raw rows are not parsed again, and only the
+    touched years of the table are read. The ledgers of what was taken are committed together with the rows, so a
+    refresh that is stopped or repeated counts none twice. If a file that was taken in has been changed or removed, the
+    panel is built anew from the inputs as they are now.
     """
     progress = table.progress()
     if progress.get("months", list(months)) != list(months):
         raise ValueError(f"The panel at {table.path} covers the months {progress['months']}, not {list(months)}.")
-    new_export, export_mark = _loaded_since(export, progress.get("export_mark"))
-    new_archive, archive_mark = _loaded_since(archive, progress.get("archive_mark"))
-    reached = {"export_mark": export_mark, "archive_mark": archive_mark, "months": list(months)}
-
-    parts = panel.partial_panel(new_export, new_archive, months)
-    if progress:
-        parts = panel.add_to_partial_panel(table.read(), parts)
-    else:
-        parts = parts.withColumn("was_complete", F.lit(False))
+    scans, folder, ledgers = (export, archive), f"{table.path}/ledgers", progress.get("ledgers")
+    loads = [next_load(scan, ledger, folder) for scan, ledger in zip(scans, ledgers or ())]
+    starts_over = not loads or any(load.is_rewritten for load in loads)
+    if starts_over:
+        loads = [next_load(scan, None, folder) for scan in scans]
+
     refresh_no = progress.get("refresh_no", 0) + 1
-    table.upsert(parts.withColumn("refresh_no", F.lit(refresh_no)), {**reached, "refresh_no": refresh_no})
+    reached = {"ledgers": [load.ledger for load in loads], "months": list(months), "refresh_no": refresh_no}
+    parts = panel.partial_panel(*(load.rows for load in loads), months)
+    if starts_over:
+        marks = {"was_complete": F.lit(False), "refresh_no": F.lit(refresh_no)}
+        table.replace(parts.withColumns(marks), reached, partition_by=["year"])
+        return
+    parts, stored = checkpoint(parts), table.read()
+    years = [row.year for row in parts.select("year").distinct().take(_MAX_LISTED_YEARS + 1)]
+    if len(years) <= _MAX_LISTED_YEARS:
+        stored = stored.filter(F.col("year").isin(years))
+    table.upsert(panel.add_to_partial_panel(stored, parts).withColumn("refresh_no", F.lit(refresh_no)), reached)
 
 
 def refreshed_panel(table: StoredTable) -> DataFrame:
@@ -98,11 +110,3 @@ def refreshed_panel(table: StoredTable) -> DataFrame:
         .otherwise("inserted")
     )
     return panel.finish_panel(table.read(), status.alias("refresh_status"))
-
-
-def _loaded_since(rows: DataFrame, mark: str | None) -> tuple[DataFrame, str | None]:
-    """The rows loaded after ``mark``, and the mark that follows them."""
-    rows = require_columns(rows, ["loaded_at"], "An input of the refresh")
-    if mark:
-        rows = rows.filter(F.col("loaded_at") > local_time(mark))
-    return rows, rows.agg(F.max("loaded_at").cast("string")).first()[0] or mark

@@ -17,7 +17,8 @@ REQUIRED_HEADERS = {"year": "Year", "state": "State", "value": "Value"}
 # Field texts that stand for a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "null", "NULL")
 
-_ARRIVAL = ["received_at", "file_id"]
+# Files from a folder have a path, which settles a tie in time. Those from a table have none, and go by their id.
+_ARRIVAL = ["received_at", "file_path", "file_id"]
 
 
 def check_headers(files: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def scan_records(
 
 def delivered_yields(files: DataFrame) -> DataFrame:
     """What each file delivers: its first valid record for every state and year."""
-    records = valid_yields(scan_records(files, _ARRIVAL)).select(*KEY, *_ARRIVAL, "record_no", YIELD)
+    records = valid_yields(scan_records(_with_path(files), _ARRIVAL)).select(*KEY, *_ARRIVAL, "record_no", YIELD)
     return keep_first(records, [*KEY, *_ARRIVAL], ["record_no"]).drop("record_no")
 
 
@@ -70,7 +71,7 @@ def revision_history(deliveries: DataFrame, max_group_rows: int = MAX_GROUP_ROWS
 
     Any number of files may revise the same state and year. Beyond ``max_group_rows`` they are spread over tasks.
     """
-    deliveries = split_long_groups(deliveries, KEY, _ARRIVAL, max_group_rows)
+    deliveries = split_long_groups(_with_path(deliveries), KEY, _ARRIVAL, max_group_rows)
     ordered = with_sequence(deliveries, KEY, _ARRIVAL, F.col(YIELD), "delivery")
     starts = ordered.filter(~F.col(YIELD).eqNullSafe(F.col("delivery.previous")))
     versions = with_sequence(starts, KEY, _ARRIVAL, F.struct("received_at", "delivery.position"), "version")
@@ -93,6 +94,7 @@ def unrevised(yields: DataFrame) -> DataFrame:
         YIELD,
         F.lit(None).cast("long").alias("source_file_id"),
         F.lit(None).cast("timestamp_ntz").alias("source_received_at"),
+        F.lit(None).cast("string").alias("source_file_path"),
         F.col(YIELD).alias("export_yield"),
     )
 
@@ -102,16 +104,21 @@ def newer_revisions(current: DataFrame, deliveries: DataFrame) -> DataFrame:
 
     A delivery counts only if its file is newer than the row's source, so files may be applied again or out of order.
     """
-    source = F.struct(F.col("source_received_at").alias("received_at"), F.col("source_file_id").alias("file_id"))
+    current = _with_path(current, "source_file_path")
+    source = F.struct(*(F.col(f"source_{name}").alias(name) for name in _ARRIVAL))
     return (
-        keep_last(deliveries, KEY, _ARRIVAL)
+        keep_last(_with_path(deliveries), KEY, _ARRIVAL)
         .join(current.drop(YIELD), KEY, "left")
         .filter(F.col("source_file_id").isNull() | (F.struct(*_ARRIVAL) > source))
-        .withColumns({"source_file_id": F.col("file_id"), "source_received_at": F.col("received_at")})
+        .withColumns({f"source_{name}": F.col(name) for name in _ARRIVAL})
         .select(current.columns)
     )
 
 
+def _with_path(rows: DataFrame, name: str = "file_path") -> DataFrame:
+    return rows if name in rows.columns else rows.withColumn(name, F.lit(""))
+
+
 def _with_header(files: DataFrame) -> DataFrame:
     required = F.array(*map(F.lit, REQUIRED_HEADERS.values()))
     names = F.transform(split_fields(header_line(F.col("content"))), unquote)

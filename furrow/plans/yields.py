@@ -76,4 +76,4 @@ def upsert_yield_files(spark: SparkSession, data_dir: str) -> DataFrame:
     table = StoredTable(spark, scratch_path(spark, "revised-yields"), KEY)
     table.replace(deliveries.unrevised(data.yields()))
     apply_deliveries(table, data.table("yield_files"))
-    return table.read().drop("source_received_at")
+    return table.read().drop("source_received_at", "source_file_path")

@@ -1,78 +1,92 @@
 """Headed CSV, the format at the edges of the jobs."""
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrow.functions.csv_text import split_fields, unquote
 from furrow.operators.ordering import running_totals
-from furrow.session import checkpoint
-from furrow.sources.folders import output_writer
+from furrow.session import checkpoint, scratch_path
+from furrow.sources.csv_records import SPLIT, read_records
+from furrow.sources.folders import Folder, listed_files, output_writer
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, keep_split: bool = False) -> DataFrame:
     """Read a CSV file, or a folder of them with one layout, as text columns named by the header.
 
-    Large files are spread over many tasks. If a quoted field holds a line break, Spark needs one task per file.
+    Large files are spread over many tasks, whatever their line ends and quoting. An empty or absent field is null, and
+    surplus fields are ignored. ``keep_split`` adds the columns that ``with_line_numbers`` needs.
     """
-    reader = spark.read.options(**_DIALECT, enforceSchema=False)
-    return reader.csv(path, multiLine=not _is_worth_splitting(spark.read.text(path)))
+    headers, records = read_records(spark, path)
+    names = headers.select(F.transform(_fields(F.col("record")), unquote).alias("names"))
+    layouts = names.groupBy(F.lower(F.to_json("names"))).agg(F.min("names").alias("names")).take(2)
+    if len(layouts) > 1:
+        raise ValueError(f"The files at {path} have different headers: {layouts[0].names} and {layouts[1].names}.")
+    columns: dict[str, Column] = {}
+    for place, name in enumerate(layouts[0].names if layouts else []):
+        name = name if name and name.lower() not in map(str.lower, columns) else f"{name}_c{place}"
+        columns[name] = F.nullif(unquote(F.get("fields", place)), F.lit("")).alias(name)
+    return records.withColumn("fields", _fields(F.col("record"))).select(*columns.values(), *(SPLIT * keep_split))
 
 
-def _is_worth_splitting(lines: DataFrame) -> bool:
-    """Whether cutting the files at line ends gives more tasks, and cuts no record. Only then are the lines read."""
-    if lines.rdd.getNumPartitions() <= len(lines.inputFiles()):
-        return False
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))
-    return lines.filter(quotes % 2 == 1).isEmpty()
-
-
-def with_line_numbers(scan: DataFrame) -> DataFrame:
-    """Add ``line_no``, each record's position from 1 across the files of a scan, taken in name order.
+def with_line_numbers(rows: DataFrame) -> DataFrame:
+    """Replace the ``SPLIT`` of freshly read rows by ``line_no``, their position from 1 across the files in name order.
 
     Records are numbered within the file split that holds them. Only the sizes of the splits are sorted.
     """
-    split = ["_file", "_offset"]
-    rows = checkpoint(
-        scan.select(
-            "*",
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_offset"),
-            F.monotonically_increasing_id().alias("_id"),
-        )
-    )
-    sizes = rows.groupBy(split).agg(F.count("*").alias("records"), F.max("_id").alias("last_id"))
-    shifts = running_totals(sizes, by=[], order=split, counts=["records"]).select(
-        *split, (F.col("records_so_far") - F.col("last_id")).alias("_shift")
+    marked = checkpoint(rows.withColumn("_id", F.monotonically_increasing_id()))
+    sizes = marked.groupBy(SPLIT).agg(F.count("*").alias("records"), F.max("_id").alias("last_id"))
+    shifts = running_totals(sizes, by=[], order=SPLIT, counts=["records"]).select(
+        *SPLIT, (F.col("records_so_far") - F.col("last_id")).alias("_shift")
     )
-    return rows.join(shifts, split).select(*scan.columns, (F.col("_id") + F.col("_shift")).alias("line_no"))
+    numbered = marked.join(shifts, SPLIT).withColumn("line_no", F.col("_id") + F.col("_shift"))
+    return numbered.drop(*SPLIT, "_id", "_shift")
 
 
 def write_csv(rows: DataFrame, path: str, sort_by: Sequence[str] = ()) -> None:
     """Overwrite a folder of headed CSV parts. With ``sort_by``, the parts in name order form one sorted table."""
-    output_writer(rows.orderBy(*sort_by) if sort_by else rows, path).options(**_DIALECT).csv(path)
+    output_writer(rows.orderBy(*sort_by) if sort_by else rows, path).options(header=True, **_DIALECT).csv(path)
+
+
+def write_single_csv(rows: DataFrame, path: str, sort_by: Sequence[str]) -> None:
+    """Write one sorted file with one header, for readers that open a single path. Column names must need no quotes.
+
+    Sorting and formatting are spread over the tasks, but one process has to append their parts, so prefer ``write_csv``
+    for large tables. Only a file with the same header is overwritten.
+    """
+    parts = scratch_path(rows.sparkSession, "csv-parts")
+    rows.orderBy(*sort_by).write.options(**_DIALECT).csv(parts)
+    Folder(rows.sparkSession, parts).concatenate(path, heading=",".join(rows.columns) + "\n")
 
 
 def read_delivery_folder(spark: SparkSession, path: str) -> DataFrame:
-    """One row per CSV file in a folder, shaped like the table of delivered files.
+    """One row for every visible file in or below a folder or pattern, shaped like the table of delivered files.
 
-    ``received_at`` is the file's modification time in UTC. ``file_id`` is a hash of its name, so it stays the same
-    when more files arrive. A file of zero bytes has a row with neither content nor time.
+    Compressed files are unpacked, and no file is skipped for its name. ``received_at`` is the modification time in UTC,
+    and ``file_path`` orders the files that tie on it. ``file_id`` is a hash of that path, so it stays the same when
+    more files arrive. A file of zero bytes has a row with neither content nor time.
     """
-    scan = spark.read.format("binaryFile").option("pathGlobFilter", "*.[cC][sS][vV]").load(path)
+    scan = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    scanned = scan.select("value", "_metadata.file_path", "_metadata.file_modification_time")
+    scanned = scanned.withColumn("file_path", _decoded("file_path"))
     # Spark lists empty files but does not scan them, and they too must be reported as rejected.
-    names = pa.array([unquote(file.rpartition("/")[2]) for file in scan.inputFiles()], pa.string())
-    scanned = scan.withColumn("file_name", F.substring_index("path", "/", -1))
-    empty = spark.createDataFrame(pa.table({"file_name": names})).join(scanned, "file_name", "left_anti")
-    files = scanned.unionByName(empty, allowMissingColumns=True)
+    empty = listed_files(scan).select(_decoded("file_path").alias("file_path")).join(scanned, "file_path", "left_anti")
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return files.select(
-        F.xxhash64("file_name").alias("file_id"),
-        "file_name",
-        F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), epoch).alias("received_at"),
-        F.col("content").cast("string").alias("content"),
+    return scanned.unionByName(empty, allowMissingColumns=True).select(
+        F.xxhash64("file_path").alias("file_id"),
+        F.substring_index("file_path", "/", -1).alias("file_name"),
+        F.timestamp_add("MICROSECOND", F.unix_micros("file_modification_time"), epoch).alias("received_at"),
+        F.col("value").alias("content"),
+        "file_path",
     )
+
+
+def _fields(record: Column) -> Column:
+    return F.when(record.contains('"'), split_fields(record)).otherwise(F.split(record, ","))
+
+
+def _decoded(uri: str) -> Column:
+    return F.url_decode(F.replace(F.col(uri), F.lit("+"), F.lit("%2B")))

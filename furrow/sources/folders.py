@@ -2,9 +2,12 @@
 
 import json
 import uuid
+from contextlib import closing
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 # How the files of an output start, which tells them from those of any other Spark job.
 PART_PREFIX = "part-furrow"
@@ -14,13 +17,23 @@ class Folder:
     """A folder on a local disk, HDFS or an object store. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @classmethod
+    def of_uri(cls, spark: SparkSession, uri: str) -> "Folder":
+        """The folder or file at a percent-encoded address, which is how Spark reports the files of a scan."""
+        return cls(spark, unquote(uri))
+
+    def exists(self, name: str | None = None) -> bool:
+        """Whether the folder exists, or the named entry in it. Nothing is listed."""
+        return self._files.exists(self._new_path(self._path, name) if name else self._path)
+
     def names(self) -> list[str]:
         """The sorted names in the folder, without the hidden ones that Spark also skips. A file lists itself."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             return []
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
@@ -29,33 +42,55 @@ class Folder:
         """The bytes in the folder and all folders below it."""
         return self._files.getContentSummary(self._path).getLength()
 
-    def fingerprint(self) -> list[int]:
-        """The size and the time of the last change, by which to notice new contents."""
-        if not self._files.exists(self._path):
+    def fingerprint(self) -> list[int | None]:
+        """The number of files at any depth, and a hash of their paths, sizes and times, by which to notice changes."""
+        if not self._files.globStatus(self._path):
             return []
-        return [self.size(), self._files.getFileStatus(self._path).getModificationTime()]
+        files = self._spark.read.format("binaryFile").load(self._path.toString(), recursiveFileLookup=True)
+        return list(files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
+
+    def concatenate(self, target_path: str, heading: str) -> None:
+        """Write ``heading`` and then the folder's files to one file. An existing one must start with that heading."""
+        target, start = Folder(self._spark, target_path), heading.encode()
+        if target.exists() and not (target._files.isFile(target._path) and target._first_bytes(len(start)) == start):
+            raise FileExistsError(f"Will not overwrite {target_path}, which is not an earlier output of this kind.")
+        with closing(target._files.create(target._path, True)) as stream:
+            stream.write(start)
+            for name in self.names():
+                with closing(self._files.open(self._new_path(self._path, name))) as part:
+                    part.transferTo(stream)
+
+    def _first_bytes(self, count: int) -> bytes:
+        with closing(self._files.open(self._path)) as stream:
+            return bytes(stream.readNBytes(count))
+
+    def remove(self) -> None:
+        """Delete the folder. This is only for one that the caller has itself made in this run."""
+        self._files.delete(self._path, True)
 
     def read_note(self, name: str) -> Any:
         """Read a JSON note."""
-        stream = self._files.open(self._new_path(self._path, name))
-        try:
+        with closing(self._files.open(self._new_path(self._path, name))) as stream:
             return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
 
     def add_note(self, name: str, content: Any) -> None:
         """Write a new JSON note, which appears whole or not at all. An existing note is never replaced."""
         draft = self._new_path(self._path, f".{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
-        try:
+        with closing(self._files.create(draft, False)) as stream:
             stream.write(json.dumps(content).encode())
-        finally:
-            stream.close()
         target = self._new_path(self._path, name)
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{target.toString()} exists already. Is another job writing to this folder?")
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``file_path`` of every file of a scan, empty ones included, from the listing that Spark already holds."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).select(F.regexp_replace("value", r"^(\w+:)///", "$1/").alias("file_path"))
+
+
 def output_writer(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that overwrites an earlier output of this library. A path that holds anything else is refused."""
     foreign = [name for name in Folder(rows.sparkSession, path).names() if not name.startswith(PART_PREFIX)]

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
 from typing import Any
 
@@ -25,6 +25,7 @@ class _Version:
     base: list[str]
     upserts: list[str]
     progress: dict[str, Any]
+    partition_by: Sequence[str] = ()
 
     def folders(self) -> list[str]:
         return [*self.base, *self.upserts]
@@ -37,18 +38,33 @@ class StoredTable:
     that stops while writing leaves the previous table readable, and can be run again. A change costs as much as its
     own rows, since it is merged when the table is read. More than ``max_changes`` folders of changes are merged into
     one. There must be one writer at a time.
+
+    With ``keep_versions``, a writer deletes the folders that it has written itself once none of that many latest
+    versions needs them. Readers must then finish within as many commits.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 16) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        max_changes: int = 16,
+        keep_versions: int | None = None,
+    ) -> None:
+        if keep_versions is not None and keep_versions < 1:
+            raise ValueError("At least the current version has to be kept.")
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.max_changes = max_changes
+        self.keep_versions = keep_versions
         self._commits = Folder(spark, f"{path}/commits")
+        self._commits_seen = 0
+        self._last_needed: dict[str, int] = {}
 
     def exists(self) -> bool:
         """Whether anything has been stored."""
-        return bool(self._commits.names())
+        return self._commit_count() > 0
 
     def progress(self) -> dict[str, Any]:
         """What the last write recorded about how far its job had got."""
@@ -58,9 +74,12 @@ class StoredTable:
         """The current rows. Later writes do not affect the returned table."""
         return self._read(self._current())
 
-    def replace(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        self._commit(_Version(rows.schema.jsonValue(), [self._write(rows)], [], dict(progress or {})))
+    def replace(
+        self, rows: DataFrame, progress: Mapping[str, Any] | None = None, partition_by: Sequence[str] = ()
+    ) -> None:
+        """Make ``rows`` the whole table. It and its changes get a subfolder for each value of ``partition_by``."""
+        folder = self._write(rows, partition_by)
+        self._commit(_Version(rows.schema.jsonValue(), [folder], [], dict(progress or {}), partition_by))
 
     def append(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> None:
         """Add rows whose keys are known to be new, which spares readers the merge."""
@@ -74,7 +93,7 @@ class StoredTable:
         """Merge all changes into one snapshot, and return its folder, which any Parquet reader can use."""
         version = self._current()
         if len(version.folders()) > 1:
-            self.replace(self._read(version), version.progress)
+            self.replace(self._read(version), version.progress, version.partition_by)
         return self._data_path(self._current().base[0])
 
     def unused_folders(self) -> list[str]:
@@ -87,7 +106,7 @@ class StoredTable:
             self.replace(rows, progress)
             return
         version = self._current()
-        (version.base if keys_are_new else version.upserts).append(self._write(rows))
+        (version.base if keys_are_new else version.upserts).append(self._write(rows, version.partition_by))
         version.progress = dict(progress or {})
         self._commit(version)
         if len(version.folders()) - 1 > self.max_changes:
@@ -99,13 +118,16 @@ class StoredTable:
             self.compact()
             return
         snapshot, oldest, *newer = version.folders()
-        merged = self._read(_Version(version.schema, [oldest], newer, {}))
-        self._commit(_Version(version.schema, [snapshot], [self._write(merged)], version.progress))
+        merged = self._read(replace(version, base=[oldest], upserts=newer))
+        self._commit(replace(version, base=[snapshot], upserts=[self._write(merged, version.partition_by)]))
 
     def _read(self, version: _Version) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(version.schema))
-        base = reader.parquet(*map(self._data_path, version.base))
-        upserts = [reader.parquet(self._data_path(name)) for name in version.upserts]
+        schema = StructType.fromJson(version.schema)
+
+        def scan(name: str) -> DataFrame:
+            return self.spark.read.schema(schema).parquet(self._data_path(name)).select(schema.names)
+
+        base, upserts = reduce(DataFrame.union, map(scan, version.base)), list(map(scan, version.upserts))
         if not upserts:
             return base
         newest = upserts[0]
@@ -114,21 +136,45 @@ class StoredTable:
             newest = keep_first(reduce(DataFrame.union, numbered), self.keys, ["_age"]).drop("_age")
         return base.join(newest, self.keys, "left_anti").unionByName(newest).select(base.columns)
 
-    def _write(self, rows: DataFrame) -> str:
-        name = f"{len(self._commits.names()):010d}-{uuid.uuid4().hex}"
-        rows.write.parquet(self._data_path(name))
+    def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> str:
+        number = self._commit_count()
+        name = f"{number:010d}-{uuid.uuid4().hex}"
+        writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by) if partition_by else rows.write
+        writer.parquet(self._data_path(name))
+        if self.keep_versions:
+            self._last_needed[name] = number
         return name
 
     def _commit(self, version: _Version) -> None:
         """The note takes the number of its newest folder, so it fails if another writer got there first."""
-        number, _, _ = max(version.folders()).partition("-")
-        self._commits.add_note(f"{number}.json", asdict(version))
+        number = int(max(version.folders()).partition("-")[0])
+        self._commits.add_note(_note_name(number), asdict(version))
+        for name, last_needed in list(self._last_needed.items()):
+            if name in version.folders():
+                self._last_needed[name] = number
+            elif last_needed <= number - self.keep_versions:
+                Folder(self.spark, self._data_path(name)).remove()
+                del self._last_needed[name]
+
+    def _commit_count(self) -> int:
+        """Notes are numbered without gaps, so probing in growing steps from the last one seen replaces a listing."""
+        step = 1
+        while step:
+            if self._commits.exists(_note_name(self._commits_seen + step - 1)):
+                self._commits_seen += step
+                step *= 2
+            else:
+                step //= 2
+        return self._commits_seen
 
     def _current(self) -> _Version:
-        names = self._commits.names()
-        if not names:
+        if not (count := self._commit_count()):
             raise FileNotFoundError(f"No table is stored at {self.path}.")
-        return _Version(**self._commits.read_note(names[-1]))
+        return _Version(**self._commits.read_note(_note_name(count - 1)))
 
     def _data_path(self, name: str) -> str:
         return f"{self.path}/data/{name}"
+
+
+def _note_name(number: int) -> str:
+    return f"{number:010d}.json"

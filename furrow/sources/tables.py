@@ -8,6 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from furrow.sources.csv_files import read_csv
+from furrow.sources.csv_records import with_split
 from furrow.sources.folders import Folder, output_writer
 
 _CSV_ENDINGS = (".csv", ".csv.gz", ".csv.bz2")
@@ -30,9 +31,11 @@ def is_csv(spark: SparkSession, path: str) -> bool:
     return any(name.lower().endswith(_CSV_ENDINGS) for name in Folder(spark, path).names())
 
 
-def read_path(spark: SparkSession, path: str) -> DataFrame:
-    """Read headed CSV or Parquet, whichever the path holds."""
-    return read_csv(spark, path) if is_csv(spark, path) else spark.read.parquet(path)
+def read_path(spark: SparkSession, path: str, keep_split: bool = False) -> DataFrame:
+    """Read headed CSV or Parquet, whichever the path holds. ``keep_split`` adds what ``with_line_numbers`` needs."""
+    if is_csv(spark, path):
+        return read_csv(spark, path, keep_split)
+    return with_split(spark.read.parquet(path)) if keep_split else spark.read.parquet(path)
 
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:

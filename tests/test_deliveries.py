@@ -1,5 +1,6 @@
 import csv
 import io
+import gzip
 import os
 import random
 from datetime import datetime, timedelta
@@ -7,11 +8,12 @@ from itertools import groupby
 
 import pytest
 
+from furrow.jobs.inputs import read_deliveries
 from furrow.operators import deliveries
 from furrow.sources.csv_files import read_delivery_folder
 from furrow.sources.tables import small_table
 from tests.awkward_data import YIELD_FILES
-from tests.support import TABLES, assert_same_rows, rows_of
+from tests.support import TABLES, YIELDS, assert_same_rows, rows_of
 
 START = datetime(2024, 1, 1)
 
@@ -75,6 +77,29 @@ def test_a_folder_reads_like_the_table(spark, tmp_path):
     assert rows_of(from_folder.select("received_at").distinct()) == [(datetime(1970, 1, 2),)]
 
 
+def test_every_file_of_a_folder_counts_and_ties_follow_the_path(spark, tmp_path):
+    names = ["a/rev.csv", "b/rev.csv", "c.csv.gz", "d+e.txt", "rev_3", "rev_4"]
+    for value, name in enumerate(names):
+        content = f"Year,State,Value\n2020,A,{value}\n{2000 + value // 2},A,{value}".encode()
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+        os.utime(tmp_path / name, (0, 86_400))
+    (tmp_path / "notes.md").write_text("no table")
+    files = read_deliveries(spark, str(tmp_path))
+    assert files.select("file_id").distinct().count() == files.count() == 7
+    assert rows_of(deliveries.rejected_files(files).select("file_name")) == [("notes.md",)]
+    nothing = deliveries.unrevised(small_table(spark, [], YIELDS))
+    newest = deliveries.newer_revisions(nothing, deliveries.delivered_yields(files))
+    assert_same_rows(newest.select("year", "corn_yield_bu_acre"), [(2000, 1.0), (2001, 3.0), (2002, 5.0), (2020, 5.0)])
+
+
+def test_a_quoted_header_name_may_hold_a_line_break_but_must_close(spark):
+    contents = ['"a\r\n""b""",Year,State,Value\n0,2020,A,1', 'Year,State,Value,"open\n2020,A,1', '2" x,Year\n"']
+    found = rows_of(deliveries.check_headers(file_table(spark, contents)).select("accepted", "found_columns"))
+    assert found == [(True, 'a\r\n"b"|Year|State|Value'), (False, ""), (False, '2" x|Year')]
+    assert rows_of(deliveries.scan_records(file_table(spark, contents))) == [(0, 1, "2020", "A", "1")]
+
+
 def test_an_empty_file_in_a_folder_is_rejected(spark, tmp_path):
     (tmp_path / "late 100%.csv").write_text("Year,State,Value")
     (tmp_path / "cut off.csv").touch()

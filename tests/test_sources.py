@@ -1,3 +1,6 @@
+import csv
+import io
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -5,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from furrow.session import default_settings, shared_folder
-from furrow.sources.csv_files import read_csv, with_line_numbers, write_csv
+from furrow.sources.csv_files import read_csv, with_line_numbers, write_csv, write_single_csv
+from furrow.sources.csv_records import SPLIT
 from furrow.sources.folders import Folder
 from furrow.sources.stored_table import StoredTable
 from furrow.sources.tables import read_path, small_table, write_parquet
-from tests.support import assert_same_rows, csv_lines
+from tests.support import assert_same_rows, csv_lines, physical_plan
 
 
 def pairs(spark, **values):
@@ -17,7 +21,7 @@ def pairs(spark, **values):
 
 
 def test_csv_keeps_awkward_text(spark, tmp_path):
-    names = [" padded ", 'say "hi"', "a,b", "two\nlines", "back\\slash", "É\xa0", "NA", "#1", None]
+    names = [" padded ", 'say "hi"', "a,b", "two\nlines", "a\rb", "a\r\nb", "back\\slash", "É\xa0", "NA", "#1", None]
     table = small_table(spark, [(name, str(n)) for n, name in enumerate(names)], "name string, number string")
     write_csv(table, str(tmp_path / "out"))
     assert_same_rows(read_path(spark, str(tmp_path / "out")), table)
@@ -31,17 +35,41 @@ def test_csv_parts_form_one_sorted_table_and_replace_earlier_ones(spark, tmp_pat
 
 
 @pytest.mark.usefixtures("spread_out")
-@pytest.mark.parametrize(("note", "is_split"), [('"one, ""line"""', True), ('"two\nlines"', False)])
-def test_line_numbers_follow_file_order_and_files_are_split_where_safe(spark, tmp_path, note, is_split):
+@pytest.mark.parametrize("note", ['"one, ""line"""', '2" hail', '"two\nlines"'])
+def test_line_numbers_follow_file_order_and_files_are_split(spark, tmp_path, note):
     for name, numbers in {"b.csv": range(501, 551), "a.csv": range(1, 501)}.items():
         (tmp_path / name).write_text("number,note\n" + "".join(f"{number},{note}\n" for number in numbers))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    try:
-        scan = read_csv(spark, str(tmp_path)).select("number")
-        assert (scan.rdd.getNumPartitions() > 5) == is_split
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        scan = read_csv(spark, str(tmp_path), keep_split=True).drop("note")
+        assert scan.select(F.spark_partition_id()).distinct().count() > 1
+        assert ("Exchange" not in physical_plan(scan)) and scan.select(SPLIT).distinct().count() > 5
         assert_same_rows(with_line_numbers(scan), [(str(number), number) for number in range(1, 551)])
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.usefixtures("spread_out")
+@pytest.mark.parametrize("split_bytes", ["150", "128m"])
+@pytest.mark.parametrize("has_breaks", [False, True], ids=["a record on each line", "line breaks in fields"])
+def test_records_equal_those_of_the_csv_module_at_any_split_size(spark, tmp_path, split_bytes, has_breaks):
+    noise, ends = random.Random(1), ["\n", "\r\n", "\r\n\n"]
+    cells = ["é", "", '2" hail', '"a,b"', '""', '"say ""hi"""', '"closed"after', ' "padded', "x"]
+    if has_breaks:
+        cells += ['"a\nb"', '"\r\n"', '"\n"",""\n"', '"' + "long\n" * 90 + '"', '"a\rb"']
+        ends += ["\r", "\nA,B,C\n"]
+    lines = (",".join(noise.choices(cells, k=noise.randint(2, 4))) + noise.choice(ends) for _ in range(80))
+    text = "A,B,C\r\n" + "".join(lines) + "no,line,end"
+    (tmp_path / "export.csv").write_bytes(text.encode("utf-8-sig"))
+    _, *records = filter(None, csv.reader(io.StringIO(text, newline="")))
+    expected = [(*(cell or None for cell in [*record, ""][:3]), number) for number, record in enumerate(records, 1)]
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        assert_same_rows(with_line_numbers(read_csv(spark, str(tmp_path), keep_split=True)), expected)
+
+
+@pytest.mark.parametrize(("other", "complaint"), [("B,A\n1,2", "different headers"), ('A,B\n"1,2\n3,4', "quoted")])
+def test_a_csv_that_would_be_misread_is_refused(spark, tmp_path, other, complaint):
+    (tmp_path / "a.csv").write_text("A,B\n1,2")
+    (tmp_path / "b.csv").write_text(other)
+    with pytest.raises(ValueError, match=complaint):
+        read_csv(spark, str(tmp_path))
 
 
 @pytest.mark.parametrize("header", ["Year,State", '"Year","State"'])
@@ -119,6 +147,44 @@ def test_a_stopped_write_leaves_the_stored_table_as_it_was(spark, tmp_path, monk
     assert_same_rows(table.read(), [("a", 2)])
 
 
+def test_a_commit_costs_no_more_after_a_thousand_than_after_ten(spark, tmp_path, monkeypatch):
+    table, looks = StoredTable(spark, str(tmp_path), ["key"]), []
+    table.replace(pairs(spark, a=1))
+    exists = Folder.exists
+    monkeypatch.delattr(Folder, "names")
+    monkeypatch.setattr(Folder, "exists", lambda *arguments: looks.append(1) or exists(*arguments))
+
+    def looks_of_a_commit_after(commits):
+        for number in range(len(list(tmp_path.glob("commits/*.json"))), commits):
+            (tmp_path / f"commits/{number:010d}.json").write_text((tmp_path / "commits/0000000000.json").read_text())
+        table.progress()
+        looks.clear()
+        table.upsert(pairs(spark, a=commits))
+        return len(looks)
+
+    assert looks_of_a_commit_after(10) == looks_of_a_commit_after(1000)
+    assert_same_rows(StoredTable(spark, str(tmp_path), ["key"]).read(), [("a", 1000)])
+
+
+def test_a_writer_reclaims_only_superseded_folders_of_its_own(spark, tmp_path):
+    StoredTable(spark, str(tmp_path), ["key"]).replace(pairs(spark, a=0))
+    table = StoredTable(spark, str(tmp_path), ["key"], keep_versions=2)
+    for value in range(1, 5):
+        table.replace(pairs(spark, a=value))
+    assert sorted(int(folder.name[:10]) for folder in (tmp_path / "data").iterdir()) == [0, 3, 4]
+    for value in range(5, 8):
+        table.upsert(pairs(spark, b=value))
+    assert_same_rows(table.read(), [("a", 4), ("b", 7)])
+
+
+def test_a_fingerprint_notices_an_edit_that_keeps_the_size(spark, tmp_path):
+    (tmp_path / "part.csv").write_text("177")
+    before = Folder(spark, str(tmp_path)).fingerprint()
+    assert Folder(spark, str(tmp_path)).fingerprint() == before
+    (tmp_path / "part.csv").write_text("199")
+    assert Folder(spark, str(tmp_path)).fingerprint() != before
+
+
 def test_scratch_data_goes_to_the_folder_that_the_session_names(spark):
     assert Path(spark.conf.get("spark.checkpoint.dir")).as_posix() in shared_folder(spark)
 
@@ -135,3 +201,10 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_single_csv_never_replaces_a_file_of_another_kind(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        write_single_csv(spark.range(1), str(tmp_path / "notes.csv"), ["id"])
+    assert (tmp_path / "notes.csv").read_text() == "keep me"

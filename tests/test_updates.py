@@ -1,5 +1,6 @@
 """Jobs that change stored tables can be stopped, repeated and fed in pieces."""
 
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -9,14 +10,14 @@ from pyspark.sql import functions as F
 from furrow.columns import KEY, MONTH_KEY
 from furrow.functions.periods import local_time
 from furrow.jobs import download, full_refresh, updates
-from furrow.operators import deliveries, seasons
+from furrow.operators import deliveries, panel, seasons
 from furrow.operators.rows import MissingColumnsError
 from furrow.plans.dataset import Dataset
 from furrow.settings import YearRange
 from furrow.sources.folders import PART_PREFIX, Folder
 from furrow.sources.stored_table import StoredTable
 from furrow.sources.tables import table_path
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, sql_result, write_table
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan, rows_of, sql_result, write_table
 
 
 @pytest.fixture
@@ -35,7 +36,8 @@ def test_files_may_be_applied_out_of_order_and_again(spark, data, tmp_path):
     for batch in (files.filter("file_id IN (4, 5)"), files.filter("file_id NOT IN (4, 5)"), files):
         rejected = updates.apply_deliveries(table, batch)
     assert rows_in_last_write(table) == 0
-    assert_matches_sql(table.read().drop("source_received_at"), "upsert_yield_files", data.data_dir)
+    merged = table.read().drop("source_received_at", "source_file_path")
+    assert_matches_sql(merged, "upsert_yield_files", data.data_dir)
     assert_same_rows(rejected.read().select("file_name"), [("case.csv",), ("empty.csv",), ("null.csv",)])
 
 
@@ -63,6 +65,24 @@ def test_a_panel_refresh_needs_only_the_new_rows_and_counts_none_twice(spark, da
         updates.add_new_loads(table, export, archive, months=[5, 6])
 
 
+def test_rows_that_land_late_count_whatever_their_stamp(spark, tmp_path, monkeypatch):
+    today, yesterday, plans = datetime(2025, 9, 2), datetime(2025, 9, 1), []
+    add = panel.add_to_partial_panel
+    monkeypatch.setattr(panel, "add_to_partial_panel", lambda *both: plans.append(physical_plan(both[0])) or add(*both))
+    export = write_table(spark, tmp_path, "yield_raw", [(n, f"202{n}", "A", "100", today) for n in (0, 1)])
+
+    def refresh_with(part, *months):
+        rows = [("A", "2020", month, t2m, "1", stamp) for month, t2m, stamp in months]
+        archive = write_table(spark, tmp_path, "weather_monthly", rows, part)
+        updates.refresh_panel(spark, export, archive, f"{tmp_path}/t")
+        return rows_of(updates.refreshed_panel(StoredTable(spark, f"{tmp_path}/t", KEY)))
+
+    assert refresh_with("a b", ("4", "10", today)) == [(2020, "A", 100, 10, 30, "inserted")]
+    assert refresh_with("c", ("5", "20", today), ("6", "30", yesterday)) == [(2020, "A", 100, 20, 91, "refreshed")]
+    assert re.search(r"PartitionFilters: \[[^\]]*year#\d+ = 2020", plans[0])
+    assert refresh_with("a b", ("4", "40", today), ("7", "10", today)) == [(2020, "A", 100, 25, 122, "inserted")]
+
+
 def test_a_further_restart_of_the_ingest_changes_nothing(spark, data, tmp_path):
     table = StoredTable(spark, str(tmp_path), MONTH_KEY)
     wanted, payloads = data.wanted_locations(), data.table("weather_payloads")
