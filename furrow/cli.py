@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from furrow import plans
-from furrow.jobs import Report, download, full_refresh, live, modeling, preparation, updates
+from furrow.jobs import Report, download, full_refresh, handoff, live, modeling, preparation, updates
 from furrow.session import build_session
 from furrow.settings import YearRange
 from furrow.sources.csv_files import write_csv
@@ -42,6 +42,10 @@ COMMANDS = {
     "tune": modeling.tune_model,
     "evaluate": modeling.evaluate_model,
     "score-scenarios": modeling.answer_scenarios,
+    "backtest": modeling.backtest,
+    "backtest-state": modeling.backtest_state,
+    "forecast": modeling.forecast,
+    "export-handoff": handoff.export_handoff_files,
     "merge-yield-files": updates.merge_yield_files,
     "merge-weather": updates.merge_weather_download,
     "refresh-panel": updates.refresh_panel,
@@ -52,6 +56,7 @@ COMMANDS = {
 
 _YEARS = {"type": YearRange.parse, "metavar": "FIRST-LAST"}
 _OPTIONS = {
+    "connections": {"help": "requests that may be under way at once", "type": int},
     "data_dir": {"help": "folder with one NAME.parquet per input table"},
     "depths": {"help": "tree depths to try", "type": int, "nargs": "+"},
     "download_path": {"help": "monthly table written by ingest-weather"},
@@ -61,6 +66,8 @@ _OPTIONS = {
     "files_path": {"help": "folder of delivered CSV files, or a Parquet table of them"},
     "files_per_batch": {"help": "most input files to take into one batch", "type": int},
     "fresh": {"help": "redo finished stages too", "action": "store_true"},
+    "handoff_headers": {"help": "write Year, State, Month, T2M and PRECTOTCORR as headers", "action": "store_true"},
+    "keep_versions": {"help": "delete this run's folders once so many latest versions do not need them", "type": int},
     "locations_path": {"help": "table with state, lat and lon"},
     "max_depth": {"help": "depth of the trees", "type": int},
     "model_path": {"help": "model folder, or a forest's node table"},
@@ -73,7 +80,9 @@ _OPTIONS = {
     "quarantine": {"help": "folder for the discarded rows"},
     "replay_path": {"help": "answer from these landed responses, without any network"},
     "requests_path": {"help": "what-if requests"},
+    "requests_per_commit": {"help": "responses to land at a time", "type": int},
     "requests_per_second": {"help": "pace of the whole job; 0 for no limit", "type": float},
+    "single_files": {"help": "write each table as one file instead of a folder of parts", "action": "store_true"},
     "state": {"help": "state name, in any case"},
     "stream": {"help": "the table to keep current", "choices": live.STREAMS},
     "strict": {"help": "fail on a year with a fraction", "action": "store_true"},
@@ -83,6 +92,7 @@ _OPTIONS = {
     "trees": {"help": "number of trees", "type": int},
     "variables": {"help": "variables to request", "nargs": "+"},
     "weather_path": {"help": "monthly weather with state, year, month, t2m and prectotcorr"},
+    "year": {"help": "test year", "type": int},
     "years": {"help": "years of weather", **_YEARS},
     "yields_path": {"help": "cleaned yields, or the raw export"},
 }

@@ -17,3 +17,6 @@ PANEL_COLUMNS = ["year", "state", *PANEL_MEASURES]
 
 NUMERIC_INPUTS = ["year", TEMP, RAIN]
 MODEL_INPUTS = ["state", *NUMERIC_INPUTS]
+
+# The spelling of these columns in the CSV files that existing scripts and dashboards read.
+HANDOFF_HEADERS = {"year": "Year", "state": "State", "month": "Month", "t2m": "T2M", "prectotcorr": "PRECTOTCORR"}

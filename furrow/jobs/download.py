@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.columns import KEY, MONTH_KEY, WEATHER_COLUMNS
+from furrow.columns import HANDOFF_HEADERS, KEY, MONTH_KEY, WEATHER_COLUMNS
 from furrow.jobs import Report
 from furrow.jobs.inputs import read_yields
 from furrow.operators import locations, profiling, responses, seasons
@@ -28,6 +28,8 @@ def fetch_weather(
     years: YearRange = WEATHER_YEARS,
     variables: Sequence[str] = FetchSettings.variables,
     requests_per_second: float = FetchSettings.requests_per_second,
+    connections: int = FetchSettings.connections,
+    requests_per_commit: int = FetchSettings.requests_per_commit,
     replay_path: str | None = None,
     only_failed: bool = False,
 ) -> Report:
@@ -39,7 +41,14 @@ def fetch_weather(
     if replay_path:
         wanted = weather_service.with_recordings(wanted, spark.read.parquet(replay_path))
         transport, requests_per_second = weather_service.replay_transport, None
-    settings = FetchSettings(endpoint, years, tuple(variables), requests_per_second=requests_per_second)
+    settings = FetchSettings(
+        endpoint,
+        years,
+        tuple(variables),
+        requests_per_second=requests_per_second,
+        connections=connections,
+        requests_per_commit=requests_per_commit,
+    )
     landed = weather_service.fetch_responses(wanted, output, transport, settings)
     return {"landed": landed.agg(F.count("*").alias("responses"), F.count("error").alias("request_errors"))}
 
@@ -52,6 +61,7 @@ def ingest_responses(
     yields_path: str | None = None,
     years: YearRange = WEATHER_YEARS,
     months: Sequence[int] = GROWING_MONTHS,
+    handoff_headers: bool = False,
 ) -> Report:
     """Flatten landed responses into monthly and season CSVs, and list the failed and the skipped states beside them."""
     listed, payloads = read_path(spark, locations_path), spark.read.parquet(payloads_path)
@@ -62,8 +72,9 @@ def ingest_responses(
     rate_sums = checkpoint(seasons.season_rate_sums(monthly, months))
     failed = checkpoint(responses.failed_states(wanted, payloads))
     skipped = locations.unlocated_states(listed, wanted if states is None else states)
-    write_csv(monthly, f"{output}/monthly.csv", sort_by=MONTH_KEY)
-    write_csv(rate_sums, f"{output}/seasons.csv", sort_by=KEY)
+    headers = HANDOFF_HEADERS if handoff_headers else {}
+    write_csv(monthly.withColumnsRenamed(headers), f"{output}/monthly.csv", sort_by=MONTH_KEY)
+    write_csv(rate_sums.withColumnsRenamed(headers), f"{output}/seasons.csv", sort_by=KEY)
     write_csv(failed, f"{output}/failed_states.csv", sort_by=["state"])
     write_csv(skipped, f"{output}/skipped_states.csv", sort_by=["state"])
     return {

@@ -23,30 +23,32 @@ def start_stream(
     every: str | None = None,
     files_per_batch: int | None = None,
     months: Sequence[int] = GROWING_MONTHS,
+    keep_versions: int | None = None,
 ) -> LiveTable:
     """Start one of ``STREAMS``, or resume it if ``path`` has been used for it before, with the same season."""
 
     def feed(table: str) -> DataFrame:
         return read_feed(spark, table_path(data_dir, table), table, files_per_batch)
 
+    upkeep = {"every": every, "keep_versions": keep_versions}
     match stream:
         case "yields":
-            return jobs.maintain_yields(feed("yield_raw"), path, every=every)
+            return jobs.maintain_yields(feed("yield_raw"), path, **upkeep)
         case "seasons":
-            return jobs.maintain_seasons(feed("weather_monthly"), path, months=months, every=every)
+            return jobs.maintain_seasons(feed("weather_monthly"), path, months=months, **upkeep)
         case "panel":
-            return jobs.maintain_panel(feed("yield_raw"), feed("weather_monthly"), path, months=months, every=every)
+            return jobs.maintain_panel(feed("yield_raw"), feed("weather_monthly"), path, months=months, **upkeep)
         case "downloaded-seasons":
-            return jobs.maintain_downloaded_seasons(feed("weather_payloads"), path, months=months, every=every)
+            return jobs.maintain_downloaded_seasons(feed("weather_payloads"), path, months=months, **upkeep)
         case "fetch-health":
-            return jobs.maintain_fetch_health(feed("weather_payloads"), path, every=every)
+            return jobs.maintain_fetch_health(feed("weather_payloads"), path, **upkeep)
         case "answers":
             forest = load_forest(read_table(spark, data_dir, "forest_nodes"))
             fixed_panel = panel.join_panel(
                 yields.clean_yields(read_table(spark, data_dir, "yield_raw")),
                 seasons.season_totals(weather.complete_rows(read_table(spark, data_dir, "weather_monthly")), months),
             )
-            return jobs.maintain_answers(feed("scenarios"), forest, fixed_panel, path, every=every)
+            return jobs.maintain_answers(feed("scenarios"), forest, fixed_panel, path, **upkeep)
     raise ValueError(f"There is no stream {stream!r}; choose from {STREAMS}.")
 
 
@@ -58,8 +60,9 @@ def follow_stream(
     every: str | None = None,
     files_per_batch: int | None = None,
     months: Sequence[int] = GROWING_MONTHS,
+    keep_versions: int | None = None,
 ) -> Report:
     """Keep a stored table current from the files that arrive in a data folder."""
-    live = start_stream(spark, stream, data_dir, output, every, files_per_batch, months)
+    live = start_stream(spark, stream, data_dir, output, every, files_per_batch, months, keep_versions)
     live.wait()
     return {stream: live.table.read().groupBy().count() if live.table.exists() else "No rows have arrived yet."}

@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.columns import KEY, YIELD
+from furrow.functions.text import normalize_key
 from furrow.jobs import Report
-from furrow.jobs.inputs import read_model, read_modeling_panel, read_requests
+from furrow.jobs.inputs import read_choices, read_model, read_modeling_panel, read_requests, read_yields
 from furrow.models import experiments, inspection, scoring
 from furrow.models.base import NoImportancesError
 from furrow.models.trained import FOREST_DEPTH, FOREST_TREES, TrainedModel, TrainingSet, random_forest
-from furrow.operators import evaluation, profiling
+from furrow.operators import climate, evaluation, profiling, weather
 from furrow.operators.scenarios import ScenarioDefaults, distinct_requests
 from furrow.session import checkpoint
-from furrow.settings import TEST_YEARS, TRAIN_YEARS, YearRange
-from furrow.sources.tables import small_table, write_parquet
+from furrow.settings import GROWING_MONTHS, TEST_YEARS, TRAIN_YEARS, YearRange
+from furrow.sources.tables import read_path, small_table, write_parquet
 
 
 def evaluate_model(
@@ -59,6 +60,52 @@ def answer_scenarios(
     return {"answers": counts}
 
 
+def backtest(
+    spark: SparkSession,
+    requests_path: str,
+    panel_path: str,
+    model_path: str,
+    output: str,
+    test_years: YearRange = TEST_YEARS,
+) -> Report:
+    """Check a saved model on the state and test year of each request, and save the answers as Parquet."""
+    model, panel = read_model(spark, model_path), read_modeling_panel(spark, panel_path)
+    answers = scoring.backtest_requests(model, read_choices(spark, requests_path), panel, test_years)
+    by_status = write_parquet(answers, output).groupBy("status")
+    return {"requests": by_status.agg(F.count("*").alias("count"), F.avg("abs_error").alias("mae")).orderBy("status")}
+
+
+def backtest_state(
+    spark: SparkSession,
+    panel_path: str,
+    model_path: str,
+    state: str,
+    year: int | None = None,
+    test_years: YearRange = TEST_YEARS,
+) -> Report:
+    """Show one state's weather, yield, prediction and error in a test year, by default its latest."""
+    model, panel = read_model(spark, model_path), profiling.only_state(read_modeling_panel(spark, panel_path), state)
+    request = small_table(spark, [(0, state, year)], "scenario_id long, state string, year int")
+    request = request.withColumn("state", normalize_key(F.col("state")))
+    return {"backtest": scoring.backtest_requests(model, request, panel, test_years).drop("scenario_id")}
+
+
+def forecast(
+    spark: SparkSession,
+    yields_path: str,
+    weather_path: str,
+    model_path: str,
+    output: str,
+    months: Sequence[int] = GROWING_MONTHS,
+    train_years: YearRange = TRAIN_YEARS,
+) -> Report:
+    """Predict the harvests that have weather but no yield with a saved model, and save them as Parquet."""
+    measured = weather.measured_rows(weather.complete_rows(read_path(spark, weather_path)))
+    outlooks = climate.unreported_seasons(measured, read_yields(spark, yields_path), months, train_years)
+    forecasts = write_parquet(read_model(spark, model_path).score(outlooks), output)
+    return {"forecasts": profiling.table_shape(forecasts, F.count("prediction").alias("predicted"))}
+
+
 def train_model(
     spark: SparkSession,
     panel_path: str,

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.columns import KEY, MONTH_KEY, RAIN
+from furrow.columns import HANDOFF_HEADERS, KEY, MONTH_KEY, RAIN
 from furrow.jobs import Report
 from furrow.jobs.inputs import read_deliveries, read_export, read_modeling_panel, read_panel, read_yields
 from furrow.operators import deliveries, panel, profiling, seasons, weather, yields
@@ -16,12 +16,17 @@ from furrow.sources.tables import read_path, write_parquet
 
 
 def clean_export(
-    spark: SparkSession, export_path: str, output: str, quarantine: str | None = None, strict: bool = False
+    spark: SparkSession,
+    export_path: str,
+    output: str,
+    quarantine: str | None = None,
+    strict: bool = False,
+    handoff_headers: bool = False,
 ) -> Report:
     """Clean the yield export into a sorted CSV, and optionally keep the discarded rows with their reasons."""
     export = read_export(spark, export_path)
     cleaned = checkpoint(yields.clean_yields(export, strict))
-    write_csv(cleaned, output, sort_by=KEY)
+    _save_sorted(cleaned, output, handoff_headers)
     report = _describe("yields", cleaned, KEY, preview_rows=10)
     if quarantine:
         rejected = write_parquet(yields.rejected_rows(export), quarantine)
@@ -49,25 +54,35 @@ def scan_deliveries(spark: SparkSession, files_path: str, output: str) -> Report
 
 
 def save_panel(
-    spark: SparkSession, yields_path: str, weather_path: str, output: str, months: Sequence[int] = GROWING_MONTHS
+    spark: SparkSession,
+    yields_path: str,
+    weather_path: str,
+    output: str,
+    months: Sequence[int] = GROWING_MONTHS,
+    handoff_headers: bool = False,
 ) -> Report:
     """Build the modeling panel, with rain in millimeters, and save it as a sorted CSV."""
     monthly = weather.complete_rows(read_path(spark, weather_path))
     joined = checkpoint(panel.join_panel(read_yields(spark, yields_path), seasons.season_totals(monthly, months)))
-    write_csv(joined, output, sort_by=KEY)
+    _save_sorted(joined, output, handoff_headers)
     return {"panel": profiling.table_shape(joined, F.min(RAIN).alias("min_rain"), F.max(RAIN).alias("max_rain"))}
 
 
 def save_rate_sum_panel(
-    spark: SparkSession, yields_path: str, weather_path: str, output: str, months: Sequence[int] = GROWING_MONTHS
+    spark: SparkSession,
+    yields_path: str,
+    weather_path: str,
+    output: str,
+    months: Sequence[int] = GROWING_MONTHS,
+    handoff_headers: bool = False,
 ) -> Report:
     """Save ``output/seasons.csv`` and ``output/panel.csv`` with rain as a sum of daily rates, and report each step."""
     monthly = weather.complete_rows(read_path(spark, weather_path))
     cleaned = checkpoint(read_yields(spark, yields_path))
     rate_sums = checkpoint(seasons.season_rate_sums(monthly, months))
     joined = checkpoint(panel.join_panel(cleaned, rate_sums))
-    write_csv(rate_sums, f"{output}/seasons.csv", sort_by=KEY)
-    write_csv(joined, f"{output}/panel.csv", sort_by=KEY)
+    _save_sorted(rate_sums, f"{output}/seasons.csv", handoff_headers)
+    _save_sorted(joined, f"{output}/panel.csv", handoff_headers)
     return {
         **_describe("yields", cleaned, KEY),
         **_describe("months", monthly, MONTH_KEY),
@@ -102,5 +117,9 @@ def save_split(
     return {name: profiling.table_shape(write_parquet(rows, f"{output}/{name}")) for name, rows in sets}
 
 
+def _save_sorted(rows: DataFrame, path: str, handoff_headers: bool) -> None:
+    write_csv(rows.withColumnsRenamed(HANDOFF_HEADERS if handoff_headers else {}), path, sort_by=KEY)
+
+
 def _describe(title: str, rows: DataFrame, order: Sequence[str], preview_rows: int = 5) -> Report:
     return {title: profiling.table_shape(rows), f"first {title}": profiling.first_rows(rows, order, preview_rows)}

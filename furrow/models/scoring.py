@@ -10,6 +10,7 @@ from furrow.models.base import YieldModel
 from furrow.operators.evaluation import error_metrics
 from furrow.operators.panel import split_label
 from furrow.operators.scenarios import ScenarioDefaults, vary_weather
+from furrow.operators.skew import salted_join
 from furrow.session import checkpoint
 from furrow.settings import TEST_YEARS, TRAIN_YEARS, YearRange
 
@@ -33,6 +34,46 @@ def backtest_points(model: YieldModel, panel: DataFrame, test: YearRange = TEST_
     return model.score(points).withColumn("abs_error", F.abs(F.col("prediction") - F.col("actual")))
 
 
+def backtest_requests(
+    model: YieldModel, requests: DataFrame, panel: DataFrame, test: YearRange = TEST_YEARS
+) -> DataFrame:
+    """The observed weather, actual yield, prediction and error for the state and test year of each normalized request.
+
+    A null year asks for the state's latest test year. ``status`` is ``observed``, or says why not: ``unknown_state``,
+    ``year_unavailable``, or ``no_test_years``, where the first test year is predicted from the state's mean weather.
+    Each state and year is scored once, however many requests ask for it.
+    """
+    state = Window.partitionBy("state")
+    has_tests = F.bool_or(test.holds()).over(state)
+    points = panel.select(
+        "state",
+        F.when(has_tests, F.col("year")).otherwise(test.first).alias("year"),
+        *(F.when(has_tests, F.col(name)).otherwise(F.avg(name).over(state)).alias(name) for name in (TEMP, RAIN)),
+        F.when(has_tests, F.col(YIELD)).alias("actual"),
+        F.when(has_tests, test.holds()).otherwise(F.col("year") == F.min("year").over(state)).alias("is_point"),
+    )
+    offers = model.score(points.filter("is_point")).groupBy("state").agg(
+        F.collect_list(F.struct("year", TEMP, RAIN, "actual", "prediction")).alias("points"),
+        F.max("year").alias("latest"),
+        F.count("actual").alias("test_years"),
+    )
+    year = F.when(F.col("test_years") == 0, F.col("latest")).otherwise(F.coalesce("year", "latest"))
+    status = (
+        F.when(F.col("points").isNull(), "unknown_state")
+        .when(F.col("test_years") == 0, "no_test_years")
+        .when(F.col("point").isNull(), "year_unavailable")
+        .otherwise("observed")
+    )
+    return (
+        salted_join(requests.select("scenario_id", *KEY), offers, ["state"], spread_by="scenario_id")
+        .withColumn("year", year)
+        .withColumn("point", F.get(F.filter("points", lambda point: point["year"] == F.col("year")), 0))
+        .withColumn("point", F.col("point").dropFields("year"))
+        .select("scenario_id", *KEY, status.alias("status"), "point.*")
+        .withColumn("abs_error", F.abs(F.col("prediction") - F.col("actual")))
+    )
+
+
 def answer_requests(
     model: YieldModel, requests: DataFrame, defaults: ScenarioDefaults, test: YearRange = TEST_YEARS
 ) -> DataFrame:

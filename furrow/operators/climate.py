@@ -1,13 +1,16 @@
 """Normal weather, and the regions that depart from it together."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from furrow.columns import KEY
+from furrow.columns import KEY, RAIN, TEMP
 from furrow.operators.components import connected_components
 from furrow.operators.skew import salted_join
+from furrow.operators.weather import means_by_month, monthly_rain_mm
 from furrow.session import checkpoint
-from furrow.settings import TRAIN_YEARS, YearRange
+from furrow.settings import GROWING_MONTHS, TRAIN_YEARS, YearRange
 
 
 def normals(series: DataFrame, baseline: YearRange = TRAIN_YEARS) -> DataFrame:
@@ -31,6 +34,31 @@ def normals(series: DataFrame, baseline: YearRange = TRAIN_YEARS) -> DataFrame:
     )
 
 
+def unreported_seasons(
+    measured: DataFrame, yields: DataFrame, months: Sequence[int] = GROWING_MONTHS, baseline: YearRange = TRAIN_YEARS
+) -> DataFrame:
+    """The season weather of each state and year that has measured season months but no yield, finished or not.
+
+    A missing month takes the state's mean for that calendar month over ``baseline``. If it has none, the weather is
+    null. The months are columns of one row per year, so the measured rows are read and shuffled once.
+    """
+    temps, rains = [f"temp_{month}" for month in months], [f"rain_{month}" for month in months]
+    means = [*means_by_month(F.col("t2m"), months), *means_by_month(monthly_rain_mm(), months)]
+    in_season = measured.filter(F.col("month").isin(*months))
+    years = in_season.groupBy(KEY).agg(*(mean.alias(name) for mean, name in zip(means, temps + rains)))
+
+    def filled(name: str) -> Column:
+        return F.coalesce(name, F.avg(F.when(baseline.holds(), F.col(name))).over(Window.partitionBy("state")))
+
+    outlooks = years.select(
+        *KEY,
+        sum(F.col(name).isNotNull().cast("int") for name in temps).alias("observed_months"),
+        (sum(map(filled, temps)) / len(months)).alias(TEMP),
+        sum(map(filled, rains)).alias(RAIN),
+    )
+    return outlooks.join(yields, KEY, "left_anti")
+
+
 def drought_regions(anomalies: DataFrame, neighbors: DataFrame, dry_below: float = -1.0) -> DataFrame:
     """Group the states that are dry in the same year and joined by chains of neighbors.
 

@@ -31,7 +31,7 @@ def last_responses(payloads: DataFrame) -> DataFrame:
 def with_failure_reason(responses: DataFrame) -> DataFrame:
     """Add ``reason``, the first thing that makes a response unusable, or null. No monthly entry is decoded."""
     parsed = _parse(responses, periods=[])
-    is_json = _is_one_document(F.col("untyped"))
+    is_json = _is_one_document(F.col("untyped"), F.col("untyped.documents"), _marker())
     # A shape other than the expected one also upsets the typed parse, so failures are parsed again without a type.
     checked = with_columns_once(parsed, {"untyped": F.when(~_is_usable(), _read_envelope("string"))})
     reason = (
@@ -106,27 +106,39 @@ def _parse(responses: DataFrame, periods: Sequence[str]) -> DataFrame:
     """Add ``parsed``. Periods are struct fields, which the parser finds by hash; a map would be searched per month."""
     entries = ",".join(f"`{period}`:string" for period in periods)
     variables = ",".join(f"{variable}:struct<{entries}>" for variable in VARIABLES.values())
-    document = f"struct<properties:struct<parameter:struct<{variables}>>>"
+    document = f"struct<properties:struct<parameter:struct<{variables}>>,seal:string>"
     return with_columns_once(responses, {"parsed": _read_envelope(document)})
 
 
+def _seal() -> Column:
+    return F.xxhash64("body").cast("string")
+
+
+def _marker() -> Column:
+    return F.concat(F.lit('{"seal":"'), _seal(), F.lit('"}'))
+
+
 def _read_envelope(document_type: str) -> Column:
-    """Parse the body of a successful request inside an envelope, since ``from_json`` ignores text after a value."""
-    envelope = F.concat(F.lit('{"documents":['), "body", F.lit('],"closed":true}'))
-    schema = f"documents array<{document_type}>, closed boolean, unread string"
+    """Parse the body of a successful request between two markers, since ``from_json`` ignores text after a value.
+
+    The markers hold a hash of the body, so a body that closes the envelope or opens another cannot supply them.
+    """
+    envelope = F.concat(F.lit('{"documents":['), _marker(), F.lit(","), "body", F.lit(","), _marker(), F.lit("]}"))
+    schema = f"documents array<{document_type}>, unread string"
     return F.when(F.col("error").isNull(), F.from_json(envelope, schema, _STRICT_JSON))
 
 
-def _is_one_document(envelope: Column) -> Column:
-    return envelope["unread"].isNull() & envelope["closed"].isNotNull() & (F.size(envelope["documents"]) == 1)
+def _is_one_document(envelope: Column, elements: Column, marker: Column) -> Column:
+    is_enclosed = F.get(elements, 0).eqNullSafe(marker) & F.get(elements, 2).eqNullSafe(F.get(elements, 0))
+    return envelope["unread"].isNull() & is_enclosed & (F.size(elements) == 3)
 
 
 def _variables() -> Column:
-    return F.get("parsed.documents", 0)["properties"]["parameter"]
+    return F.get("parsed.documents", 1)["properties"]["parameter"]
 
 
 def _is_usable() -> Column:
-    usable = _is_one_document(F.col("parsed"))
+    usable = _is_one_document(F.col("parsed"), F.col("parsed.documents.seal"), _seal())
     for variable in VARIABLES.values():
         usable &= _variables()[variable].isNotNull()
     return usable

@@ -4,17 +4,19 @@
 """
 
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.columns import MONTH_KEY
+from furrow.columns import MONTH_KEY, RAIN, TEMP, YIELD
 from furrow.functions.periods import local_time
-from furrow.jobs import download, full_refresh, updates
+from furrow.jobs import download, full_refresh, handoff, updates
 from furrow.operators import responses, seasons, weather
 from furrow.plans.dataset import Dataset
-from furrow.session import checkpoint, scratch_path
+from furrow.session import checkpoint, run_side_by_side, scratch_path
 from furrow.settings import GROWING_MONTHS
+from furrow.sources.csv_files import read_csv, with_line_numbers
 from furrow.sources.stored_table import StoredTable
 from furrow.sources.tables import table_path
 from furrow.sources.weather_service import FetchSettings, fetch_responses, replay_transport, with_recordings
@@ -24,7 +26,7 @@ def fetch_point_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request every wanted location's weather and land the answers, replaying recorded responses for the network."""
     data = Dataset(spark, data_dir)
     wanted = with_recordings(data.wanted_locations(), data.table("weather_payloads"))
-    unpaced = FetchSettings(requests_per_second=None)
+    unpaced = FetchSettings(requests_per_second=None, requests_per_commit=None)
     landed = fetch_responses(wanted, scratch_path(spark, "responses"), replay_transport, unpaced)
     return landed.select("state", "lat", "lon", "body", "error")
 
@@ -87,3 +89,31 @@ def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain from export and responses to scored panel, and describe what each stage wrote."""
     paths = (table_path(data_dir, name) for name in ("yield_raw", "locations", "weather_payloads", "forest_nodes"))
     return full_refresh.refresh_all(spark, *paths, output=scratch_path(spark, "full-refresh"))["stages"]
+
+
+def export_handoff_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the five CSV tables that existing scripts read, and return every record as it reads back."""
+    paths = (table_path(data_dir, name) for name in ("yield_raw", "locations", "weather_payloads"))
+    output = scratch_path(spark, "handoff")
+
+    def read_back(name: str) -> DataFrame:
+        records = with_line_numbers(read_csv(spark, f"{output}/{name}.csv", keep_split=True))
+        header = records.drop("line_no").columns
+
+        def field(kind: str, *spellings: str) -> Column:
+            return next((F.col(one) for one in spellings if one in header), F.lit(None)).cast(kind)
+
+        return records.select(
+            F.lit(name).alias("table_name"),
+            F.col("line_no").alias("record_no"),
+            F.lit(",".join(header)).alias("header_line"),
+            field("string", "State").alias("state"),
+            field("int", "Year").alias("year"),
+            field("int", "Month").alias("month"),
+            field("double", YIELD).alias(YIELD),
+            field("double", "T2M", TEMP).alias("temperature"),
+            field("double", "PRECTOTCORR", RAIN).alias("rain"),
+        )
+
+    names = list(handoff.export_handoff_files(spark, *paths, output))
+    return reduce(DataFrame.union, run_side_by_side(spark, read_back, names))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from furrow.columns import KEY
 from furrow.models import inspection, scoring
 from furrow.models.saved_forest import EXPLANATION
-from furrow.operators import evaluation
+from furrow.operators import climate, evaluation
 from furrow.plans.dataset import Dataset
 from furrow.settings import TEST_YEARS
 
@@ -50,6 +50,18 @@ def backtest_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.backtest_points(data.forest(), data.panel())
 
 
+def backtest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved forest against the state and test year that each request chooses."""
+    data = Dataset(spark, data_dir)
+    return scoring.backtest_requests(data.forest(), data.requests(), data.panel())
+
+
+def forecast_unreported_yields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A prediction for every harvest that has season weather but no yield yet, with normals for the months to come."""
+    data = Dataset(spark, data_dir)
+    return data.forest().score(climate.unreported_seasons(data.measured_weather(), data.yields()))
+
+
 def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the saved forest beats simple guesses that use no weather."""
     data = Dataset(spark, data_dir)

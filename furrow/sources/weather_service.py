@@ -1,5 +1,6 @@
 """Download monthly weather, with one request per location."""
 
+import math
 import time
 import urllib.parse
 import urllib.request
@@ -15,7 +16,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from furrow.operators.responses import NO_RESPONSE, VARIABLES, last_responses
 from furrow.operators.rows import require_columns
+from furrow.session import checkpoint
 from furrow.settings import WEATHER_YEARS, YearRange
+from furrow.sources.folders import Folder
 
 # The public monthly point service of NASA POWER.
 DEFAULT_ENDPOINT = "https://power.larc.nasa.gov/api/temporal/monthly/point"
@@ -39,7 +42,7 @@ class FetchSettings:
     """What to ask for, and how fast.
 
     ``requests_per_second`` limits the whole job, which then runs as ``connections`` tasks that share the pace equally.
-    None lifts the limit.
+    None lifts the limit. Responses are landed about ``requests_per_commit`` at a time, or with None all at once.
     """
 
     endpoint: str = DEFAULT_ENDPOINT
@@ -48,6 +51,7 @@ class FetchSettings:
     timeout_seconds: float = 40.0
     requests_per_second: float | None = 4.0
     connections: int = 4
+    requests_per_commit: int | None = 2_000
 
 
 @dataclass(frozen=True)
@@ -96,13 +100,15 @@ def fetch_responses(
     """Request every location's series, add the responses to the table at ``landing_path``, and return that table.
 
     A failure becomes the ``error`` of its own row. Since callers only see the landed rows, no later step or lost
-    executor can send a request again. A task that is lost during the download itself repeats its own requests.
+    executor can send a request again. A stopped job keeps the chunks that it has landed, and a lost task repeats only
+    its share of one chunk. Every ``response_id`` is unique and above those that were in the table before.
     """
     locations = require_columns(locations, ["state", "lat", "lon"], "The location table")
-    pause = 0.0
-    if settings.requests_per_second:
-        locations = locations.repartition(settings.connections, "state")
-        pause = settings.connections / settings.requests_per_second
+    spark, schema = locations.sparkSession, from_arrow_schema(_LANDED, prefer_timestamp_ntz=True)
+    pause = settings.connections / settings.requests_per_second if settings.requests_per_second else 0.0
+    last_id = 0
+    if Folder(spark, landing_path).exists():
+        last_id = spark.read.schema(schema).parquet(landing_path).agg(F.max("response_id")).first()[0] or 0
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turns = _turns(pause)
@@ -112,9 +118,21 @@ def fetch_responses(
                 responses = [_respond(location, transport, settings) for location, _ in zip(waiting, turns)]
                 yield pa.RecordBatch.from_pylist(responses, _LANDED)
 
-    schema = from_arrow_schema(_LANDED, prefer_timestamp_ntz=True)
-    locations.mapInArrow(fetch, schema).write.mode("append").parquet(landing_path)
-    return locations.sparkSession.read.schema(schema).parquet(landing_path)
+    numbered = locations.withColumn("response_id", F.monotonically_increasing_id() + (last_id + 1))
+    for chunk in _chunks(numbered, settings.requests_per_commit):
+        dealt = chunk.repartition(settings.connections) if pause else chunk
+        dealt.mapInArrow(fetch, schema).write.mode("append").parquet(landing_path)
+    return spark.read.schema(schema).parquet(landing_path)
+
+
+def _chunks(locations: DataFrame, size: int | None) -> Iterator[DataFrame]:
+    if size is None:
+        yield locations
+        return
+    locations = checkpoint(locations)
+    count = max(math.ceil(locations.count() / size), 1)
+    for number in range(count):
+        yield locations.filter(F.pmod(F.xxhash64("response_id"), F.lit(count)) == number)
 
 
 def _turns(pause: float) -> Iterator[None]:
@@ -144,4 +162,4 @@ def _respond(location: Mapping[str, Any], transport: Transport, settings: FetchS
     except Exception as failure:
         body, error = None, str(failure)
     now = datetime.now(timezone.utc).replace(tzinfo=None)
-    return {**location, "response_id": time.time_ns(), "body": body, "error": error, "fetched_at": now}
+    return {**location, "body": body, "error": error, "fetched_at": now}

@@ -1,4 +1,7 @@
-"""The streaming jobs. Each keeps its table and its progress under ``path``, and resumes when given the same again."""
+"""The streaming jobs. Each keeps its table and its progress under ``path``, and resumes when given the same again.
+
+With ``keep_versions``, a job reclaims the superseded folders that it wrote; see ``StoredTable``.
+"""
 
 from collections.abc import Sequence
 
@@ -16,28 +19,41 @@ from furrow.sources.stored_table import StoredTable
 from furrow.streaming.feeds import LiveTable, start, upsert_into
 
 
-def maintain_yields(export: DataFrame, path: str, every: str | None = None) -> LiveTable:
+def maintain_yields(
+    export: DataFrame, path: str, every: str | None = None, keep_versions: int | None = None
+) -> LiveTable:
     """Keep the first valid yield of each state and year. A late row with a lower ``line_no`` replaces the one held."""
-    return upsert_into(StoredTable(export.sparkSession, path, KEY), yields.first_yields(export), every)
+    table = StoredTable(export.sparkSession, path, KEY, keep_versions=keep_versions)
+    return upsert_into(table, yields.first_yields(export), every)
 
 
 def maintain_seasons(
-    archive: DataFrame, path: str, months: Sequence[int] = GROWING_MONTHS, every: str | None = None
+    archive: DataFrame,
+    path: str,
+    months: Sequence[int] = GROWING_MONTHS,
+    every: str | None = None,
+    keep_versions: int | None = None,
 ) -> LiveTable:
     """Keep each season's temperature and rain to date."""
     to_date = seasons.seasons_to_date(weather.complete_rows(archive), months)
-    return upsert_into(StoredTable(archive.sparkSession, path, KEY), to_date, every)
+    table = StoredTable(archive.sparkSession, path, KEY, keep_versions=keep_versions)
+    return upsert_into(table, to_date, every)
 
 
 def maintain_panel(
-    export: DataFrame, archive: DataFrame, path: str, months: Sequence[int] = GROWING_MONTHS, every: str | None = None
+    export: DataFrame,
+    archive: DataFrame,
+    path: str,
+    months: Sequence[int] = GROWING_MONTHS,
+    every: str | None = None,
+    keep_versions: int | None = None,
 ) -> LiveTable:
     """Keep the panel, whichever of a yield and its weather comes first.
 
     Both streams feed one aggregation, which holds a few numbers per state and year. A join of two streams would have
     to hold all their rows.
     """
-    table = StoredTable(export.sparkSession, path, KEY)
+    table = StoredTable(export.sparkSession, path, KEY, keep_versions=keep_versions)
     return upsert_into(table, panel.partial_panel(export, archive, months), every, panel.finish_panel)
 
 
@@ -47,6 +63,7 @@ def maintain_downloaded_seasons(
     years: YearRange = WEATHER_YEARS,
     months: Sequence[int] = GROWING_MONTHS,
     every: str | None = None,
+    keep_versions: int | None = None,
 ) -> LiveTable:
     """Keep the seasons of each state's newest usable response. The unusable ones go to ``path/failures`` as Parquet."""
 
@@ -54,25 +71,33 @@ def maintain_downloaded_seasons(
         return seasons.season_rate_sums(responses.explode_series(series, years, months), months, [*KEY, "response_id"])
 
     newest = keep_last(responses.usable_series(payloads, years, months), ["state"], ["response_id"])
-    live = upsert_into(StoredTable(payloads.sparkSession, path, KEY), newest, every, to_seasons)
+    table = StoredTable(payloads.sparkSession, path, KEY, keep_versions=keep_versions)
+    live = upsert_into(table, newest, every, to_seasons)
     failures = responses.with_failure_reason(payloads).dropna(subset="reason").drop("body")
     failure_writer = failures.writeStream.format("parquet").option("path", f"{path}/failures")
     failure_query = start(payloads.sparkSession, failure_writer, f"{path}/failure_stream", every)
     return LiveTable(live.table, [*live.queries, failure_query])
 
 
-def maintain_fetch_health(payloads: DataFrame, path: str, every: str | None = None) -> LiveTable:
+def maintain_fetch_health(
+    payloads: DataFrame, path: str, every: str | None = None, keep_versions: int | None = None
+) -> LiveTable:
     """Keep the number of responses and failures of each hour."""
-    table = StoredTable(payloads.sparkSession, path, ["hour_start"])
+    table = StoredTable(payloads.sparkSession, path, ["hour_start"], keep_versions=keep_versions)
     return upsert_into(table, responses.hourly_health(payloads), every)
 
 
 def maintain_answers(
-    scenarios: DataFrame, model: YieldModel, fixed_panel: DataFrame, path: str, every: str | None = None
+    scenarios: DataFrame,
+    model: YieldModel,
+    fixed_panel: DataFrame,
+    path: str,
+    every: str | None = None,
+    keep_versions: int | None = None,
 ) -> LiveTable:
     """Add one answer for each what-if request, however often and however late it is resent."""
     defaults = ScenarioDefaults.from_panel(fixed_panel)
-    table = StoredTable(scenarios.sparkSession, path, ["scenario_id"])
+    table = StoredTable(scenarios.sparkSession, path, ["scenario_id"], keep_versions=keep_versions)
 
     def answer(requests: DataFrame, batch_no: int) -> None:
         # Even a batch that was stored before a stop must be read, since reading it records its ids as seen.

@@ -169,3 +169,23 @@ def test_a_named_query_can_be_shown_or_saved(furrow, awkward_dir, tmp_path):
     assert "|1|state=ALDER|" in furrow("query", name="feature_importance", data_dir=awkward_dir)
     furrow("query", name="feature_importance", data_dir=awkward_dir, output=tmp_path / "ranking.csv")
     assert len(csv_lines(tmp_path / "ranking.csv")) == 5
+
+
+def test_chosen_years_are_backtested_and_open_harvests_forecast(spark, furrow, paths, panel_csv, awkward_dir, tmp_path):
+    model = paths["forest_nodes"]
+    furrow("backtest", requests=paths["scenarios"], panel=panel_csv, model=model, output=tmp_path / "checked")
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "checked")), "backtest_requests", awkward_dir)
+    assert "|ALDER|2021|observed|" in furrow("backtest-state", panel=panel_csv, model=model, state=" alder", year=2021)
+    sources = {"yields": paths["yield_raw"], "weather": paths["weather_monthly"]}
+    furrow("forecast", **sources, model=model, output=tmp_path / "open")
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "open")), "forecast_unreported_yields", awkward_dir)
+
+
+@pytest.mark.usefixtures("spread_out")
+def test_handoff_tables_can_be_single_files_and_other_jobs_offer_their_headers(furrow, paths, tmp_path):
+    sources = {"yields": paths["yield_raw"], "locations": paths["locations"], "payloads": paths["weather_payloads"]}
+    (tmp_path / "clean_yield.csv").write_text(f"Year,State,{YIELD}\n1900,EARLIER,1.0\n")
+    furrow("export-handoff", "--single-files", **sources, output=tmp_path)
+    furrow("clean-yield", "--handoff-headers", export=paths["yield_raw"], output=tmp_path / "parts")
+    assert (tmp_path / "clean_yield.csv").read_text(encoding="utf-8").splitlines() == csv_lines(tmp_path / "parts")
+    assert (tmp_path / "ingest_weather.csv").read_bytes().startswith(b"State,Year,Month,T2M,PRECTOTCORR\n")

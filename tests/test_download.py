@@ -9,11 +9,13 @@ from pathlib import Path
 
 import pytest
 
+from furrow.jobs.download import fetch_weather
 from furrow.operators import responses
 from furrow.settings import YearRange
+from furrow.sources import weather_service
 from furrow.sources.tables import small_table
 from furrow.sources.weather_service import FetchSettings, Request, fetch_responses, http_transport
-from tests.support import TABLES, assert_same_rows, response_body, rows_of
+from tests.support import TABLES, assert_same_rows, response_body, rows_of, write_table
 
 RESPONSES = "state string, response_id long, body string, error string"
 ONE_YEAR = YearRange(2020, 2020)
@@ -30,6 +32,7 @@ def test_a_body_must_be_wholly_valid_json_with_both_variables(spark):
         "bad_json": [
             *(None, "", " ", "<html></html>", GOOD[:-1], GOOD[:40]),
             *(GOOD + tail for tail in ("}", "]", "]}", ",", " x", GOOD, f",{GOOD}")),
+            *(GOOD + tail for tail in ('],"x":[1', '],"closed":true} <html>', f'],"documents":[{{}},{GOOD}', ",{}]}")),
             *(GOOD.replace(": 1", entry) for entry in (": NaN", ": 01", ": 1,", ': "a\nb"', ": +1")),
             GOOD.replace('"', "'"),
             GOOD[:-1] + ', "extra": [1, oops]}',
@@ -88,6 +91,29 @@ def test_the_pace_holds_for_the_whole_job(spark, tmp_path):
     assert all(later - earlier >= 0.9 for earlier, later in zip(sent, sent[20:]))
 
 
+def test_a_stopped_download_keeps_its_chunks_and_the_restart_asks_for_the_rest(spark, tmp_path, monkeypatch):
+    listed, output = write_table(spark, tmp_path, "locations", rows_of(locations(spark, 40))), str(tmp_path / "landed")
+    chunks, body = weather_service._chunks, GOOD
+
+    def stop_after_one(*arguments):
+        yield next(chunks(*arguments))
+        raise KeyboardInterrupt
+
+    def download():
+        pace = {"requests_per_second": 500, "connections": 2, "requests_per_commit": 15}
+        fetch_weather(spark, listed, output, **pace, only_failed=True)
+
+    monkeypatch.setattr(weather_service, "http_transport", lambda _: body)
+    with monkeypatch.context() as stopping, pytest.raises(KeyboardInterrupt):
+        stopping.setattr(weather_service, "_chunks", stop_after_one)
+        download()
+    first = sorted(rows_of(spark.read.parquet(output).select("response_id", "state")))
+    download()
+    both = sorted(rows_of(spark.read.parquet(output).select("response_id", "state")))
+    assert 0 < len(first) < 40 and both[: len(first)] == first
+    assert len(both) == len(dict(both)) == len({state for _, state in both}) == 40
+
+
 def test_http_sends_the_query_once_and_fails_on_an_error_status(monkeypatch):
     calls = []
 
