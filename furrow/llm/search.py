@@ -6,6 +6,7 @@
 
 import math
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -89,7 +90,7 @@ def _weighted_batches(index: Index, queries: DataFrame, batch_bytes: int) -> Dat
 
 def _read_batches(files: list[str]) -> Iterator[tuple[Shard, np.ndarray]]:
     for file in files:
-        file_system, path = locate(file)
+        file_system, path = locate(unquote(file))
         with pq.ParquetFile(path, filesystem=file_system) as table:
             for row in table.iter_batches(batch_size=1, use_threads=False):
                 yield next(read_shards([row])), row["weights"][0].values.to_numpy()

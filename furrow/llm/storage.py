@@ -1,9 +1,11 @@
 """Tables, files and models in places that all executors can reach."""
 
+import os
 import pickle
-from urllib.parse import quote
+import re
+from urllib.parse import quote, urlsplit
 
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +24,9 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
 
 def locate(uri: str) -> tuple[FileSystem, str]:
     """The file system and path by which a task opens what Spark calls ``uri``: a mount, HDFS or an object store."""
-    return FileSystem.from_uri(uri if uri.startswith("/") else quote(uri, safe=":/@"))
+    if not urlsplit(uri).scheme:
+        return LocalFileSystem(), os.path.abspath(uri)
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe=":/@"))
 
 
 def broadcast(spark: SparkSession, value: object) -> Broadcast:
