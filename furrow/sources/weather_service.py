@@ -120,7 +120,7 @@ def fetch_responses(
 
     numbered = locations.withColumn("response_id", F.monotonically_increasing_id() + (last_id + 1))
     for chunk in _chunks(numbered, settings.requests_per_commit):
-        dealt = chunk.repartition(settings.connections) if pause else chunk
+        dealt = chunk.repartition(settings.connections, "state") if pause else chunk
         dealt.mapInArrow(fetch, schema).write.mode("append").parquet(landing_path)
     return spark.read.schema(schema).parquet(landing_path)
 
