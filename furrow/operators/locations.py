@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.operators.rows import require_columns
-from furrow.operators.spelling import CROWD, MAX_EDITS, candidate_pairs
+from furrow.operators.spelling import MAX_EDITS, candidate_pairs
 from furrow.session import checkpoint
 
 LOCATION_COLUMNS = ["state", "lat", "lon"]
@@ -41,14 +41,14 @@ def coverage(locations: DataFrame, yields: DataFrame) -> DataFrame:
     )
 
 
-def suggest_locations(locations: DataFrame, yields: DataFrame, crowd: int = CROWD) -> DataFrame:
+def suggest_locations(locations: DataFrame, yields: DataFrame) -> DataFrame:
     """For each yield state without coordinates, the closest listed name within two edits, and how many are as close.
 
     Names are only compared if they share a signature, which every pair within two edits does, so no match is missed.
     """
     unknown = checkpoint(unlocated_states(locations, yields))
     matches = (
-        candidate_pairs(unknown, location_table(locations), crowd)
+        candidate_pairs(unknown, location_table(locations))
         .select("state", "suggestion", F.levenshtein("state", "suggestion", MAX_EDITS).alias("distance"))
         .filter(F.col("distance") >= 0)
         .distinct()

@@ -16,12 +16,11 @@ from furrow.session import checkpoint
 MAX_EDITS = 2
 
 # A group is cut again if it has more names than this on both sides.
-CROWD = 16
-
+_CROWD = 16
 _PARTS = MAX_EDITS + 1
 
 
-def candidate_pairs(unknown: DataFrame, listed: DataFrame, crowd: int = CROWD) -> DataFrame:
+def candidate_pairs(unknown: DataFrame, listed: DataFrame) -> DataFrame:
     """Pairs of an unknown ``state`` and a listed one as ``suggestion``. Some repeat, and no close one is missing."""
     length, is_listed = F.length("state"), F.col("is_listed")
     slack = F.when(is_listed, 0).otherwise(MAX_EDITS)
@@ -43,7 +42,7 @@ def candidate_pairs(unknown: DataFrame, listed: DataFrame, crowd: int = CROWD) -
                 F.max("listed_length").alias("letters_left"),
             )
             .filter(F.col("fewer") > 0)
-            .withColumn("is_crowded", (F.col("fewer") > crowd) & (F.col("letters_left") >= _PARTS))
+            .withColumn("is_crowded", (F.col("fewer") > _CROWD) & (F.col("letters_left") >= _PARTS))
         )
         met = checkpoint(salted_join(cut, groups, ["signature"], "state", "inner", key_counts=groups))
         pairs.append(_pair_up(met.filter(~F.col("is_crowded")), groups))
