@@ -10,11 +10,11 @@ from furrow.sources.tables import write_parquet
 QUERIES = (
     queries.archived_pages,
     queries.benchmark_contamination,
+    queries.corpus_languages,
     queries.document_languages,
     queries.license_findings,
     queries.near_duplicate_classes,
     queries.packed_sequences,
-    queries.page_languages,
     queries.page_texts,
     queries.quality_scores,
     queries.similar_documents,

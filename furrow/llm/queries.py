@@ -67,10 +67,14 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join.similarity_classes(read_table(spark, data_dir, "documents"))
 
 
+def page_extractor(spark: SparkSession) -> extraction.Extractor:
+    """The main-text extractor. No table marks the main text of pages, so it is fitted on practice pages."""
+    return extraction.fit_extractor(layouts.practice_pages(spark))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's article, without menus, adverts, comments and other surroundings."""
-    extractor = extraction.fit_extractor(layouts.practice_pages(spark))
-    return extraction.extract_main_text(read_table(spark, data_dir, "pages"), extractor)
+    return extraction.extract_main_text(read_table(spark, data_dir, "pages"), page_extractor(spark))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,16 +141,22 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return languages_of(read_table(spark, data_dir, "documents"))
 
 
-def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page's language, from its article, its markup and its address. The documents teach the text model."""
-    return language.identify_languages(
-        read_table(spark, data_dir, "pages"),
-        language.fit_text_model(read_table(spark, data_dir, "documents")),
+def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every page and every document. A row has either a ``page_id`` or a ``doc_id``.
+
+    A page brings its article, its markup and its address. The documents teach the text model.
+    """
+    documents, extractor = read_table(spark, data_dir, "documents"), page_extractor(spark)
+    of_pages = read_table(spark, data_dir, "pages").select(
         "page_id",
-        text=extraction.fit_extractor(layouts.practice_pages(spark)).main_text("html"),
-        declared=language.declared_language("html"),
-        host=urls.url_host("url"),
+        extractor.main_text("html").alias("text"),
+        language.declared_language("html").alias("lang"),
+        urls.url_host("url").alias("source"),
     )
+    texts = documents.select("doc_id", "text", "lang", "source").unionByName(of_pages, allowMissingColumns=True)
+    texts, model = texts.withColumn("ids", F.struct("doc_id", "page_id")), language.fit_text_model(documents)
+    found = language.identify_languages(texts, model, "ids", text="text", declared="lang", host="source")
+    return found.select("ids.*", "*").drop("ids")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

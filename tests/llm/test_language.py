@@ -79,7 +79,9 @@ def test_held_out_documents_are_identified_without_their_label(spark, data_root)
     assert found.agg(F.avg((F.col("lang") == F.col("language")).cast("int"))).first()[0] >= 0.97
 
 
-def test_the_sample_pages_are_in_the_language_of_their_path(spark, data_root):
-    found = queries.page_languages(spark, str(data_root / "sf0.01")).toPandas()
-    found = found.merge(pd.read_parquet(data_root / "sf0.01" / "pages.parquet"))
+def test_all_sample_texts_are_identified_and_pages_agree_with_their_path(spark, data_root):
+    found = queries.corpus_languages(spark, str(data_root / "sf0.01")).toPandas()
+    pages, documents = (pd.read_parquet(data_root / "sf0.01" / f"{name}.parquet") for name in ("pages", "documents"))
+    assert (found.page_id.nunique(), found.doc_id.nunique()) == (len(pages), len(documents))
+    found = found.merge(pages)
     assert (found.language == found.url.str.split("/").str[3]).mean() >= 0.97
