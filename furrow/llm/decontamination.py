@@ -49,7 +49,7 @@ def benchmark_overlaps(
     the tasks in blocks of about ``block_bytes``, with one pass over the documents for each block.
 
     Null texts and texts of fewer than ``min_tile`` words match nothing. Ids may be null. A repeated item counts once,
-    and a repeated document is reported again. If either table is empty, so is the result.
+    and a repeated document is reported again. Other columns are ignored. If a table is empty, so is the result.
     """
     if min_tile < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_tile must be positive, and min_coverage above 0 and at most 1.")

@@ -75,7 +75,8 @@ def extract_main_text(pages: DataFrame, extractor: Extractor) -> DataFrame:
     """``page_id``, ``url``, the main ``text`` of ``html`` and its length ``n_chars``, in one pass without a shuffle.
 
     The article's own heading is part of it. Scripts, styles and markup never are, and ``<br>`` is a space. Each row
-    gives one row, repeated or not. A null or empty page, or one without main text, gives the empty text.
+    gives one row, repeated or not. A null or empty page, or one without main text, gives the empty text. A page of any
+    length is read whole, other columns are ignored, and no rows give no rows.
     """
     extracted = pages.select("page_id", "url", extractor.main_text("html").alias("text"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))

@@ -131,7 +131,8 @@ def identify_languages(
 
     A null text, one without letters and one that is like no known language are ``und``. A null or unknown declaration
     is no evidence, and all rows without a host form one host. Ties go to the first language of the model. Every row
-    counts and is returned, also a repeated one or one with a null key. No rows give no rows.
+    counts and is returned, also a repeated one or one with a null key. Other columns are ignored, and no rows give no
+    rows.
     """
     bare_host = F.regexp_replace(F.substring_index(F.lower(text_or_empty(host)), "@", -1), r"\.?(:\d*)?$", "")
     observed = rows.select(

@@ -72,7 +72,8 @@ def scan_licenses(documents: DataFrame, signatures: Sequence[Signature]) -> Data
     ``confidence``, and whether it is ``suppressed``. Of equal matches of one kind, the earlier rule's stands.
     ``labels`` lists the standing labels in order, and ``score`` is the highest confidence among them, or 0.
 
-    Each row gives one row, repeated or not. A null or empty text has no words and no detections.
+    Each row gives one row, repeated or not. A null or empty text has no words and no detections. Other columns are
+    ignored, and no rows give no rows.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -134,7 +134,11 @@ def fit_quality_model(
 
 
 def score_documents(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """``doc_id`` and ``score`` for every row, repeated or not, in one pass. No rows give no rows."""
+    """``doc_id`` and ``score`` for every row, in one pass without a shuffle.
+
+    A text of any length is scored whole, a null one as the empty text, and equal texts alike. Repeated rows and null
+    ids are kept, other columns are ignored, and no rows give no rows.
+    """
     return documents.select("doc_id", model.score("text").alias("score"))
 
 

@@ -37,7 +37,7 @@ def search(
 
     Scores are rounded to six decimals, and ties go to the smaller id. Only documents that share a term are found, so a
     null or empty query gives no rows, and neither does an empty index. Queries without an id are left out, and of the
-    texts of a repeated id the smallest is asked.
+    texts of a repeated id the smallest is asked. Other columns are ignored.
 
     The index stays where it is. The queries are stored in batches of about ``batch_bytes``, and each shard's task reads
     one batch at a time, so there can be any number of them. Neither that size nor ``block_size`` changes the result.

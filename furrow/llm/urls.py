@@ -78,6 +78,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[SiteRule] = (), vocabulary: Voc
     touches it other than those of further terms: ``essex`` holds no term, and ``freebets`` holds two.
 
     Each row gives one row, repeated or not. A null or empty address has an empty host and path, and is allowed.
+    Other columns are ignored, and no rows give no rows.
     """
     if any(rule.verdict not in ("allow", "block") for rule in rules):
         raise ValueError("A rule's verdict is 'allow' or 'block'.")

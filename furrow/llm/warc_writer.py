@@ -29,7 +29,8 @@ def write_archives(
     appears whole or not at all. Compressed, every record is a gzip member of its own. ``folder`` must be new or empty.
 
     A null page has an empty payload. A null address is ``about:blank``, and line breaks in one are percent-encoded.
-    Rows without an id are always responses, and so are all repeats of a response's row. No rows give no files.
+    Rows without an id are always responses, and so are all repeats of a response's row. Other columns are ignored, and no
+    rows give no files.
     """
     if Folder(pages.sparkSession, folder).names():
         raise FileExistsError(f"Will not write archives into {folder}, which is not empty.")
