@@ -49,10 +49,15 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def slice_bounds(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut a column into runs of about ``max_bytes``. A longer text stays whole, and a row counts 256 bytes at least."""
+    """Cut a column into runs of about ``max_bytes``. A longer text stays whole, and a row counts 256 bytes at least.
+
+    Workers outlive their tasks, so after each run, the memory that Arrow would hold on to goes back to the system.
+    """
     sizes = np.maximum(pc.binary_length(texts).fill_null(0).to_numpy(), 256)
     borders = run_offsets(offsets_of(sizes)[:-1] // max_bytes).tolist()
-    return map(slice, borders, borders[1:])
+    for rows in map(slice, borders, borders[1:]):
+        yield rows
+        pa.default_memory_pool().release_unused()
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

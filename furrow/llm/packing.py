@@ -64,6 +64,7 @@ def pack_documents(
         F.col("doc_id").cast("long"), text_or_empty("text").alias("text"), F.spark_partition_id().alias("part")
     )
     pieces = stored(texts.mapInArrow(cut, _PIECES), "pieces")
+    encoder.unpersist()
     place_in_bucket = F.col("before_part") + F.col("rank")
     return pieces.join(_bucket_offsets(pieces), ["length", "part"]).select(
         "doc_id",

@@ -9,7 +9,10 @@ from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-from furrow.session import scratch_path
+from furrow.session import default_settings, scratch_path
+
+# Tasks work on a few megabytes at a time. A larger batch would only wait, once in the JVM and once in Python.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4000k"}
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
@@ -18,7 +21,8 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     Unlike a checkpoint, the table can be read column by column, and Spark knows its size when it plans a join.
     """
     path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
+    with default_settings(rows.sparkSession, _SMALL_BATCHES):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

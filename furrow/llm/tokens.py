@@ -12,7 +12,7 @@ from furrow.llm.arrays import offsets_of, slice_bounds
 from furrow.llm.words import binary_column, flat_bytes
 
 TOKEN_ID = np.dtype("<u4")
-MAX_REMEMBERED_BYTES = 2**25
+MAX_REMEMBERED_BYTES = 2**24
 
 # In UTF-8, all white space outside ASCII starts with one of these bytes.
 _WIDE_SPACE_STARTS = (0xC2, 0xE1, 0xE2, 0xE3)
