@@ -12,6 +12,7 @@ CLEAN = [(n, prose(n, 150, tag), tag, "site") for n, tag in enumerate(["en", "de
 # Deliberately corrupted texts, made up for the test.
 JUNK = [(n, prose(n, 150).replace(" ", "### "), "en", "site") for n in range(100, 130)]
 ODD = [(200, None, None, None), (201, "", "en", None), (None, prose(1, 99), "en", "site"), *CLEAN[:2], CLEAN[0]]
+ODD.append((202, prose("long", 200_000), "en", "site"))
 
 
 @pytest.fixture(scope="module")
@@ -37,10 +38,10 @@ def test_exactly_the_clean_documents_are_packed_once(spark, data_dir):
 @pytest.mark.parametrize(
     ("name", "kept"),
     [
-        ("language_id", [0, 0, 1]),
-        ("quality_classifier", [0, 0, 1, 200, 201]),
-        ("jaccard_join", [0, 1, 200, 201]),
-        ("decontamination", [0, 0, 1, 200, 201]),
+        ("language_id", [0, 0, 1, 202]),
+        ("quality_classifier", [0, 0, 1, 200, 201, 202]),
+        ("jaccard_join", [0, 1, 200, 201, 202]),
+        ("decontamination", [0, 0, 1, 200, 201, 202]),
     ],
 )
 def test_a_filter_keeps_all_columns_and_has_a_verdict_on_odd_rows(spark, data_dir, name, kept):
@@ -50,6 +51,12 @@ def test_a_filter_keeps_all_columns_and_has_a_verdict_on_odd_rows(spark, data_di
     assert_same_rows(found, table(spark, [by_id[doc_id] for doc_id in kept], DOCUMENTS))
 
 
+def test_every_odd_row_is_packed(spark, data_dir):
+    packed = STAGES["packing"](spark, table(spark, ODD, DOCUMENTS), data_dir)
+    starts = packed.filter("start = 0").selectExpr("doc_id", "doc_tokens = 1")
+    assert_same_rows(starts, [(doc_id, not text) for doc_id, text, *_ in ODD])
+
+
 def test_no_documents_pass_through_all_stages(spark, data_dir):
     documents = table(spark, [], DOCUMENTS)
     for name, stage in STAGES.items():
