@@ -13,7 +13,7 @@ from furrow.llm.arrays import offsets_of, row_numbers, run_offsets, text_slices
 from furrow.llm.storage import stored
 from furrow.llm.words import plain_words, text_or_empty
 
-SHARD_BYTES = 2**24
+SHARD_BYTES = 2**23
 
 _SHARDS = "doc_ids array<long>, lengths array<long>, terms array<long>, frequencies array<long>, postings binary"
 _POSTING = np.dtype([("document", "i4"), ("count", "i4")])
