@@ -4,6 +4,10 @@ Two similar sets must share a shingle among the rarest few of each, their *prefi
 anchors of the runs in their prefixes, and each group is joined with a trie. A pair is counted only in the group of its
 first common run, and hence once. Equal sets take part as one. A large group is cut into blocks, and pairs of blocks are
 joined by separate tasks. No task emits pairs, only a count and one spanning link for each set.
+
+A huge family of near copies would still be compared with itself. But Jaccard distance obeys the triangle inequality,
+so the sets within half the allowed distance of one *pivot* all link to each other. They form a *core*, whose links are
+counted without comparing anything. If only the classes are wanted, a core reaches the whole distance.
 """
 
 from collections.abc import Iterator
@@ -38,16 +42,18 @@ class _Member(NamedTuple):
     copies: int
     n_shingles: int
     runs: bytes
+    core: int | None
 
 
 def similarity_classes(
-    documents: DataFrame, width: int = 5, percent: int = 75, sets_per_block: int = 1_000
+    documents: DataFrame, width: int = 5, percent: int = 75, sets_per_block: int = 1_000, count_links: bool = True
 ) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of ``percent`` or more, and miss no link.
 
     Words stand between ASCII white space and have A-Z in lower case. The set of a ``text`` holds its distinct runs of
     ``width`` words, or the whole text if that has fewer. Returns for each ``doc_id`` its ``n_shingles``, the smallest
-    id that it can reach by links (``component_id``), and the number of other documents that it links to (``n_links``).
+    id that it can reach by links (``component_id``), and with ``count_links`` the number of other documents that it
+    links to (``n_links``).
 
     A null or wordless text has the empty set, which links to nothing. Rows without an id are left out. An id that
     repeats counts once, with its largest set. No rows give no rows. ``sets_per_block`` bounds a task's memory and does
@@ -69,7 +75,10 @@ def similarity_classes(
         .withColumn("prefix", _prefix(percent)),
         "distinct-sets",
     )
-    links = stored(_join_tiles(_tiles(sets, sets_per_block), percent), "links")
+    members = sets.select("set_id", "copies", "n_shingles", "runs", F.inline("prefix"))
+    cores = stored(_cores(members, sets_per_block, (100 + percent) / 2 if count_links else percent), "cores")
+    members = members.join(cores.drop("copies"), "set_id", "left")
+    links = stored(_join_tiles(_tiles(members, sets_per_block), percent).union(_links_inside(cores)), "links")
 
     classes = (
         sets.select("digest", "set_id", "copies")
@@ -77,12 +86,13 @@ def similarity_classes(
         .join(links.groupBy("set_id").agg(F.sum("partners").alias("partners")), "set_id", "left")
     )
     copies = sets.select("digest", F.col("copies").alias("count"))
-    return salted_join(rows.drop("runs"), classes, ["digest"], "doc_id", key_counts=copies).select(
+    result = salted_join(rows.drop("runs"), classes, ["digest"], "doc_id", key_counts=copies).select(
         "doc_id",
         "n_shingles",
         F.coalesce("component_id", "set_id", "doc_id").alias("component_id"),
         (F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("partners", F.lit(0))).alias("n_links"),
     )
+    return result if count_links else result.drop("n_links")
 
 
 def _prefix(percent: int) -> Column:
@@ -107,32 +117,65 @@ def _prefix(percent: int) -> Column:
     return prefix_anchors("runs", "n_shingles")
 
 
-def _tiles(sets: DataFrame, sets_per_block: int) -> DataFrame:
-    """Deal each group's sets into blocks of bounded size, and copy each set to the tiles that its block is in.
+def _cores(members: DataFrame, min_group: int, percent: float) -> DataFrame:
+    """The sets that are ``percent`` similar to the pivot of a large group, with the largest such group's as ``core``.
 
-    In a large group, the sets that cannot be the smaller of a pair get blocks of their own, which never meet each other.
+    The pivot is the set with the most runs for its size, since every edit of a family's text loses some.
     """
-    members = sets.select("set_id", "copies", "n_shingles", "runs", F.inline("prefix"))
-    load = F.greatest(F.lit(1), F.ceil(F.length("runs") / (RUN.itemsize * RUNS_PER_SET)))
-    is_large = F.sum(load) > sets_per_block
 
-    def blocks_for(chosen: Column) -> Column:
-        return F.ceil(F.sum(F.when(chosen, load).otherwise(0)) / sets_per_block)
+    @F.arrow_udf("long")
+    def overlap(packed: pa.Array, others: pa.Array) -> pa.Array:
+        pairs = (map(_runs_of, pair) for pair in zip(packed.to_pylist(), others.to_pylist()))
+        return pa.array([one["weight"][np.isin(one["signature"], other["signature"])].sum() for one, other in pairs])
+
+    centrality = F.struct(F.length("runs") / F.col("n_shingles"), "copies", "set_id")
+    pivot = F.max_by(F.struct("set_id", "n_shingles", "runs"), centrality).alias("pivot")
+    sizes = members.groupBy("anchor").agg(F.count("*").alias("count"), pivot)
+    large = stored(sizes.filter(F.col("count") > min_group), "pivots")
+    both_sizes = F.col("n_shingles") + F.col("pivot.n_shingles")
+    return (
+        salted_join(members, large, ["anchor"], "set_id", "inner", key_counts=large)
+        .filter(overlap("runs", "pivot.runs") * (100 + percent) >= percent * both_sizes)
+        .groupBy("set_id", "copies")
+        .agg(F.max_by("pivot.set_id", F.struct("count", "anchor")).alias("core"))
+    )
+
 
+def _links_inside(cores: DataFrame) -> DataFrame:
+    """What ``_join_tiles`` would find within each core."""
+    totals = cores.groupBy("core").agg(F.count("*").alias("count"), F.sum("copies").alias("documents"))
+    counted = salted_join(cores, totals, ["core"], "set_id", key_counts=totals)
+    return counted.select("set_id", "core", F.col("documents") - F.col("copies"))
+
+
+def _tiles(members: DataFrame, sets_per_block: int) -> DataFrame:
+    """Deal each group's sets into blocks of bounded size, and copy each set to the tiles that its block is in.
+
+    The sets of one core need not meet each other, and neither need those that cannot be the smaller of a pair. In a
+    large group, the largest such *party* gets blocks of its own, which only probe the others.
+    """
+    is_on_its_own = F.col("as_smaller") & F.col("core").isNull()
+    members = members.withColumn("party", F.struct("core", F.when(is_on_its_own, F.col("set_id"))))
+    load = F.ceil(F.length("runs") / (RUN.itemsize * RUNS_PER_SET))
+    parties = members.groupBy("anchor", "party").agg(
+        F.count("*").alias("count"), F.bool_or("as_smaller").alias("can_link"), F.sum(load).alias("load")
+    )
+    probing_load = F.when(F.sum("load") > sets_per_block, F.max("load")).otherwise(0)
     groups = stored(
-        members.groupBy("anchor")
+        parties.groupBy("anchor")
         .agg(
-            F.count("*").alias("count"),
-            F.bool_or("as_smaller").alias("can_link"),
-            F.when(is_large, blocks_for(F.col("as_smaller"))).otherwise(1).alias("stored_blocks"),
-            F.when(is_large, blocks_for(~F.col("as_smaller"))).otherwise(0).alias("probe_blocks"),
+            F.sum("count").alias("count"),
+            F.bool_or("can_link").alias("can_link"),
+            F.max_by("party", "load").alias("probing_party"),
+            F.ceil((F.sum("load") - probing_load) / sets_per_block).alias("stored_blocks"),
+            F.ceil(probing_load / sets_per_block).alias("probe_blocks"),
         )
-        .filter(F.col("can_link") & (F.col("count") > 1)),
+        .filter(F.col("can_link") & (F.col("count") > 1) & (F.col("stored_blocks") > 0)),
         "groups",
     )
     draw, block, other = F.xxhash64("set_id"), F.col("block"), F.col("other")
     stored_blocks, probe_blocks = F.col("stored_blocks"), F.col("probe_blocks")
-    only_probes = ~F.col("as_smaller") & (probe_blocks > 0)
+    only_probes = (F.col("party") == F.col("probing_party")) & (probe_blocks > 0)
     own_block = F.when(only_probes, stored_blocks + F.pmod(draw, probe_blocks)).otherwise(F.pmod(draw, stored_blocks))
     blocks_met = F.when(only_probes, stored_blocks).otherwise(stored_blocks + probe_blocks)
     return (
@@ -175,17 +218,24 @@ def _join_tile(members: list[_Member], percent: int) -> list[dict[str, int]]:
     runs, sets = _number_shared_runs([member.runs for member in members])
     tree = PrefixTree(sets[in_tree], sizes[in_tree], runs["weight"])
     linked = tree.similar(sets[probing], sizes[probing], percent, runs["anchor"] == anchor, low == high)
+    for core in {member.core for member in members} - {None}:
+        is_inside = np.array([member.core == core for member in members])
+        linked[np.ix_(is_inside[in_tree], is_inside[probing])] = False
 
     one, other = np.nonzero(linked)
     other = other + probing.start
     partners = np.bincount(one, copies[other], len(ids)) + np.bincount(other, copies[one], len(ids))
     roots = ids[lowest_connected(len(ids), one, other)]
-    return [{"set_id": ids[row], "root": roots[row], "partners": int(partners[row])} for row in np.flatnonzero(partners)]
+    return [{"set_id": ids[n], "root": roots[n], "partners": int(partners[n])} for n in np.flatnonzero(partners)]
+
+
+def _runs_of(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, RUN)
 
 
 def _number_shared_runs(packed: list[bytes]) -> tuple[np.ndarray, list[np.ndarray]]:
     """The runs that at least two of these sets have, in the global order, and each set as places among them."""
-    runs = np.frombuffer(b"".join(packed), RUN)
+    runs = _runs_of(b"".join(packed))
     order = np.lexsort((runs["signature"], runs["frequency"]))
     borders = run_offsets(runs["signature"][order])
     is_shared = np.diff(borders) > 1

@@ -36,7 +36,7 @@ def keep_one_per_group(spark: SparkSession, documents: DataFrame, data_dir: str)
 
     If that id has several rows, the one with the longest text stays.
     """
-    classes = jaccard_join.similarity_classes(documents)
+    classes = jaccard_join.similarity_classes(documents, count_links=False)
     kept = _without(documents, classes.filter(F.col("doc_id") != F.col("component_id")))
     repeated = stored(documents.groupBy("doc_id").count().filter(F.col("count") > 1).select("doc_id"), "repeated")
     if repeated.isEmpty():

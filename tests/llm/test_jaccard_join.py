@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from furrow.llm import prefix_tree
+from furrow.llm import jaccard_join, prefix_tree
 from furrow.llm.jaccard_join import similarity_classes
 from tests.llm.support import TEXTS, prose, table
 from tests.support import assert_same_rows, rows_of
@@ -57,6 +57,19 @@ def test_classes_and_link_counts_equal_those_of_all_pairs(spark, width, percent,
     assert_same_rows(found, compare_all_pairs(families(), width, percent))
 
 
+def test_classes_are_the_same_without_link_counts(spark):
+    found = similarity_classes(table(spark, families(), TEXTS), sets_per_block=7, count_links=False)
+    assert_same_rows(found, [row[:3] for row in compare_all_pairs(families())])
+
+
+def test_a_huge_family_of_near_copies_is_not_compared_with_itself(spark, monkeypatch):
+    join_tiles, dealt, text = jaccard_join._join_tiles, [], prose("family", 100)
+    monkeypatch.setattr(jaccard_join, "_join_tiles", lambda *given: dealt.append(given[0].count()) or join_tiles(*given))
+    rows = [(n, f"{text} {n}") for n in range(5000)] + [(5000, f"{text} {prose('tail', 15)}")]
+    found = similarity_classes(table(spark, rows, TEXTS), sets_per_block=100)
+    assert rows_of(found.select("component_id", "n_links").distinct()) == [(0, 5000)] and dealt[0] < 5100
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     long = prose("long", 150_000)
     texts = [None, None, "", " \n", "Two Words", "two\twords", "words two", "É", "é", "a\xa0b", "a b"]
