@@ -65,7 +65,7 @@ def backtest_requests(
         .otherwise("observed")
     )
     return (
-        salted_join(requests.select("scenario_id", *KEY), offers, ["state"], spread_by="scenario_id")
+        salted_join(checkpoint(requests.select("scenario_id", *KEY)), offers, ["state"], spread_by="scenario_id")
         .withColumn("year", year)
         .withColumn("point", F.get(F.filter("points", lambda point: point["year"] == F.col("year")), 0))
         .withColumn("point", F.col("point").dropFields("year"))

@@ -27,6 +27,7 @@ FOREST_TREES = 20
 FOREST_DEPTH = 8
 
 _LEVEL = "state_level"
+_IS_FIRST = "_is_first_of_state"
 _COLUMNS = {"featuresCol": "_features", "labelCol": YIELD, "predictionCol": "prediction"}
 
 # MLlib runs several short jobs per tree level, so small sets get few partitions and large ones a bounded share each.
@@ -92,6 +93,7 @@ class TrainingSet:
             rows.select(*dict.fromkeys([*KEY, *inputs, YIELD]))
             .repartition(tasks, "state")
             .withColumn(_LEVEL, F.median(YIELD).over(Window.partitionBy("state")))
+            .withColumn(_IS_FIRST, F.row_number().over(Window.partitionBy("state").orderBy("year")) == 1)
             .sortWithinPartitions(KEY)
         )
         return cls(checkpoint(encoded), inputs, target)
@@ -102,7 +104,7 @@ class TrainingSet:
             raise ValueError("There are no rows to train on.")
         inputs = inputs or self.inputs
         fitted = regressor.fit(_with_features(self.encoded, inputs))
-        return TrainedModel(self.encoded.select("state", _LEVEL).distinct(), inputs, fitted, self.target)
+        return TrainedModel(self.encoded.filter(_IS_FIRST).select("state", _LEVEL), inputs, fitted, self.target)
 
 
 @dataclass(frozen=True)

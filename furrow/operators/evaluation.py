@@ -62,7 +62,8 @@ def scatter_grid(scored: DataFrame, cell_width: int = 10) -> DataFrame:
 
 def residual_bands(scored: DataFrame, bins: int = 10) -> DataFrame:
     """Summarize the residuals in equally filled bands of the prediction, where a systematic bias would show."""
-    ranked, total = with_position(scored, [F.round("prediction", _PREDICTION_DECIMALS), *KEY], "position")
+    # The sort reads its input twice, the first time to sample it.
+    ranked, total = with_position(checkpoint(scored), [F.round("prediction", _PREDICTION_DECIMALS), *KEY], "position")
     bin_no = F.call_function("div", F.col("position") * bins, F.lit(max(total, 1))) + 1
     return ranked.groupBy(bin_no.cast("int").alias("bin_no")).agg(
         F.count("*").alias("test_rows"),

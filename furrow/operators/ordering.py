@@ -5,6 +5,8 @@ Every block is worked on alone and then corrected by a one-row summary of each o
 """
 
 import json
+import math
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
@@ -141,6 +143,33 @@ def exact_quantiles(rows: DataFrame, by: Sequence[str], value: str, quantiles: M
     return ranked.groupBy(*by).agg(*(quantile(share).alias(name) for name, share in quantiles.items()))
 
 
+def quantiles_of_few(rows: DataFrame, label: str, value: str, shares: Sequence[float]) -> dict[str, list[float]]:
+    """``exact_quantiles`` as numbers, for a handful of labels. Only the blocks that hold a wanted rank are sorted."""
+    blocks = split_into_blocks(rows.dropna(subset=value).groupBy(label, value).count(), [label, value])
+    sizes: dict[str, dict[int, int]] = {}
+    for name, block, size in sorted(blocks.groupBy(label, BLOCK).sum("count").collect()):
+        sizes.setdefault(name, {})[block] = size
+    if not sizes:
+        return {}
+    needed = set()
+
+    def value_at(name: str, rank: int) -> Column:
+        starts = list(accumulate(sizes[name].values(), initial=0))
+        number = bisect_right(starts, rank) - 1
+        needed.add(block := list(sizes[name])[number])
+        is_reached = (F.col(label) == name) & (F.col(BLOCK) == block) & (F.col("so_far") > rank - starts[number])
+        return F.min(F.when(is_reached, F.col(value)))
+
+    def quantile(name: str, share: float) -> Column:
+        position = share * (sum(sizes[name].values()) - 1)
+        below, above = value_at(name, math.floor(position)), value_at(name, math.ceil(position))
+        return below + (above - below) * (position % 1)
+
+    picks = [F.array(*(quantile(name, share) for share in shares)) for name in sizes]
+    so_far = F.sum("count").over(Window.partitionBy(label, BLOCK).orderBy(value))
+    return dict(zip(sizes, blocks.filter(F.col(BLOCK).isin(needed)).withColumn("so_far", so_far).agg(*picks).first()))
+
+
 def top_k(rows: DataFrame, score: str, label: str, k: int) -> DataFrame:
     """The ``k`` labels with the highest score, with ``rank_no`` from 1. Ties go to the lower label."""
     best = rows.orderBy(F.desc(score), label).limit(k)

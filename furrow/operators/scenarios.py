@@ -106,7 +106,7 @@ def vary_weather(requests: DataFrame, temp_shifts: Sequence[int], rain_percents:
 
 def attach_observations(requests: DataFrame, panel: DataFrame) -> DataFrame:
     """The weather and the yield that were observed in each request's state and year, if the panel has them."""
-    matched = salted_join(requests.select("scenario_id", *KEY), panel, KEY, spread_by="scenario_id")
+    matched = salted_join(checkpoint(requests.select("scenario_id", *KEY)), panel, KEY, spread_by="scenario_id")
     return matched.select(
         "scenario_id", *KEY, F.col(YIELD).isNotNull().alias("autofilled"), TEMP, RAIN, F.col(YIELD).alias("actual")
     )
