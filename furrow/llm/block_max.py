@@ -34,6 +34,13 @@ class Hits(NamedTuple):
     pairs_scored: int
 
 
+class Bars(NamedTuple):
+    """For each query, its k-th best document in other shards. Only what ranks above that one is wanted."""
+
+    scores: np.ndarray
+    doc_ids: np.ndarray
+
+
 class BlockMaxShard:
     """A shard with the BM25 impacts of its postings. A *segment* is the part of one list that lies in one block."""
 
@@ -51,9 +58,10 @@ class BlockMaxShard:
         self._maxima = np.maximum.reduceat(self._impacts, borders[:-1])[by_block]
         self._block_offsets = offsets_of(np.bincount(blocks[self._starts]))
 
-    def search(self, queries: Shard, weights: np.ndarray, k: int) -> Hits:
+    def search(self, queries: Shard, weights: np.ndarray, k: int, bars: Bars | None = None) -> Hits:
         """The exact top ``k`` of each query, given a weight for each of their terms. Ties go to the smaller id."""
         count, size = len(queries.doc_ids), self._block_size
+        bars = bars or Bars(np.zeros(count), np.zeros(count, np.int64))
         askers, asker_offsets = queries.postings["document"].astype(np.intp), offsets_of(queries.frequencies)
         query_term, long_terms = self._match_terms(queries)
         column = np.full(len(queries.terms), -1)
@@ -62,7 +70,7 @@ class BlockMaxShard:
         cells = askers[spans(asker_offsets[long_terms], asked)], np.repeat(column[long_terms], asked)
         long_weights[cells] = np.repeat(weights[long_terms], asked)
 
-        best, pairs_scored = np.zeros((count, k)), 0
+        best, pairs_scored = np.repeat(bars.scores[:, None], k, axis=1), 0
         found = [(np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0))]
         for block, (first, after) in enumerate(zip(self._block_offsets, self._block_offsets[1:])):
             segments = first + np.flatnonzero(query_term[self._terms[first:after]] >= 0)
@@ -96,7 +104,9 @@ class BlockMaxShard:
                 found = [self._top(found, best)]
 
         numbers, documents, scores = self._top(found, best)
-        return Hits(numbers, self._shard.doc_ids[documents], scores, pairs_scored)
+        doc_ids, bar = self._shard.doc_ids[documents], bars.scores[numbers]
+        clears = (bar == 0) | (scores > bar) | ((scores == bar) & (doc_ids < bars.doc_ids[numbers]))
+        return Hits(numbers[clears], doc_ids[clears], scores[clears], pairs_scored)
 
     def _match_terms(self, queries: Shard) -> tuple[np.ndarray, np.ndarray]:
         """For each of the shard's terms its place among those of the queries or -1, and the places of the long ones."""

@@ -3,6 +3,10 @@
 A *tile* is a run of words that an item and a document share. Tiles are laid longest first, and no word is used twice on
 either side. The share of an item's words under tiles hardly changes when its sentences are reordered or other text is
 put between them, which defeats a search for one long match.
+
+Every tile consists of *seeds*, the runs of as many words as the shortest tile has. Documents are joined with items on
+their seeds, and an item is tiled only against the stretches that its own seeds touch. So a page that reprints a whole
+benchmark costs no more than its items would on pages of their own.
 """
 
 import math
@@ -15,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.llm.arrays import row_numbers, run_offsets, spans, text_slices
+from furrow.llm.arrays import run_offsets, spans, text_slices
 from furrow.llm.storage import broadcast, stored
 from furrow.llm.words import plain_words, text_or_empty, window_hashes
 
@@ -93,6 +97,7 @@ class _SeedIndex:
         self.item_ids = items["item_id"].combine_chunks()
         self._words, self._offsets, self._width = words.hashes, words.offsets, width
         self._seeds, self._places = seeds[order], spans(words.offsets[:-1], np.diff(seed_offsets))[order]
+        self._item_seeds, self._seed_offsets = seeds, seed_offsets
         self._filter = np.zeros(2**_FILTER_BITS, bool)
         self._filter[self._slots(seeds)] = True
 
@@ -103,14 +108,29 @@ class _SeedIndex:
     def may_hold(self, seeds: np.ndarray) -> np.ndarray:
         return self._filter.take(self._slots(seeds))
 
-    def words_of(self, item: int) -> np.ndarray:
-        return self._words[self._offsets[item] : self._offsets[item + 1]]
-
-    def promising_items(self, seeds: np.ndarray, min_coverage: float) -> np.ndarray:
+    def covered_items(
+        self, words: np.ndarray, starts: np.ndarray, seeds: np.ndarray, min_coverage: float
+    ) -> Iterator[tuple[int, float, list[Tile]]]:
+        """The items that a document covers, with coverage and tiles. Its shared ``seeds`` stand at ``starts``."""
+        order = np.argsort(seeds)
+        starts, seeds = starts[order], seeds[order]
+        for item in self._promising_items(seeds, min_coverage):
+            item_words = self._words[self._offsets[item] : self._offsets[item + 1]].tolist()
+            item_seeds = self._item_seeds[self._seed_offsets[item] : self._seed_offsets[item + 1]]
+            tiles = _tile_stretches(words, self._touched(seeds, starts, item_seeds), item_words, self._width)
+            coverage = sum(tile.length for tile in tiles) / len(item_words)
+            if coverage >= min_coverage:
+                yield item, coverage, tiles
+
+    def _touched(self, sorted_seeds: np.ndarray, starts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """The ascending places of the words under those seeds that are among the ``wanted``."""
+        wanted = np.unique(wanted)
+        first, after = (np.searchsorted(sorted_seeds, wanted, side) for side in ("left", "right"))
+        return np.unique(starts[spans(first, after - first)][:, None] + np.arange(self._width))
+
+    def _promising_items(self, seeds: np.ndarray, min_coverage: float) -> np.ndarray:
         """The items of which these seeds touch enough words. Every tile consists of seeds, so no other can pass."""
-        seeds = np.unique(seeds)
-        first, after = (np.searchsorted(self._seeds, seeds, side) for side in ("left", "right"))
-        touched = np.unique(self._places[spans(first, after - first)][:, None] + np.arange(self._width))
+        touched = self._touched(self._seeds, self._places, seeds)
         items, counts = np.unique(np.searchsorted(self._offsets, touched, "right") - 1, return_counts=True)
         return items[counts / (self._offsets[items + 1] - self._offsets[items]) >= min_coverage]
 
@@ -121,17 +141,13 @@ def _tile_block(texts: DataFrame, items: DataFrame, min_tile: int, min_coverage:
     def overlaps(column: pa.Array) -> Iterator[tuple[int, int, float, list[Tile]]]:
         index, words = block.value, plain_words(column)
         seeds, seed_offsets = window_hashes(words, min_tile)
-        is_shared = index.may_hold(seeds)
-        seeds, rows = seeds[is_shared], row_numbers(seed_offsets)[is_shared]
-        borders = run_offsets(rows)
-        for row, first, after in zip(rows[borders[:-1]], borders, borders[1:]):
-            for item in index.promising_items(seeds[first:after], min_coverage):
-                item_words = index.words_of(item).tolist()
-                doc_words = words.hashes[words.offsets[row] : words.offsets[row + 1]].tolist()
-                tiles = greedy_tiles(doc_words, item_words, min_tile)
-                coverage = sum(tile.length for tile in tiles) / len(item_words)
-                if coverage >= min_coverage:
-                    yield row, item, coverage, tiles
+        shared = np.flatnonzero(index.may_hold(seeds))
+        rows = np.searchsorted(seed_offsets, shared, "right") - 1
+        starts, seeds, borders = shared - seed_offsets[rows], seeds[shared], run_offsets(rows)
+        for row, own in zip(rows[borders[:-1]], map(slice, borders, borders[1:])):
+            doc_words = words.hashes[words.offsets[row] : words.offsets[row + 1]]
+            for found in index.covered_items(doc_words, starts[own], seeds[own], min_coverage):
+                yield row, *found
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -145,7 +161,14 @@ def _tile_block(texts: DataFrame, items: DataFrame, min_tile: int, min_coverage:
     return result
 
 
-def greedy_tiles(document: Sequence[int], item: Sequence[int], min_tile: int) -> list[Tile]:
+def _tile_stretches(document: np.ndarray, places: np.ndarray, item: Sequence[int], min_tile: int) -> list[Tile]:
+    """Tile the document's words at these ascending places. A marked word stands in for each gap between them."""
+    places = np.insert(places, np.flatnonzero(np.diff(places) > 1) + 1, -1)
+    excerpt = [word if place >= 0 else None for place, word in zip(places.tolist(), document[places].tolist())]
+    return [tile._replace(doc_word=int(places[tile.doc_word])) for tile in greedy_tiles(excerpt, item, min_tile)]
+
+
+def greedy_tiles(document: Sequence[int | None], item: Sequence[int], min_tile: int) -> list[Tile]:
     """Tile two sequences by running Karp-Rabin. Of equally long matches, the first in the item and document wins.
 
     Each scan looks for matches of at least ``width`` unmarked words, and marks the longest that it finds. The width is

@@ -2,10 +2,15 @@
 
     score = sum over the query's distinct terms of  idf * tf * (k1 + 1) / (tf + k1 * (1 - b + b * length / mean length))
     idf   = ln(1 + (documents - frequency + 0.5) / (frequency + 0.5))
+
+The shards are searched in *waves* of growing size. A query's k-th best hit so far is the *bar* that the next wave has
+to clear, so blocks are pruned by what other shards have found. And since shards join the waves at random, few hits of
+a wave clear it: what is shuffled for a query grows with the logarithm of the shards, not with their number.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 from urllib.parse import unquote
 
 import numpy as np
@@ -15,13 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.llm.arrays import run_offsets
-from furrow.llm.block_max import BlockMaxShard
+from furrow.llm.block_max import Bars, BlockMaxShard
 from furrow.llm.inverted_index import Index, Shard, build_index, read_shards
 from furrow.llm.storage import locate, stored
 from furrow.llm.words import text_or_empty
 
 QUERY_BATCH_BYTES = 2**22
 _TASKS_PER_MERGE = 1_000
+_WAVE_GROWTH = 8
 
 
 def search(
@@ -44,30 +50,64 @@ def search(
     """
     if k < 1 or block_size < 1 or k1 < 0 or not 0 <= b <= 1:
         raise ValueError("k and block_size must be positive, k1 not negative, and b between 0 and 1.")
-    batch_files, mean_length = _weighted_batches(index, queries, batch_bytes).inputFiles(), index.mean_length
+    mean_length = index.mean_length
+
+    def open_shard(shard: Shard) -> BlockMaxShard:
+        return BlockMaxShard(shard, mean_length, k1, b, block_size)
+
+    batches = _weighted_batches(index, queries, batch_bytes)
+    first_wave, *later_waves = _waves(index.shards)
+    best = _merged(_hits(first_wave, batches, open_shard, k), k)
+    for wave in later_waves:
+        best = stored(best, "best-hits")
+        best = _merged(_hits(wave, _with_bars(batches, best, k), open_shard, k).union(best), k)
+    ranked = best.select("query_id", F.posexplode("hits"))
+    return ranked.select("query_id", (F.col("pos") + 1).alias("rank"), "col.doc_id", F.abs("col.loss").alias("score"))
+
+
+def _waves(shards: DataFrame) -> list[DataFrame]:
+    """The shards in random parts. With each part, ``_WAVE_GROWTH`` times as many have been searched as before it."""
+    borders = [max(shards.count(), 1)]
+    while borders[0] >= 2 * _WAVE_GROWTH:
+        borders.insert(0, borders[0] // _WAVE_GROWTH)
+    draw = F.pmod(F.xxhash64("shard_no"), F.lit(borders[-1]))
+    return [shards.filter(draw.between(first, after - 1)) for first, after in pairwise([0, *borders])]
+
+
+def _hits(shards: DataFrame, batches: DataFrame, open_shard: Callable[[Shard], BlockMaxShard], k: int) -> DataFrame:
+    """Each shard's best ``hits`` for each ``query_id`` of the stored batches. A ``loss`` is a negated score."""
+    batch_files = batches.inputFiles()
 
     def search_shards(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in read_shards(rows):
-            searchable = BlockMaxShard(shard, mean_length, k1, b, block_size)
-            for batch, weights in _read_batches(batch_files):
-                hits = searchable.search(batch, weights, k)
+        for shard in map(open_shard, read_shards(rows)):
+            for batch, weights, bars in _read_batches(batch_files):
+                hits = shard.search(batch, weights, k, bars)
                 borders = run_offsets(hits.queries)
                 entries = pa.StructArray.from_arrays([-hits.scores, hits.doc_ids], ["loss", "doc_id"])
                 query_ids = batch.doc_ids[hits.queries[borders[:-1]]]
                 yield pa.record_batch({"query_id": query_ids, "hits": pa.ListArray.from_arrays(borders, entries)})
 
+    return shards.mapInArrow(search_shards, "query_id long, hits array<struct<loss double, doc_id long>>")
+
+
+def _merged(hits: DataFrame, k: int) -> DataFrame:
+    """The best ``k`` of each query's lists. Merging in two steps bounds the lists that meet in one group."""
     best = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, k).alias("hits")
-    # Merging in two steps bounds the lists that meet in one group.
-    return (
-        index.shards.mapInArrow(search_shards, "query_id long, hits array<struct<loss double, doc_id long>>")
-        .withColumn("merge_no", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
-        .groupBy("query_id", "merge_no")
-        .agg(best)
-        .groupBy("query_id")
-        .agg(best)
-        .select("query_id", F.posexplode("hits"))
-        .select("query_id", (F.col("pos") + 1).alias("rank"), "col.doc_id", F.abs("col.loss").alias("score"))
+    by_task = hits.withColumn("merge_no", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
+    return by_task.groupBy("query_id", "merge_no").agg(best).groupBy("query_id").agg(best)
+
+
+def _with_bars(batches: DataFrame, best: DataFrame, k: int) -> DataFrame:
+    """The batches with the ``bars`` of their queries. That of a query with fewer than ``k`` hits has a score of 0."""
+    last = F.get("hits", k - 1)
+    bar = F.struct("pos", F.zeroifnull(-last["loss"]).alias("score"), F.zeroifnull(last["doc_id"]).alias("doc_id"))
+    bars = (
+        batches.select("shard_no", F.posexplode("doc_ids").alias("pos", "query_id"))
+        .join(best, "query_id", "left")
+        .groupBy("shard_no")
+        .agg(F.sort_array(F.collect_list(bar)).alias("bars"))
     )
+    return stored(batches.join(bars.hint("merge"), "shard_no"), "query-batches")
 
 
 def _weighted_batches(index: Index, queries: DataFrame, batch_bytes: int) -> DataFrame:
@@ -88,9 +128,16 @@ def _weighted_batches(index: Index, queries: DataFrame, batch_bytes: int) -> Dat
     return stored(batches.join(weights.hint("merge"), "shard_no"), "query-batches")
 
 
-def _read_batches(files: list[str]) -> Iterator[tuple[Shard, np.ndarray]]:
+def _read_batches(files: list[str]) -> Iterator[tuple[Shard, np.ndarray, Bars | None]]:
     for file in files:
         file_system, path = locate(unquote(file))
         with pq.ParquetFile(path, filesystem=file_system) as table:
             for row in table.iter_batches(batch_size=1, use_threads=False):
-                yield next(read_shards([row])), row["weights"][0].values.to_numpy()
+                yield next(read_shards([row])), row["weights"][0].values.to_numpy(), _bars_of(row)
+
+
+def _bars_of(batch: pa.RecordBatch) -> Bars | None:
+    if "bars" not in batch.column_names:
+        return None
+    entries = batch["bars"][0].values
+    return Bars(entries.field("score").to_numpy(), entries.field("doc_id").to_numpy())

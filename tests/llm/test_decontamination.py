@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -52,6 +54,27 @@ def test_reordered_and_scattered_items_are_caught_and_clean_texts_are_not(spark,
     assert overlaps.filter("doc_id = 3").first().tiles == [(0, 15, 5), (60_005, 0, 5)]
 
 
+def test_tiling_the_stretches_under_seeds_equals_tiling_whole_documents(spark):
+    noise = random.Random(1)
+    documents, items = ([noise.choices("abcde", k=noise.randrange(most)) for _ in range(25)] for most in (80, 14))
+    tiled = (
+        (doc_id, item_id, tile_by_trying_everything(document, item, 3))
+        for doc_id, document in enumerate(documents)
+        for item_id, item in enumerate(items)
+    )
+    wanted = [row for row in tiled if row[2] and 2 * sum(tile[2] for tile in row[2]) >= len(items[row[1]])]
+    corpus, benchmark = (list(enumerate(map(" ".join, texts))) for texts in (documents, items))
+    found = benchmark_overlaps(table(spark, corpus, TEXTS), table(spark, benchmark, ITEMS), min_tile=3)
+    assert len(wanted) > 50 and sorted(rows_of(found.drop("coverage"))) == wanted
+
+
+def test_a_page_that_reprints_a_whole_benchmark(spark):
+    items = [(n, prose(f"item {n}", 40)) for n in range(5_000)]
+    page = table(spark, [(1, " next ".join(text for _, text in items))], TEXTS)
+    found = benchmark_overlaps(page, table(spark, items, ITEMS)).select("item_id", "tiles")
+    assert sorted(rows_of(found)) == [(n, [(41 * n, 0, 40)]) for n in range(5_000)]
+
+
 def test_empty_tables(spark):
     assert rows_of(benchmark_overlaps(table(spark, [], TEXTS), table(spark, [(1, ITEM)], ITEMS))) == []
     assert rows_of(benchmark_overlaps(table(spark, [(1, ITEM)], TEXTS), table(spark, [], ITEMS))) == []

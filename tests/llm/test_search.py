@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from furrow.llm import queries
-from furrow.llm.block_max import BlockMaxShard
+from furrow.llm.block_max import Bars, BlockMaxShard
 from furrow.llm.inverted_index import build_index, read_shards
 from furrow.llm.search import search
 from tests.llm.support import TEXTS, table
@@ -50,11 +50,29 @@ def test_the_top_k_equal_those_of_scoring_everything(spark, shard_bytes, block_s
     assert_same_rows(found, score_everything(documents, asked, 5))
 
 
-def test_block_maxima_spare_most_of_the_scoring(spark):
-    def shard_of(rows):
-        return next(read_shards(build_index(table(spark, rows, TEXTS).coalesce(1)).shards.toArrow().to_batches()))
+def test_copies_that_tie_across_three_waves_are_ranked_by_id(spark):
+    documents = [(n * 37 % 400, "same words" if n % 3 else f"same words {n % 7}") for n in range(400)]
+    asked = [(1, "same"), (2, "words 3"), (3, "unseen")]
+    index = build_index(table(spark, documents, TEXTS), shard_bytes=1)
+    assert index.shards.count() == 400
+    assert_same_rows(search(index, table(spark, asked, QUERIES), k=4), score_everything(documents, asked, 4))
+
+
+def shard_of(spark, rows):
+    return next(read_shards(build_index(table(spark, rows, TEXTS).coalesce(1)).shards.toArrow().to_batches()))
+
 
-    shard, asked = shard_of(corpus(3000)), shard_of([(n, f"1 2 {n}") for n in range(300, 340)])
+def test_a_shard_reports_only_what_clears_the_bars_and_scores_less_for_it(spark):
+    shard, asked = shard_of(spark, corpus(3000)), shard_of(spark, [(n, f"1 2 {n}") for n in range(300, 340)])
+    weights = np.where(asked.frequencies > 1, 0.2, 5.0)
+    searchable = BlockMaxShard(shard, shard.lengths.mean(), 1.2, 0.75, block_size=16)
+    alone = searchable.search(asked, weights, k=3)
+    barred = searchable.search(asked, weights, 3, Bars(alone.scores[1::3], alone.doc_ids[1::3]))
+    assert barred.doc_ids.tolist() == alone.doc_ids[::3].tolist() and barred.pairs_scored < alone.pairs_scored / 2
+
+
+def test_block_maxima_spare_most_of_the_scoring(spark):
+    shard, asked = shard_of(spark, corpus(3000)), shard_of(spark, [(n, f"1 2 {n}") for n in range(300, 340)])
     weights = np.where(asked.frequencies > 1, 0.2, 5.0)
     hits = BlockMaxShard(shard, shard.lengths.mean(), 1.2, 0.75, block_size=16).search(asked, weights, k=3)
     assert len(hits.doc_ids) == 40 * 3 and hits.pairs_scored < 0.4 * 40 * 3000
