@@ -65,14 +65,14 @@ def test_tiling_the_stretches_under_seeds_equals_tiling_whole_documents(spark):
     wanted = [row for row in tiled if row[2] and 2 * sum(tile[2] for tile in row[2]) >= len(items[row[1]])]
     corpus, benchmark = (list(enumerate(map(" ".join, texts))) for texts in (documents, items))
     found = benchmark_overlaps(table(spark, corpus, TEXTS), table(spark, benchmark, ITEMS), min_tile=3)
-    assert len(wanted) > 50 and sorted(rows_of(found.drop("coverage"))) == wanted
+    assert len(wanted) > 50 and sorted(found.drop("coverage").collect()) == wanted
 
 
 def test_a_page_that_reprints_a_whole_benchmark(spark):
     items = [(n, prose(f"item {n}", 40)) for n in range(5_000)]
     page = table(spark, [(1, " next ".join(text for _, text in items))], TEXTS)
     found = benchmark_overlaps(page, table(spark, items, ITEMS)).select("item_id", "tiles")
-    assert sorted(rows_of(found)) == [(n, [(41 * n, 0, 40)]) for n in range(5_000)]
+    assert sorted(found.collect()) == [(n, [(41 * n, 0, 40)]) for n in range(5_000)]
 
 
 def test_empty_tables(spark):
