@@ -1,6 +1,7 @@
 """Small notes and listings on any file system that Spark can reach."""
 
 import json
+import re
 import uuid
 from contextlib import closing
 from typing import Any
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 # How the files of an output start, which tells them from those of any other Spark job.
 PART_PREFIX = "part-furrow"
+# All that a finished or stopped write leaves: its parts, Spark's markers, and the checksum files of both.
+_OUTPUT_ENTRY = re.compile(rf"\.?({PART_PREFIX}.*|_SUCCESS|_temporary)(\.crc)?")
 
 
 class Folder:
@@ -31,12 +34,12 @@ class Folder:
         """Whether the folder exists, or the named entry in it. Nothing is listed."""
         return self._files.exists(self._new_path(self._path, name) if name else self._path)
 
-    def names(self) -> list[str]:
-        """The sorted names in the folder, without the hidden ones that Spark also skips. A file lists itself."""
+    def names(self, with_hidden: bool = False) -> list[str]:
+        """The sorted names in the folder, by default without the hidden ones that Spark skips. A file lists itself."""
         if not self.exists():
             return []
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        return sorted(name for name in names if with_hidden or not name.startswith((".", "_")))
 
     def size(self) -> int:
         """The bytes in the folder and all folders below it."""
@@ -93,7 +96,8 @@ def listed_files(scan: DataFrame) -> DataFrame:
 
 def output_writer(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that overwrites an earlier output of this library. A path that holds anything else is refused."""
-    foreign = [name for name in Folder(rows.sparkSession, path).names() if not name.startswith(PART_PREFIX)]
+    names = Folder(rows.sparkSession, path).names(with_hidden=True)
+    foreign = [name for name in names if not _OUTPUT_ENTRY.fullmatch(name)]
     if foreign:
         raise FileExistsError(f"Will not overwrite {path}: {foreign[0]!r} is not part of an earlier output.")
     return rows.write.mode("overwrite").option("mapreduce.output.basename", PART_PREFIX)

@@ -93,6 +93,14 @@ def test_an_output_never_replaces_other_files(spark, tmp_path, write):
         write(spark.range(1), str(tmp_path / "table"))
 
 
+@pytest.mark.parametrize("name", [".git", "_commits"])
+def test_an_output_never_replaces_hidden_files(spark, tmp_path, name):
+    (tmp_path / name).write_text("keep me")
+    with pytest.raises(FileExistsError, match=name):
+        write_parquet(spark.range(1), str(tmp_path))
+    assert (tmp_path / name).read_text() == "keep me"
+
+
 def test_a_note_is_never_replaced(spark, tmp_path):
     folder = Folder(spark, str(tmp_path / "notes"))
     folder.add_note("one", {"text": "é"})
