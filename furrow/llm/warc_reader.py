@@ -167,6 +167,9 @@ def _frame_at(stream: BinaryIO, file: str, offset: int, size: int, with_block: b
     try:
         while not unpacker.eof and (packed := stream.read(4096)):
             record.write(unpacker.decompress(packed))
+            # Any other gzip file inside a payload is given up at its first bytes, however large it would become.
+            if record.tell() >= _MAGIC_BYTES and not _PLAIN_MAGIC.match(bytes(record.getbuffer()[:_MAGIC_BYTES])):
+                return None
     except zlib.error:
         return None
     length = record.tell()

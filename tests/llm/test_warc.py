@@ -1,11 +1,12 @@
 import gzip
 import hashlib
+import io
 from datetime import datetime, timezone
 
 import pytest
 
 from furrow.llm import queries
-from furrow.llm.warc_reader import read_archives
+from furrow.llm.warc_reader import _frame_at, read_archives
 from furrow.llm.warc_writer import write_archives
 from tests.llm.support import PAGES, prose, table
 from tests.support import assert_same_rows, rows_of
@@ -32,6 +33,13 @@ def test_archives_inside_payloads_are_not_taken_for_records(spark, tmp_path, ran
     assert_same_rows(found.select("offset", "record_type", "fields.note", "payload"), expected)
 
 
+def test_a_gzip_file_that_is_no_record_is_not_unpacked_to_its_end():
+    packed = gzip.compress(bytes(2**26), 1)
+    stream = io.BytesIO(packed)
+    assert _frame_at(stream, "a.warc.gz", 0, len(packed), with_block=False) is None
+    assert stream.tell() < len(packed) / 10
+
+
 def test_a_broken_chain_is_reported(spark, tmp_path):
     # These files are corrupted on purpose.
     good, packed = record(b"x" * 50), gzip.compress(record(b"y"))
