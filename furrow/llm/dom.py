@@ -45,6 +45,7 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,}")
 _NEVER_SHOWN = {"script", "style", "title", "noscript", "template", "svg", "iframe", "object", "video", "audio"}
 _INSIDE_PARAGRAPHS = {"button", "label", "select", "textarea"}
+_INLINE_BOXES = {"span", "ins", "small"}
 _ENDS_OPEN = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr"}
 
 
@@ -105,12 +106,13 @@ class _PageReader(HTMLParser):
             self._unshown_depth += tag == self._unshown_tag
         elif tag in _NEVER_SHOWN:
             self._unshown_tag, self._unshown_depth = tag, 1
-        elif tag in _KIND:
+        elif tag in _KIND or self._acts_as_block(tag, attrs):
             self._end_text()
-            ended = [] if tag in _INSIDE_PARAGRAPHS else ["p", *_ENDS_OPEN.get(tag, "").split()]
+            ends_paragraph = tag in _KIND and tag not in _INSIDE_PARAGRAPHS
+            ended = ["p", *_ENDS_OPEN.get(tag, "").split()] if ends_paragraph else []
             while self._open[-1][0] in ended:
                 self._close_last()
-            self._add(_KIND[tag], _TAG_ROLE.get(tag, 0) | _attribute_roles(attrs), "", 0, 1)
+            self._add(_KIND.get(tag, _KIND["div"]), _roles(tag, attrs), "", 0, 1)
             self._open.append((tag, len(self._nodes) - 1))
             self._open_tags[tag] += 1
         elif tag == "hr":
@@ -127,7 +129,7 @@ class _PageReader(HTMLParser):
             self._unshown_depth -= tag == self._unshown_tag
         elif tag == "a":
             self._in_link = False
-        elif tag in _KIND and tag != "body":
+        elif (tag in _KIND or self._open_tags[tag]) and tag != "body":
             self._end_text()
             while self._open_tags[tag] and self._close_last() != tag:
                 pass
@@ -140,6 +142,19 @@ class _PageReader(HTMLParser):
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         return self.parse_bogus_comment(i, report)
 
+    def _acts_as_block(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        """Whether an inline or custom element hints at a role and stands between blocks, not in running text.
+
+        One inside another of its name does too, so that its end tag does not close the outer one.
+        """
+        if tag not in _INLINE_BOXES and "-" not in tag:
+            return False
+        if self._open_tags[tag]:
+            return True
+        roles = _roles(tag, attrs) & ~_WORD_ROLE["content"] if tag in _INLINE_BOXES else _roles(tag, attrs)
+        is_in_container = self._nodes[self._open[-1][1]].kind == _KIND["div"]
+        return bool(roles) and is_in_container and not any(map(str.strip, self._pieces))
+
     def _end_text(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             self._add(self._nodes[self._open[-1][1]].kind, 0, text, min(self._link_chars, len(text)), self._inline_tags)
@@ -164,9 +179,10 @@ class _PageReader(HTMLParser):
         return tag
 
 
-def _attribute_roles(attributes: list[tuple[str, str | None]]) -> int:
-    roles = 0
-    for name, value in attributes:
+def _roles(tag: str, attributes: list[tuple[str, str | None]]) -> int:
+    """One bit for each role that an element hints at. The name of a custom element counts like a class."""
+    roles = _TAG_ROLE.get(tag, 0)
+    for name, value in [("class", tag), *attributes] if "-" in tag else attributes:
         if name in _NAMING_ATTRIBUTES:
             for word in _NAME_WORDS.findall(value or ""):
                 roles |= _WORD_ROLE.get(word.lower(), 0)

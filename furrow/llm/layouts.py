@@ -1,11 +1,13 @@
 """Practice pages for the extractor, for when nobody has marked the main text of real ones.
 
-Each page sets an article among menus, notices, adverts, forms and comments. Sites mark these parts with semantic tags,
-with class names, misleadingly or not at all, and the pages vary likewise, so that no single cue suffices. The words are
-filler: the extractor looks at structure and amounts of text, never at what it says.
+Each page sets an article among menus, notices, adverts, forms, teasers and comments, in boxes or in the cells of a
+table. Sites mark these parts with semantic tags, with class names, misleadingly or not at all, and the pages vary
+likewise, so that no single cue suffices. The words are filler: the extractor looks at structure and amounts of text,
+never at what it says.
 """
 
 import random
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -13,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from furrow.llm.dom import ROLE_HINTS
 
+_UNMARKED_BOX = re.compile(r"\A<div>((?:(?!<div).)*)</div>\Z")
+
 
 def practice_pages(spark: SparkSession, count: int = 800, first_seed: int = 0) -> DataFrame:
     """The ``html`` and ``main_text`` of ``count`` pages, which depend on nothing but their seeds."""
@@ -33,22 +37,32 @@ class _Composer:
 
     def page(self) -> dict[str, str]:
         before = self._some(header=0.6, menu=0.8, notice=0.3, advert=0.4, form=0.15, hidden=0.1)
-        middle = self._some(sidebar=0.2) + self._article() + self._some(comments=0.4, sidebar=0.4, advert=0.2)
-        if self._chance(0.4):
-            middle = self._marked("content", middle)
-        body = before + middle + self._some(form=0.2, notice=0.2, footer=0.85)
+        columns = [self._some(sidebar=0.2), self._article(), self._some(comments=0.4, sidebar=0.4, advert=0.2)]
+        after = self._some(form=0.2, notice=0.2, footer=0.85)
+        if self._chance(0.15):
+            body = f"<table>{self._row([before])}{self._row(columns)}{self._row([after])}</table>"
+        else:
+            middle = "".join(columns)
+            body = before + (self._marked("content", middle) if self._chance(0.4) else middle) + after
         for _ in range(self._random.choice((0, 0, 1, 2))):
             body = f'<div class="{self._random.choice(("wrap", "page", "row", "has-sidebar"))}">{body}</div>'
         return {"html": f"<html><body>{body}</body></html>", "main_text": "\n".join(self._main_blocks)}
 
+    def _row(self, parts: list[str]) -> str:
+        """A row of a layout table. A cell may take the place of an unmarked box, or hold nothing but links."""
+        if self._chance(0.5):
+            parts = [self._links(), *parts] if self._chance(0.5) else [*parts, f"{self._words(6)} {self._links()}"]
+        cells = (_UNMARKED_BOX.sub(r"\1", part) if self._chance(0.8) else part for part in parts)
+        return "<tr>" + "".join(f"<td>{cell}</td>" for cell in cells) + "</tr>"
+
     def _article(self) -> str:
         title = self._main("h1", 12) if self._chance(0.85) else ""
         if title and self._marking and self._chance(0.15):
             title = f'<header>{title}<div class="byline">{self._words(6)}</div></header>'
         longest = self._random.choice((3, 12, 60, 60, 150, 1000))
-        body = ""
+        body, paragraph = "", "p" if self._chance(0.9) else "div"
         for _ in range(self._random.choice((1, 1, 2, 3, 5, 8, 14, 30))):
-            body += self._main("p", longest) if self._chance(0.75) else self._other_main_block(longest)
+            body += self._main(paragraph, longest) if self._chance(0.75) else self._other_main_block(longest)
             body += self._some(advert=0.04, sidebar=0.03, notice=0.02, form=0.02, hidden=0.01, must_mark=True)
         if self._chance(0.3):
             body = self._marked("content", body)
@@ -85,12 +99,19 @@ class _Composer:
             return f"<{tag}>{self._words(4)}</{tag}>" + (self._links() if self._chance(0.6) else "")
         heading = f"<h3>{self._words(3)}</h3>" if self._chance(0.3) else ""
         if role == "comments":
-            posts = (f"<b>{self._words(2)}</b> {self._prose(150)}" for _ in range(self._random.randint(1, 6)))
+            author = self._random.choice(("<b>{}</b> ", '<a href="/">{}</a> '))
+            posts = (author.format(self._words(2)) + self._prose(150) for _ in range(self._random.randint(1, 6)))
             return heading + "".join(self._marked(self._random.choice((role, role, "content")), post) for post in posts)
+        if role == "sidebar" and self._chance(0.25):
+            return heading + "".join(self._teaser() for _ in range(self._random.randint(1, 4)))
         has_links = self._chance(0.7 if role in ("sidebar", "footer") else 0.2)
         has_prose = not has_links or self._chance(0.5)
         return heading + (self._prose(70) if has_prose else "") + (self._links() if has_links else "")
 
+    def _teaser(self) -> str:
+        tag = self._random.choice(("h2", "h3"))
+        return self._marked("content", f'<{tag}><a href="/">{self._words(8)}</a></{tag}><p>{self._words(40)}</p>')
+
     def _marked(self, role: str, inner: str, must_mark: bool = False) -> str:
         tags, words = (hints.split() for hints in ROLE_HINTS[role])
         if not must_mark and not self._chance(self._marking):

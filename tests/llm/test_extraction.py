@@ -9,6 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from furrow.llm import boosting, extraction, layouts
+from tests.llm.site_designs import DESIGNS, page_in
 from tests.llm.support import PAGES, prose, table
 from tests.support import rows_of
 
@@ -52,6 +53,18 @@ def test_the_article_is_told_from_its_surroundings(extractor, page):
     assert extractor.extract([page]) == [f"Title\n{ONE}\n{TWO}"]
 
 
+@pytest.mark.parametrize("design", DESIGNS.values(), ids=DESIGNS)
+def test_common_site_designs_give_their_exact_main_text(extractor, design):
+    pages, main_texts = zip(*(page_in(design, seed) for seed in range(100)))
+    assert sum(found == wanted for found, wanted in zip(extractor.extract(pages), main_texts)) >= 90
+
+
+def test_marked_inline_elements_in_running_text_stay_in_their_block(extractor):
+    page = f"""<article><h1>Title</h1><div>{ONE} <span class=tags>a</span> <share-count>b</share-count></div>
+        <pre><span class=comment># c</span> d</pre><span class=ad><span>{OTHER}</span> buy</span><p>{TWO}</article>"""
+    assert extractor.extract([page]) == [f"Title\n{ONE} a b\n# c d\n{TWO}"]
+
+
 def test_references_white_space_and_markup(extractor):
     page = """<title>No</title><style>p{}</style><article><p> a &amp;\n<b>b</b>c&nbsp;&#x1F33D;<br>d <!-- no -->
         <script>var t="</p>no";</script><![odd]><p></p><ul><li>one<li>two &lt;p&gt;</ul></article>"""
