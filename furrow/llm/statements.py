@@ -46,3 +46,44 @@ SELECT page_id, payload_bytes, payload_digest,
        CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type, refers_to
 FROM judged
 """
+
+# The part of ``url_verdicts`` that the site rules decide. ``verdict`` is null where it is left to the vocabulary.
+SITE_RULINGS = """
+WITH rules (verdict, host, path) AS (
+    VALUES ('allow', 'com', '/'), ('block', 'example.com', '/en/'), ('allow', 'www.example.com', '/en/'),
+           ('block', 'net', '/es/'), ('block', 'net', '/fr/')
+), addresses AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, a.host, a.path, r.host || r.path AS rule, verdict
+FROM addresses a LEFT JOIN rules r ON ends_with('.' || a.host, '.' || r.host) AND starts_with(a.path, r.path)
+QUALIFY rank() OVER (PARTITION BY a.host, a.path ORDER BY length(rule) DESC) = 1
+"""
+
+# The part of ``license_findings`` that the base phrases decide.
+BASE_PHRASE_PLACES = r"""
+WITH phrases (phrase, label) AS (
+    VALUES ('under the mit license', 'mit'), ('apache license version 2', 'apache-2'), ('cc by nc', 'cc-by-nc')
+), worded AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    ) AS words
+    FROM documents
+), onward AS (
+    SELECT row_no, place, concat_ws(' ', word, lead(word, 1) OVER text, lead(word, 2) OVER text,
+                                    lead(word, 3) OVER text, '') AS next_words
+    FROM (SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place FROM worded)
+    WINDOW text AS (PARTITION BY row_no ORDER BY place)
+), places AS (
+    SELECT row_no, place, label FROM onward JOIN phrases ON starts_with(next_words, phrase || ' ')
+)
+SELECT doc_id, len(words) AS n_words, count(place) AS n_base, min(place) AS first_word, max(place) AS last_word,
+       coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM worded LEFT JOIN places USING (row_no)
+GROUP BY row_no, doc_id, n_words
+"""

@@ -1,4 +1,8 @@
+import random
+
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from furrow.llm import queries, statements
@@ -24,6 +28,33 @@ def test_a_query_equals_its_sql_on_the_sample(spark, data_root, query, statement
     assert_same_rows(found, expected.fetchall())
 
 
+def with_jumbled_rows(data_root, data_dir, name, columns, pieces):
+    """Write the sample table with a null and with texts jumbled from made-up pieces, and open it in DuckDB."""
+    noise = random.Random(0)
+    texts = [None, *("".join(noise.choices(pieces, k=noise.randrange(12))) for _ in range(5_000))]
+    jumbled = pa.table([[-n for n in range(1, len(texts) + 1)], texts], columns)
+    sample = pq.read_table(data_root / "sf0.01" / f"{name}.parquet", columns=columns).cast(jumbled.schema)
+    pq.write_table(pa.concat_tables([sample, jumbled, jumbled[:50]]), data_dir / f"{name}.parquet")
+    database = duckdb.connect()
+    database.read_parquet(str(data_dir / f"{name}.parquet")).create_view(name)
+    return database
+
+
+def test_site_rules_equal_their_sql_on_sample_and_jumbled_addresses(spark, data_root, tmp_path):
+    pieces = [*":// :// ://WWW. example. example.com com .net / /en/ /es/ /fr ? # É İ @".split(), "\n"]
+    database = with_jumbled_rows(data_root, tmp_path, "pages", ["page_id", "url"], pieces)
+    found = queries.url_verdicts(spark, str(tmp_path))
+    ruled = found.selectExpr("page_id", "host", "path", "rule", "IF(rule IS NULL, NULL, verdict) AS verdict")
+    assert_same_rows(ruled, database.sql(statements.SITE_RULINGS).fetchall())
+
+
+def test_base_phrases_equal_their_sql_on_sample_and_jumbled_texts(spark, data_root, tmp_path):
+    pieces = ["Under the ", "MIT_", "license", "Apache License, Version 2", "cc-BY ", "nc", *" \n\0.0É\xa0\u212a"]
+    database = with_jumbled_rows(data_root, tmp_path, "documents", ["doc_id", "text"], pieces)
+    expected = database.sql(statements.BASE_PHRASE_PLACES)
+    assert_same_rows(queries.license_findings(spark, str(tmp_path)).select(expected.columns), expected.fetchall())
+
+
 def test_a_query_is_saved_from_the_command_line(spark, data_root, tmp_path):
     main(["url_verdicts", "--data-dir", str(data_root / "sf0.01"), "--output", str(tmp_path)])
     assert_same_rows(spark.read.parquet(str(tmp_path)).select("verdict").distinct(), [("allow",), ("block",)])
