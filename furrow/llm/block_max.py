@@ -1,28 +1,44 @@
 """Block-max WAND (Ding and Suel, 2011) within one shard, for many queries at once.
 
-Posting lists are cut at the same document numbers, and each block of each list keeps its greatest impact. Every query
-has a threshold, the k-th best score so far. Where WAND moves cursors from document to document, this moves from block
-to block and makes the same tests on arrays:
+Long posting lists are cut at the same document numbers, and each block of each list keeps its greatest gain. A short
+list is one block. Every query has a threshold, the k-th best score so far. Where WAND moves cursors from document to
+document, this moves from block to block and makes the same tests on arrays:
 
-1. A query skips the block if the block maxima of its terms do not add up to its threshold.
+1. A query skips the shard if the block maxima of its terms nowhere add up to its threshold.
 2. Otherwise its short lists are read. A document is a *pivot* if they and the block maxima of the long lists reach it.
-3. Only for a query with a pivot are the long lists read. The exact scores then raise its threshold.
+3. Only in a block with a pivot are the long lists read, and the longest of them only if it still has one after that.
+   The sums have a known error, so they enclose each score. Their lower ends raise the threshold.
+4. Every document whose upper end reaches the last threshold is scored exactly.
 """
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 from furrow.llm.arrays import offsets_of, row_numbers, run_offsets, spans
 from furrow.llm.inverted_index import Shard
+from furrow.llm.posting_lists import MAX_LONG_LISTS, Asked, LongLists, ShortLevels, ShortLists, as_scores
 
 # Scores are rounded, so that equal documents tie whatever the order of addition. Bounds allow for the rounding.
 DECIMALS = 6
 _SLACK = 10.0**-DECIMALS
+# The share by which the few operations on 32-bit floats can move a bound, with room to spare.
+_FLOAT_ERROR = 2.0**-19
 
-# A list is long if this share of all pairs of query and document has its term. Long lists are multiplied as matrices.
-_LONG_LIST_SHARE = 0.004
-_MAX_MATRIX_CELLS = 2**22
+# A list is long if this share of the documents is in it.
+_LONG_LIST_SHARE = 0.02
+_LONGEST_LISTS = 64
+_MAX_MATRIX_CELLS = 2**24
+
+# Families of documents are told apart by the commonest terms. Two whose means have this cosine are one family.
+_FAMILY_TERMS = 128
+_SAME_FAMILY = 0.8
+
+# With more candidates in a block than this, as among copies, a query scores the whole block by matrix products.
+_CROWD = 24
+_MULTIPLIED_TERMS = 2**8
+_LOOKED_UP_TERMS = 2**15
 
 
 class Hits(NamedTuple):
@@ -32,6 +48,7 @@ class Hits(NamedTuple):
     doc_ids: np.ndarray
     scores: np.ndarray
     pairs_scored: int
+    pairs_scored_exactly: int
 
 
 class Bars(NamedTuple):
@@ -41,95 +58,315 @@ class Bars(NamedTuple):
     doc_ids: np.ndarray
 
 
+class _Batch(NamedTuple):
+    """Queries from the longest, and what they ask for of the longest, the other long and the short ``lists``.
+
+    Each of these three kinds is numbered from 0, and begins at its place in ``starts`` among the lists.
+    """
+
+    queries: np.ndarray
+    asked: list[Asked]
+    starts: np.ndarray
+    lists: np.ndarray
+    weights: np.ndarray
+
+    def between(self, first: int, after: int) -> "_Batch":
+        asked = [kind.between(first, after) for kind in self.asked]
+        return self._replace(queries=self.queries[first:after], asked=asked)
+
+    def places(self, rows: np.ndarray) -> Asked:
+        """For some of the queries, the places of all their lists."""
+        kinds = [kind.of(rows) for kind in self.asked]
+        offsets = sum(kind.offsets for kind in kinds)
+        places, ends = np.empty(offsets[-1], np.intp), offsets[:-1]
+        for kind, start in zip(kinds, self.starts):
+            places[spans(ends, kind.sizes)] = start + kind.lists
+            ends = ends + kind.sizes
+        return Asked(places, offsets)
+
+
+class _UpperEnds(NamedTuple):
+    """What the documents of a block can score at most for some ``rows`` of a batch."""
+
+    block: int
+    rows: np.ndarray
+    scores: np.ndarray
+
+
 class BlockMaxShard:
-    """A shard with the BM25 impacts of its postings. A *segment* is the part of one list that lies in one block."""
+    """A shard whose postings are kept by list for the bounds, and by document for the exact scores.
+
+    The long lists have the first numbers. Documents are numbered anew: like neighbors make block maxima tight.
+    """
 
     def __init__(self, shard: Shard, mean_length: float, k1: float, b: float, block_size: int) -> None:
-        documents, counts = shard.postings["document"], shard.postings["count"]
-        self._shard, self._block_size = shard, block_size
-        self._impacts = counts * (k1 + 1) / (counts + (k1 * (1 - b + b * shard.lengths / mean_length))[documents])
-        blocks, self._places = np.divmod(documents, block_size)
-
-        terms = row_numbers(offsets_of(shard.frequencies))
-        borders = run_offsets(terms, blocks)
-        by_block = np.argsort(blocks[borders[:-1]], kind="stable")
-        self._starts, self._sizes = borders[by_block], np.diff(borders)[by_block]
-        self._terms = terms[self._starts]
-        self._maxima = np.maximum.reduceat(self._impacts, borders[:-1])[by_block]
-        self._block_offsets = offsets_of(np.bincount(blocks[self._starts]))
+        count, sizes = len(shard.doc_ids), shard.frequencies
+        self._terms, self._blocks, self._block_size = shard.terms, -(-count // block_size), block_size
+        self._k1, self._norms = float(k1), k1 * (1 - b + b * shard.lengths / mean_length)
+
+        long = np.flatnonzero(sizes >= _LONG_LIST_SHARE * count)
+        long = long[np.argsort(-sizes[long])[: min(_MAX_MATRIX_CELLS // (self._blocks * block_size), MAX_LONG_LISTS)]]
+        is_short = np.bincount(long, minlength=len(sizes)) == 0
+        self._numbers = (len(long) - 1 + np.cumsum(is_short)).astype(np.int32)
+        self._numbers[long] = np.arange(len(long))
+
+        by_likeness = self._by_likeness(shard, long)
+        self._doc_ids, self._norms = shard.doc_ids[by_likeness], self._norms[by_likeness]
+        documents = _narrow(np.argsort(by_likeness))[shard.postings["document"]]
+        counts = _narrow(shard.postings["count"])
+        order, self._offsets = _grouped(documents, count, np.arange(len(documents), dtype=np.int32))
+        self._lists, self._counts = np.repeat(self._numbers, sizes)[order], counts[order]
+
+        in_short = np.repeat(is_short, sizes)
+        documents, counts = documents[in_short], counts[in_short]
+        self._short = ShortLists(documents, self._impacts(counts, documents).astype(np.float32), sizes[is_short])
+        longest = min(len(long), _LONGEST_LISTS)
+        self._tiers = [LongLists(lists, self._blocks, block_size) for lists in (longest, len(long) - longest)]
+        self._long_weights, self._fullest = np.zeros(len(long)), np.zeros(self._blocks)
 
     def search(self, queries: Shard, weights: np.ndarray, k: int, bars: Bars | None = None) -> Hits:
-        """The exact top ``k`` of each query, given a weight for each of their terms. Ties go to the smaller id."""
-        count, size = len(queries.doc_ids), self._block_size
+        """The exact top ``k`` of each query, given a positive weight for each term. Ties go to the smaller id."""
+        count, long = len(queries.doc_ids), len(self._long_weights)
         bars = bars or Bars(np.zeros(count), np.zeros(count, np.int64))
-        askers, asker_offsets = queries.postings["document"].astype(np.intp), offsets_of(queries.frequencies)
-        query_term, long_terms = self._match_terms(queries)
-        column = np.full(len(queries.terms), -1)
-        column[long_terms] = np.arange(len(long_terms))
-        long_weights, asked = np.zeros((count, len(long_terms))), queries.frequencies[long_terms]
-        cells = askers[spans(asker_offsets[long_terms], asked)], np.repeat(column[long_terms], asked)
-        long_weights[cells] = np.repeat(weights[long_terms], asked)
-
-        best, pairs_scored = np.repeat(bars.scores[:, None], k, axis=1), 0
-        found = [(np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0))]
-        for block, (first, after) in enumerate(zip(self._block_offsets, self._block_offsets[1:])):
-            segments = first + np.flatnonzero(query_term[self._terms[first:after]] >= 0)
-            terms = query_term[self._terms[segments]]
-            is_long = column[terms] >= 0
-            long, columns, short, terms = segments[is_long], column[terms[is_long]], segments[~is_long], terms[~is_long]
-            asked = queries.frequencies[terms]
-            asker, wanted = askers[spans(asker_offsets[terms], asked)], np.repeat(short, asked)
-            weight = np.repeat(weights[terms], asked)
-            needed = np.maximum(best[:, 0] - _SLACK, np.finfo(float).tiny)
-
-            long_bound = long_weights @ np.bincount(columns, self._maxima[long], len(long_terms))
-            is_live = long_bound + np.bincount(asker, weight * self._maxima[wanted], count) >= needed
-            live, reads = np.flatnonzero(is_live), np.flatnonzero(is_live[asker])
-            rows = (np.cumsum(is_live) - 1)[asker[reads]]
-            scores = self._add_up(wanted[reads], weight[reads], rows, len(live))
-
-            has_pivot = scores.max(axis=1) + long_bound[live] >= needed[live]
-            live, scores = live[has_pivot], scores[has_pivot]
-            if not len(live):
-                continue
-            scores += long_weights[live] @ self._add_up(long, np.ones(len(long)), columns, len(long_terms))
-            pairs_scored += scores.size
-
-            improves = scores.max(axis=1) >= needed[live]
-            live, scores = live[improves], scores[improves]
-            best[live] = np.partition(np.hstack([best[live], scores]), size, axis=1)[:, size:]
-            rows, places = np.nonzero((scores >= best[live, :1] - _SLACK) & (scores > 0))
-            found.append((live[rows], block * size + places, scores[rows, places].round(DECIMALS)))
-            if sum(len(part[0]) for part in found) > 16 * k * count:
-                found = [self._top(found, best)]
-
-        numbers, documents, scores = self._top(found, best)
-        doc_ids, bar = self._shard.doc_ids[documents], bars.scores[numbers]
+        batch = self._match_terms(queries, weights)
+        self._weigh_long_lists(batch.weights[:long])
+        short = self._short.levels(batch.lists[long:] - long, batch.weights[long:])
+
+        groups, found = min(count * max(self._blocks * self._block_size, long) // _MAX_MATRIX_CELLS + 1, count), []
+        for first, after in pairwise(np.arange(groups + 1) * count // groups):
+            found.append(self._search_group(batch.between(first, after), short, k, bars))
+        numbers, doc_ids, scores, pairs, exact_pairs = map(np.hstack, zip(*found))
+        order = np.argsort(numbers, kind="stable")
+        return Hits(numbers[order], doc_ids[order], scores[order], int(pairs.sum()), int(exact_pairs.sum()))
+
+    def _search_group(self, batch: _Batch, short: ShortLevels, k: int, bars: Bars) -> Hits:
+        upper_ends, needed, pairs = self._enclose(batch, short, k, bars.scores[batch.queries])
+        found, few = [], [(np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0, np.float32))]
+        for block, rows, upper in upper_ends:
+            may_hit = upper >= needed[rows, None]
+            is_crowded = may_hit.sum(axis=1) > _CROWD
+            if is_crowded.any():
+                found.append(self._best_of_block(batch, rows[is_crowded], block, k))
+            own, places = np.nonzero(may_hit & ~is_crowded[:, None])
+            few.append((rows[own], block * self._block_size + places, upper[own, places]))
+        exact_pairs = sum(len(np.unique(rows)) for rows, _, _ in found) * self._block_size
+        found.append(self._settle(batch, *map(np.concatenate, zip(*few)), k))
+
+        rows, documents, scores = map(np.concatenate, zip(*found))
+        numbers, doc_ids = batch.queries[rows], self._doc_ids[documents]
+        bar = bars.scores[numbers]
         clears = (bar == 0) | (scores > bar) | ((scores == bar) & (doc_ids < bars.doc_ids[numbers]))
-        return Hits(numbers[clears], doc_ids[clears], scores[clears], pairs_scored)
-
-    def _match_terms(self, queries: Shard) -> tuple[np.ndarray, np.ndarray]:
-        """For each of the shard's terms its place among those of the queries or -1, and the places of the long ones."""
-        _, own, theirs = np.intersect1d(self._shard.terms, queries.terms, assume_unique=True, return_indices=True)
-        query_term = np.full(len(self._shard.terms), -1)
-        query_term[own] = theirs
-        pairs = self._shard.frequencies[own] * queries.frequencies[theirs]
-        long = np.flatnonzero(pairs >= _LONG_LIST_SHARE * len(self._shard.doc_ids) * len(queries.doc_ids))
-        room = _MAX_MATRIX_CELLS // max(len(queries.doc_ids), self._block_size)
-        return query_term, theirs[long[np.argsort(-pairs[long])[:room]]]
-
-    def _add_up(self, segments: np.ndarray, weights: np.ndarray, rows: np.ndarray, height: int) -> np.ndarray:
-        """A matrix with a column for each document of a block. Each segment's weighted impacts add to its row."""
-        sizes = self._sizes[segments]
-        postings = spans(self._starts[segments], sizes)
-        cells = np.repeat(rows * self._block_size, sizes) + self._places.take(postings)
-        sums = np.bincount(cells, np.repeat(weights, sizes) * self._impacts.take(postings), height * self._block_size)
-        return sums.astype(float, copy=False).reshape(height, self._block_size)
-
-    def _top(self, found: list[tuple[np.ndarray, ...]], best: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The hits that are still among their query's best, in rank order."""
-        queries, documents, scores = map(np.concatenate, zip(*found))
-        order = np.flatnonzero(scores >= best[queries, 0] - 2 * _SLACK)
-        order = order[np.lexsort((self._shard.doc_ids[documents[order]], -scores[order], queries[order]))]
-        order = order[spans(0, np.diff(run_offsets(queries[order]))) < best.shape[1]]
-        return queries[order], documents[order], scores[order]
+        top = np.flatnonzero(clears)
+        top = top[np.lexsort((doc_ids[top], -scores[top], numbers[top]))]
+        top = top[spans(0, np.diff(run_offsets(numbers[top]))) < k]
+        return Hits(numbers[top], doc_ids[top], scores[top], pairs, exact_pairs + len(found[-1][0]))
+
+    def _impacts(self, counts: np.ndarray, documents: np.ndarray) -> np.ndarray:
+        return counts * (self._k1 + 1) / (counts + self._norms[documents])
+
+    def _postings_of(self, block: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The list, the document's place and the impact of every posting of a block."""
+        first = block * self._block_size
+        offsets = self._offsets[first : first + self._block_size + 1]
+        own, places = slice(offsets[0], offsets[-1]), row_numbers(offsets)
+        return self._lists[own], places, self._impacts(self._counts[own], first + places)
+
+    def _by_likeness(self, shard: Shard, long: np.ndarray) -> np.ndarray:
+        """The documents by family, and in a family by how much the long lists can add to their score."""
+        count, starts = len(shard.doc_ids), offsets_of(shard.frequencies)
+        profiles, totals = np.zeros((count, min(len(long), _FAMILY_TERMS)), np.float32), np.zeros(count)
+        for number, term in enumerate(long.tolist()):
+            postings = shard.postings[starts[term] : starts[term + 1]]
+            documents = postings["document"].astype(np.intp)
+            impacts = self._impacts(postings["count"], documents)
+            totals[documents] += np.log((count + 1) / (len(postings) + 0.5)) * impacts
+            if number < _FAMILY_TERMS:
+                profiles[documents, number] = impacts
+        return np.lexsort((totals, _families(profiles, 2 * self._block_size)))
+
+    def _match_terms(self, queries: Shard, weights: np.ndarray) -> _Batch:
+        """The queries in terms of this shard's lists: all long ones, and the short ones that are asked for."""
+        count, long = len(queries.doc_ids), len(self._long_weights)
+        own = np.searchsorted(self._terms, queries.terms)
+        theirs = np.flatnonzero(own < len(self._terms))
+        theirs = theirs[self._terms[own[theirs]] == queries.terms[theirs]]
+        lists, sizes = self._numbers[own[theirs]], queries.frequencies[theirs]
+        places = np.where(lists < long, lists, long - 1 + np.cumsum(lists >= long))
+        lists = np.concatenate([np.arange(long), lists[lists >= long]])
+        starts = np.array([0, self._tiers[0].count, long])
+        kinds = (places >= starts[1]).astype(np.intp) + (places >= long)
+
+        rows = np.repeat(kinds * count, sizes)
+        rows += queries.postings["document"][spans(offsets_of(queries.frequencies)[theirs], sizes)]
+        by_size = np.argsort(-np.bincount(rows, minlength=3 * count)[count : 2 * count])
+        rows = _narrow(np.argsort(by_size) + count * np.arange(3)[:, None]).take(rows)
+        asked = Asked(*_grouped(rows, 3 * count, np.repeat((places - starts[kinds]).astype(np.int32), sizes)))
+        by_kind = [asked.between(kind * count, (kind + 1) * count) for kind in range(3)]
+        return _Batch(by_size, by_kind, starts, lists, np.bincount(places, weights[theirs], len(lists)))
+
+    def _weigh_long_lists(self, weights: np.ndarray) -> None:
+        """They keep their gains until a batch of queries brings a new weight for one of them."""
+        weights = np.where(weights > 0, weights, self._long_weights)
+        if np.array_equal(weights, self._long_weights):
+            return
+        self._long_weights = weights
+        for block in range(self._blocks):
+            (lists, places, impacts), totals = self._postings_of(block), np.zeros(self._block_size)
+            for tier, start in zip(self._tiers, (0, self._tiers[0].count)):
+                own = np.flatnonzero((lists >= start) & (lists < start + tier.count))
+                gains = weights[lists[own]] * impacts[own]
+                tier.fill(block, lists[own] - start, places[own], gains)
+                totals += np.bincount(places[own], gains, len(totals))
+            self._fullest[block] = totals.max()
+
+    def _enclose(
+        self, batch: _Batch, short: ShortLevels, k: int, bars: np.ndarray
+    ) -> tuple[list[_UpperEnds], np.ndarray, int]:
+        """The upper ends in blocks that may hold hits, what they have to reach, and how many pairs were added up."""
+        size, (longest, long), short_lists = self._block_size, self._tiers, batch.asked[2]
+        longest_table, long_table = longest.table(batch.asked[0]), long.table(batch.asked[1])
+        best, needed, short_errors = np.repeat(bars[:, None], k, axis=1), _needed(bars), short_lists.sizes * short.step
+
+        longest_bounds = longest.block_bounds(longest_table)
+        bounds = np.minimum(longest_bounds + long.block_bounds(long_table), self._fullest)
+        rows = np.flatnonzero(bounds.max(axis=1) + short.bounds(short_lists) >= needed)
+        sums = np.empty((len(rows), self._blocks, size), short.chunks.dtype)
+        bounds = bounds[rows] + short.add_up(short_lists.of(rows), sums) * short.step
+
+        upper_ends, pairs = [], 0
+        for block in np.argsort(-self._fullest).tolist():
+            has_pivot = np.flatnonzero(bounds[:, block] >= needed[rows])
+            if not len(has_pivot):
+                continue
+            live = rows[has_pivot]
+            upper = long.add_up(long_table, live, block)
+            upper += as_scores(sums.reshape(-1, size).take(has_pivot * self._blocks + block, axis=0), short.step)
+            pairs += upper.size
+
+            has_pivot = np.flatnonzero(_row_maxima(upper) + longest_bounds[live, block] >= needed[live])
+            live, upper = live[has_pivot], upper[has_pivot]
+            upper += longest.add_up(longest_table, live, block)
+
+            improves = np.flatnonzero(_row_maxima(upper) >= needed[live])
+            if not len(improves):
+                continue
+            live, upper = live[improves], upper[improves]
+            errors = longest_table.sizes[live] * longest.steps[block] + long_table.sizes[live] * long.steps[block]
+            lower = upper * (1 - _FLOAT_ERROR) - (errors + short_errors[live])[:, None]
+            best[live] = np.partition(np.hstack([best[live], lower]), size, axis=1)[:, size:]
+            needed[live] = _needed(best[live, 0])
+            upper_ends.append(_UpperEnds(block, live, upper))
+        return upper_ends, needed, pairs
+
+    def _settle(
+        self, batch: _Batch, rows: np.ndarray, documents: np.ndarray, upper: np.ndarray, k: int
+    ) -> tuple[np.ndarray, ...]:
+        """Score each query's ``k`` most promising candidates, then all others that can reach the least of those."""
+        order = np.lexsort((-upper, rows))
+        rows, documents, upper = rows[order], documents[order], upper[order]
+        borders, scores = run_offsets(rows), np.full(len(order), np.inf)
+        leads = spans(0, np.diff(borders)) < k
+        scores[leads] = self._scores(batch, rows[leads], documents[leads])
+        follows = ~leads & (upper >= np.repeat(_needed(np.minimum.reduceat(scores, borders[:-1])), np.diff(borders)))
+        scores[follows] = self._scores(batch, rows[follows], documents[follows])
+        return tuple(column[leads | follows] for column in (rows, documents, scores))
+
+    def _scores(self, batch: _Batch, rows: np.ndarray, documents: np.ndarray) -> np.ndarray:
+        """The exact scores of pairs, computed in parts with a bounded number of terms."""
+        order, scores = np.argsort(documents), np.zeros(len(rows))
+        terms = offsets_of(sum(kind.sizes for kind in batch.asked)[rows[order]])
+        for first, after in pairwise(run_offsets(terms[:-1] // _LOOKED_UP_TERMS).tolist()):
+            part = order[first:after]
+            places, offsets = batch.places(rows[part])
+            counts = self._look_up(documents[part], Asked(batch.lists.take(places), offsets))
+            shared = np.flatnonzero(counts > 0)
+            pairs = row_numbers(np.searchsorted(shared, offsets))
+            gains = batch.weights[places[shared]] * self._impacts(counts[shared], documents[part][pairs])
+            scores[part] = np.bincount(pairs, gains, len(part))
+        return scores.round(DECIMALS)
+
+    def _look_up(self, documents: np.ndarray, asked: Asked) -> np.ndarray:
+        """How often each document has the terms of its query. Its counts are spread out once for a run of queries."""
+        counts, spread = np.empty(len(asked.lists), self._counts.dtype), np.zeros(len(self._terms), self._counts.dtype)
+        runs = run_offsets(documents)
+        for document, (first, after) in zip(documents[runs[:-1]].tolist(), pairwise(asked.offsets[runs].tolist())):
+            own = slice(self._offsets[document], self._offsets[document + 1])
+            lists = self._lists[own].astype(np.intp)
+            spread[lists] = self._counts[own]
+            counts[first:after] = spread.take(asked.lists[first:after])
+            spread[lists] = 0
+        return counts
+
+    def _best_of_block(self, batch: _Batch, rows: np.ndarray, block: int, k: int) -> tuple[np.ndarray, ...]:
+        """The row, document and exact score of these queries' ``k`` best in one block."""
+        (lists, places, impacts), (asked, offsets) = self._postings_of(block), batch.places(rows)
+        shared = np.intersect1d(lists, batch.lists[np.flatnonzero(np.bincount(asked))])
+        column = np.full(len(self._terms), len(shared), np.int32)
+        column[shared] = np.arange(len(shared))
+        own, theirs, askers = column[lists], column[batch.lists[asked]], row_numbers(offsets)
+        by_column = [Asked(*_grouped(side, len(shared), np.arange(len(side)))) for side in (own, theirs)]
+
+        doc_ids = self._doc_ids[block * self._block_size :][: self._block_size]
+        sums = np.zeros((len(rows), len(doc_ids)))
+        for first in range(0, len(shared), _MULTIPLIED_TERMS):
+            held, wanted = (side.between(first, first + _MULTIPLIED_TERMS).lists for side in by_column)
+            left, right = np.zeros((len(rows), _MULTIPLIED_TERMS)), np.zeros((_MULTIPLIED_TERMS, len(doc_ids)))
+            left[askers[wanted], theirs[wanted] - first] = batch.weights[asked[wanted]]
+            right[own[held] - first, places[held]] = impacts[held]
+            sums += left @ right
+
+        scores, by_id = np.where(sums > 0, sums.round(DECIMALS), -1), np.argsort(doc_ids)
+        top = by_id[np.argsort(-scores[:, by_id], axis=1, kind="stable")[:, :k]]
+        scores = np.take_along_axis(scores, top, axis=1)
+        hits = np.nonzero(scores >= 0)
+        return rows[hits[0]], block * self._block_size + top[hits], scores[hits]
+
+
+def _narrow(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.min_scalar_type(values.max(initial=0)))
+
+
+def _grouped(rows: np.ndarray, count: int, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of 31 bits in the order of their rows, and the offsets of the first ``count`` rows."""
+    keys = rows.astype(np.int64)
+    keys <<= 32
+    keys |= values
+    keys.sort()
+    return keys.astype(np.int32), np.searchsorted(keys, np.arange(count + 1, dtype=np.int64) << 32)
+
+
+def _needed(thresholds: np.ndarray) -> np.ndarray:
+    """What a bound has to reach. It is above zero, since a hit shares a term."""
+    return np.maximum((thresholds - 2 * _SLACK) * (1 - _FLOAT_ERROR), np.finfo(np.float32).tiny).astype(np.float32)
+
+
+def _row_maxima(scores: np.ndarray) -> np.ndarray:
+    """Floats that are not negative have the order of their bits, and the greatest integer is found faster."""
+    starts = np.arange(0, scores.size, scores.shape[1])
+    return np.maximum.reduceat(scores.ravel().view(np.int32), starts).view(np.float32)
+
+
+def _families(profiles: np.ndarray, least: int) -> np.ndarray:
+    """A label for each row, such as one per language. Sets of ``least`` rows are split while their parts differ."""
+    profiles = profiles / np.maximum(np.linalg.norm(profiles, axis=1, keepdims=True), _SLACK)
+    labels, pending = np.zeros(len(profiles), np.intp), [np.arange(len(profiles))]
+    while pending:
+        rows = pending.pop()
+        labels[rows] = rows[0]
+        if len(rows) >= least and (side := _split(profiles[rows])) is not None:
+            pending += [rows[side], rows[~side]]
+    return labels
+
+
+def _split(points: np.ndarray) -> np.ndarray | None:
+    """One of two clusters by 2-means, starting from the column that varies most, or None if the points are alike."""
+    if not points.size:
+        return None
+    column = points[:, points.var(axis=0).argmax()]
+    side = column > column.mean()
+    for _ in range(5):
+        if side.all() or not side.any():
+            return None
+        split, one, other = side, points[side].mean(axis=0), points[~side].mean(axis=0)
+        side = points @ (one - other) > (one @ one - other @ other) / 2
+    return split if one @ other <= _SAME_FAMILY * np.linalg.norm(one) * np.linalg.norm(other) else None

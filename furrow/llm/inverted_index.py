@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from furrow.llm.arrays import offsets_of, row_numbers, run_offsets, text_slices
 from furrow.llm.storage import stored
-from furrow.llm.words import plain_words, text_or_empty
+from furrow.llm.words import binary_column, plain_words, text_or_empty
 
-SHARD_BYTES = 2**23
+# Every query looks up its terms in every shard, so shards are as large as a task's memory comfortably allows.
+SHARD_BYTES = 2**25
+_SHARD_DOCUMENTS = 2**14
 
 _SHARDS = "doc_ids array<long>, lengths array<long>, terms array<long>, frequencies array<long>, postings binary"
 _POSTING = np.dtype([("document", "i4"), ("count", "i4")])
@@ -55,7 +57,7 @@ def build_index(documents: DataFrame, shard_bytes: int = SHARD_BYTES) -> Index:
         for batch in text_slices(batches, min(shard_bytes, 2**21)):
             parts.append(_count_terms(batch))
             size += batch.nbytes
-            if size >= shard_bytes:
+            if size >= shard_bytes or sum(len(part[0]) for part in parts) >= _SHARD_DOCUMENTS:
                 yield _invert(parts)
                 parts, size = [], 0
         if parts:
@@ -85,21 +87,15 @@ def _count_terms(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
 
 
 def _invert(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    """Documents are numbered by their most frequent term and length: like neighbors make block maxima tight."""
+    """The counted documents as one row of the index."""
     doc_ids, lengths, distinct, terms, counts = map(np.concatenate, zip(*parts))
-    rows = row_numbers(offsets_of(distinct))
-    most, leading = np.zeros(len(doc_ids), np.int32), np.zeros(len(doc_ids), np.int64)
-    np.maximum.at(most, rows, counts)
-    is_leading = counts == most[rows]
-    leading[rows[is_leading]] = terms[is_leading]
-    by_likeness = np.lexsort((-lengths, leading))
-
     order = np.argsort(terms)
     borders = run_offsets(terms[order])
-    numbers = np.argsort(by_likeness)[rows]
-    order = order[np.argsort(row_numbers(borders) << 32 | numbers[order])]
+    terms = terms[order[borders[:-1]]]
     postings = np.empty(len(order), _POSTING)
-    postings["document"], postings["count"] = numbers[order], counts[order]
-    lists = (doc_ids[by_likeness], lengths[by_likeness], terms[order[borders[:-1]]], np.diff(borders))
+    postings["document"] = np.repeat(np.arange(len(doc_ids), dtype=np.int32), distinct)[order]
+    postings["count"] = counts[order]
+    lists = (doc_ids, lengths, terms, np.diff(borders))
     columns = [pa.ListArray.from_arrays([0, len(values)], values) for values in lists]
-    return pa.record_batch([*columns, pa.array([postings.tobytes()])], Shard._fields)
+    packed = binary_column(postings.view(np.int64), np.array([0, len(postings)]))
+    return pa.record_batch([*columns, packed], Shard._fields)

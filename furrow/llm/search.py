@@ -25,7 +25,7 @@ from furrow.llm.inverted_index import Index, Shard, build_index, read_shards
 from furrow.llm.storage import locate, stored
 from furrow.llm.words import text_or_empty
 
-QUERY_BATCH_BYTES = 2**22
+QUERY_BATCH_BYTES = 2**23
 _TASKS_PER_MERGE = 1_000
 _WAVE_GROWTH = 8
 
@@ -78,14 +78,18 @@ def _hits(shards: DataFrame, batches: DataFrame, open_shard: Callable[[Shard], B
     """Each shard's best ``hits`` for each ``query_id`` of the stored batches. A ``loss`` is a negated score."""
     batch_files = batches.inputFiles()
 
+    def search_shard(shard: BlockMaxShard) -> Iterator[pa.RecordBatch]:
+        for batch, weights, bars in _read_batches(batch_files):
+            pa.default_memory_pool().release_unused()
+            hits = shard.search(batch, weights, k, bars)
+            borders = run_offsets(hits.queries)
+            entries = pa.StructArray.from_arrays([-hits.scores, hits.doc_ids], ["loss", "doc_id"])
+            query_ids = batch.doc_ids[hits.queries[borders[:-1]]]
+            yield pa.record_batch({"query_id": query_ids, "hits": pa.ListArray.from_arrays(borders, entries)})
+
     def search_shards(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in map(open_shard, read_shards(rows)):
-            for batch, weights, bars in _read_batches(batch_files):
-                hits = shard.search(batch, weights, k, bars)
-                borders = run_offsets(hits.queries)
-                entries = pa.StructArray.from_arrays([-hits.scores, hits.doc_ids], ["loss", "doc_id"])
-                query_ids = batch.doc_ids[hits.queries[borders[:-1]]]
-                yield pa.record_batch({"query_id": query_ids, "hits": pa.ListArray.from_arrays(borders, entries)})
+        for shard in read_shards(rows):
+            yield from search_shard(open_shard(shard))
 
     return shards.mapInArrow(search_shards, "query_id long, hits array<struct<loss double, doc_id long>>")
 

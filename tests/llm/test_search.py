@@ -78,6 +78,59 @@ def test_block_maxima_spare_most_of_the_scoring(spark):
     assert len(hits.doc_ids) == 40 * 3 and hits.pairs_scored < 0.4 * 40 * 3000
 
 
+def four_languages(count):
+    # Made up for the test: each language has words of its own, and the commonest word is the same in all.
+    texts = ((n, [f"{'abcd'[n % 4]}{word}" for word in text.split()]) for n, text in corpus(count))
+    return [(n, " ".join(words + ["de"] * len(words))) for n, words in texts]
+
+
+def weights_in(shard, asked):
+    frequencies = shard.frequencies[np.searchsorted(shard.terms, asked.terms)]
+    return np.log1p((len(shard.doc_ids) - frequencies + 0.5) / (frequencies + 0.5))
+
+
+def test_whole_texts_skip_other_languages_and_few_pairs_are_scored_exactly(spark):
+    documents = four_languages(4000)
+    texts = [row for row in documents if len(row[1].split()) > 60][:40]
+    shard, asked = shard_of(spark, documents), shard_of(spark, texts)
+    searchable, weights = BlockMaxShard(shard, shard.lengths.mean(), 1.2, 0.75, 128), weights_in(shard, asked)
+    alone = searchable.search(asked, weights, k=11)
+    hits = searchable.search(asked, weights, 10, Bars(alone.scores[10::11], alone.doc_ids[10::11]))
+    expected = [(query_id, doc_id, score) for query_id, _, doc_id, score in score_everything(documents, texts, 10)]
+    assert sorted(zip(asked.doc_ids[hits.queries], hits.doc_ids, hits.scores)) == sorted(expected)
+    assert hits.pairs_scored < 0.3 * 40 * 4000
+    assert hits.pairs_scored_exactly < 2 * len(expected)
+
+
+def test_scores_closer_than_the_bounds_tell_apart_are_ranked_exactly(spark):
+    noise, words = random.Random(5), [f"w{n}" for n in range(600)]
+    near_copies = [(5000 - n, " ".join(words + noise.choices(words, k=n % 4))) for n in range(500)]
+    documents = corpus(300) + near_copies
+    asked = [*documents[::40], (1, "w7"), (2, "w7 1")]
+    index = build_index(table(spark, documents, TEXTS).coalesce(1))
+    assert_same_rows(search(index, table(spark, asked, QUERIES)), score_everything(documents, asked, 10))
+
+
+@pytest.mark.parametrize("distinct", [30_000, 70_000])
+def test_neither_many_terms_nor_high_counts_overflow(spark, distinct):
+    documents = [*corpus(300), (-1, " ".join(map(str, range(distinct)))), (-2, "1 2999 " * distinct)]
+    index, asked = build_index(table(spark, documents, TEXTS).coalesce(1)), documents[-6:]
+    assert_same_rows(search(index, table(spark, asked, QUERIES)), score_everything(documents, asked, 10))
+
+
+def test_a_shard_follows_the_weights_of_each_batch(spark):
+    shard, asked = shard_of(spark, corpus(600)), shard_of(spark, corpus(20))
+    used, fresh = (BlockMaxShard(shard, shard.lengths.mean(), 1.2, 0.75, 16) for _ in range(2))
+    weights = weights_in(shard, asked)
+    used.search(asked, 1 / weights, k=3)
+    assert used.search(asked, weights, 3).scores.tolist() == fresh.search(asked, weights, 3).scores.tolist()
+
+
+def test_tiny_documents_do_not_make_one_huge_shard(spark):
+    index = build_index(spark.range(0, 60_000, 1, 1).selectExpr("id as doc_id", "'word' as text"))
+    assert index.documents == 60_000 and index.shards.filter("size(doc_ids) > 25000").isEmpty()
+
+
 def test_empty_tables(spark):
     assert rows_of(search(build_index(table(spark, [], TEXTS)), table(spark, [(1, "a")], QUERIES))) == []
     wordless = build_index(table(spark, [(1, "")], TEXTS))
