@@ -1,14 +1,14 @@
 """Token ids for whole columns of text."""
 
 import json
-from itertools import chain
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from furrow.llm.arrays import offsets_of, slice_bounds
+from furrow.llm.arrays import offsets_of
 from furrow.llm.words import binary_column, flat_bytes
 
 TOKEN_ID = np.dtype("<u4")
@@ -75,9 +75,18 @@ class Encoder:
         return binary_column(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
 
     def _tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        parts = (texts[rows].to_pylist() for rows in slice_bounds(texts, 2**16))
-        ids = [one.ids for part in parts for one in self._tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(ids), TOKEN_ID), offsets_of(np.fromiter(map(len, ids), np.int64))
+        """Encode the texts one by one, on a thread that ends afterwards.
+
+        The library caches words for each thread and tokenizer, and frees them only with the thread. Spark's workers
+        outlive their jobs, so on a lasting thread every job would leave a cache behind.
+        """
+        with ThreadPoolExecutor(1) as thread:
+            ids = thread.submit(lambda: [self._ids_of(text.as_py()) for text in texts]).result()
+        return np.concatenate([np.empty(0, TOKEN_ID), *ids]), offsets_of(np.fromiter(map(len, ids), np.int64))
+
+    def _ids_of(self, text: str) -> np.ndarray:
+        """A batch of one stays on the calling thread. Larger ones go to the library's lasting threads, one per core."""
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, TOKEN_ID)
 
 
 def _is_plain_byte_level(settings: dict) -> bool:

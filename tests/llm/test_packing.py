@@ -1,5 +1,8 @@
 import os
 from collections import Counter
+from concurrent.futures import ProcessPoolExecutor
+from itertools import product
+from multiprocessing import get_context
 from pathlib import Path
 
 import numpy as np
@@ -41,6 +44,23 @@ def test_looking_words_up_gives_the_ids_of_whole_texts(name):
     agrees()
 
 
+def peak_megabytes_after_each_encoder(count):
+    """Encode 160,000 distinct words, made up for the test, with one new encoder after another."""
+    words = list(map("".join, product("abcdefghijklmnopqrst", repeat=4)))
+    texts = pa.array(" ".join(words[start : start + 500]) for start in range(0, len(words), 500))
+    peaks = []
+    for _ in range(count):
+        Encoder(Path(tokenizer_file()).read_text(encoding="utf-8")).encode(texts)
+        peaks.append(int(Path("/proc/self/status").read_text().partition("VmHWM:")[2].split()[0]) / 1024)
+    return peaks
+
+
+def test_a_worker_does_not_grow_with_every_encoder_that_it_has_used():
+    with ProcessPoolExecutor(1, get_context("spawn")) as worker:
+        peaks = worker.submit(peak_megabytes_after_each_encoder, 9).result()
+    assert peaks[-1] - peaks[2] < 25
+
+
 def test_lengths_follow_the_binary_digits():
     pieces = list(zip(*decompose(np.array([4648, 1, 2048]), 2048)))
     assert pieces[:5] == [(0, 0, 2048), (0, 2048, 2048), (0, 4096, 512), (0, 4608, 32), (0, 4640, 8)]
